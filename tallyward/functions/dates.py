@@ -57,6 +57,11 @@ def week_start(date: Column | str) -> Column:
     return F.trunc(date, "week")
 
 
+def period(date: Column | str) -> Column:
+    """The date's month as one number, such as 202403, to partition tables by."""
+    return F.year(date) * 100 + F.month(date)
+
+
 def year_month(date: Column | str) -> Column:
     """The date's month as 'YYYY-MM'."""
     return F.date_format(date, "yyyy-MM")

@@ -1,6 +1,6 @@
 """Interpretation of text that people typed or other tools exported."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,9 +20,10 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
-    """Null where the text is one of the spellings of "no value"."""
-    return F.when(~text.isin(*tokens), text)
+def without_null_tokens(texts: Mapping[str, Column]) -> dict[str, Column]:
+    """The named texts, each null where it is one of the spellings of "no value"."""
+    tokens = F.lit(list(NULL_TOKENS))
+    return {name: F.when(~F.array_contains(tokens, text), text) for name, text in texts.items()}
 
 
 def strip_to_null(text: Column) -> Column:
@@ -30,12 +31,8 @@ def strip_to_null(text: Column) -> Column:
     # Nearly all values start and end with a visible ASCII character and can skip the pattern.
     first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
     is_bare = first.between("!", "~") & last.between("!", "~")
-    return F.when(is_bare, text).otherwise(F.nullif(F.regexp_replace(text, _PADDING, ""), F.lit("")))
-
-
-def canonical_label(text: Column) -> Column:
-    """A hand-typed label without its accidents of case and padding."""
-    return F.lower(strip_to_null(text))
+    stripped = F.regexp_replace(text, _PADDING, "")
+    return F.when(is_bare, text).when(stripped != "", stripped)
 
 
 def to_flag(value: Column) -> Column:

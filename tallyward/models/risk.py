@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tallyward.functions import dates
 from tallyward.functions import measures as M
-from tallyward.functions.text import canonical_label
 from tallyward.operators.joins import HotKeys
 from tallyward.sources.storage import materialize
 
@@ -37,7 +36,7 @@ def score_risk(
     into weighted ones and the cost of fitting stops growing with the history. A missing value
     is a feature of its own. If the past has only one outcome, all cases get its smoothed rate.
     """
-    features = {f"_{name}": F.round(value.cast("double"), 1) for name, value in numbers.items()}
+    features = {f"_{name}": F.rint(value * 10) / 10 for name, value in numbers.items()}
     features |= {f"_no_{name}": F.when(value.isNull(), 1.0) for name, value in numbers.items()}
     features |= {f"_{name}": F.coalesce(v.cast("string"), F.lit("")) for name, v in labels.items()}
 
@@ -65,7 +64,7 @@ def _scaled(column: str, low: float, high: float) -> Column:
 
 def _label_code(column: str) -> Column:
     """One label of the group as a number, which Spark can aggregate without sorting."""
-    return F.min(F.hash(canonical_label(F.col(column)))).alias(column)
+    return F.min(F.hash(column)).alias(column)
 
 
 def no_show_risk(
@@ -119,11 +118,11 @@ def no_show_risk(
             "kept_before": 4 * F.col("kept") / record,
         },
         labels={
-            "session_type": canonical_label(F.col("session_type")),
+            "session_type": F.col("session_type"),
             "weekend": dates.is_weekend("appointment_date"),
             "gender": F.col("gender"),
             "insurance_type": F.col("insurance_type"),
-            "specialization": canonical_label(F.col("specialization")),
+            "specialization": F.col("specialization"),
         },
     )
     return scored.select("appointment_id", missed, F.col("risk").alias("no_show_probability"))

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from tallyward import schemas
 from tallyward.functions import measures as M
-from tallyward.functions.text import null_if_token
+from tallyward.functions.text import without_null_tokens
 from tallyward.operators.cleaning import defect_tests
 from tallyward.operators.joins import skew_safe_join
 from tallyward.sources.storage import materialize
@@ -27,19 +27,19 @@ _DECIMAL_NUMBER = r"\A-?\d{1,9}(?:\.\d++)?\z"
 _FLAG = r"(?i)\A(?:true|yes|1|false|no|0)\z"
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def _split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if its quotes are broken."""
+    """The unquoted fields of a line; null if its quotes are broken."""
     quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(~line.contains('"'), F.split(line, ",", -1)).when(
-        line.rlike(_WELL_QUOTED_LINE), quoted_fields
+        line.rlike(_WELL_QUOTED_LINE), F.transform(quoted_fields, _unquote)
     )
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
-
-
 def _typed(text: Column, kind: T.DataType) -> Column:
     """The field's value; null if the text does not spell one of this type."""
     if kind == schemas.INT:
@@ -61,12 +61,13 @@ def _has_valid_header() -> Column:
 
 def _parse(lines: DataFrame) -> DataFrame:
     line = F.col("line_text")
-    texts = F.transform(F.transform(_split_fields(line), _unquote), lambda t: null_if_token(t))
     # Exploding one element stops later filters from copying the split into each of their tests.
-    split = lines.withColumn("_fields", F.explode(F.array(texts)))
+    split = lines.withColumn("_fields", F.explode(F.array(_split_fields(line))))
 
     fields = F.col("_fields")
-    text_of = {name: F.get(fields, i) for i, name in enumerate(schemas.RAW_COLUMNS)}
+    text_of = without_null_tokens(
+        {name: F.get(fields, position) for position, name in enumerate(schemas.RAW_COLUMNS)}
+    )
     values = {f.name: _typed(text_of[f.name], f.dataType) for f in schemas.CLINIC_RAW}
     mistyped = [
         F.when(text_of[field.name].isNotNull() & F.col(field.name).isNull(), f"bad_{field.name}")

@@ -101,7 +101,9 @@ def patch_from_lookup(
     shuffled to meet it.
     """
     if fits_broadcast(lookup):
+        is_wanted = F.when(damaged, F.col(key)) == F.col("_key")
+        joined = rows.join(lookup.withColumnRenamed(key, "_key"), is_wanted, "left")
         patched = F.when(damaged, value).otherwise(F.col(column))
-        return rows.join(lookup, key, "left").withColumn(column, patched).select(rows.columns)
+        return joined.withColumn(column, patched).drop("_key", *set(lookup.columns) - {key})
     repaired = skew_safe_join(rows.filter(damaged), lookup, key, "left").withColumn(column, value)
     return rows.filter(~damaged.eqNullSafe(True)).unionByName(repaired.select(rows.columns))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward import schemas
+from tallyward.functions import dates
 from tallyward.operators import cleaning
 from tallyward.operators.totals import union_all
 from tallyward.plans.cleaning import CLEANED_TABLE, DATE_QUARANTINE, load_cleaned
@@ -18,7 +19,7 @@ from tallyward.sources.tables import conform, write_table
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
 
-# What is kept of each delivery. A period is a month, written as year * 100 + month.
+# What is kept of each delivery. A period is a month, such as 202403.
 _PARTS = {
     "rows": schemas.schema(schemas.DATED_APPOINTMENTS, period=schemas.INT),
     "fees": schemas.schema(
@@ -87,8 +88,7 @@ class IncrementalCleaner:
 
     def _stage(self, name: str, raw: DataFrame) -> None:
         dated = cleaning.normalize_dates(cleaning.nan_to_null(raw))
-        period = F.year("appointment_date") * 100 + F.month("appointment_date")
-        rows = cleaning.screen(dated).withColumn("period", period)
+        rows = cleaning.screen(dated).withColumn("period", dates.period("appointment_date"))
         tests = cleaning.defect_tests()
         needs = rows.select(
             "period",

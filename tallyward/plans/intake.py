@@ -41,11 +41,11 @@ class Intake:
 
 
 def with_outcome(parsed: DataFrame) -> DataFrame:
-    """Keep the values of good lines and the text of refused ones, and label which is which."""
+    """Label each parsed line with its outcome. Only a refused line keeps its text."""
     is_good = F.col("reason").isNull()
     return parsed.select(
         *LINE_KEY,
-        *[F.when(is_good, F.col(name)).alias(name) for name in schemas.RAW_COLUMNS],
+        *schemas.RAW_COLUMNS,
         "reason",
         F.when(~is_good, F.col("line_text")).alias("line_text"),
         F.when(is_good, ACCEPTED).otherwise(QUARANTINED).alias(OUTCOME),

@@ -1,13 +1,13 @@
 """Headed UTF-8 CSV in the dialect of spreadsheets and BI tools: inner quotes are doubled."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyward import schemas
-from tallyward.functions.text import NULL_TOKENS, column_named, null_if_token
+from tallyward.functions.text import column_named, without_null_tokens
 from tallyward.sources import storage
 from tallyward.sources.tables import require_columns
 
@@ -29,7 +29,6 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
-    null_tokens: Sequence[str] = NULL_TOKENS,
     header_aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read CSV from another system under a declared schema, matching columns by name.
@@ -44,9 +43,8 @@ def read_csv(
     require_columns(heading_of, schema.names, f"CSV input {path}")
 
     text = read_export(spark, path, schemas.schema(**dict.fromkeys(header, schemas.TEXT)))
-    values = text.select(
-        [null_if_token(column_named(heading_of[n]), null_tokens).alias(n) for n in schema.names]
-    )
+    wanted = {name: column_named(heading_of[name]) for name in schema.names}
+    values = text.withColumns(without_null_tokens(wanted))
     return values.select([_convert(field).alias(field.name) for field in schema])
 
 

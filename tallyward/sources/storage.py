@@ -34,6 +34,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _matches(spark, pattern))
 
 
+def find_last(spark: SparkSession, pattern: str) -> str | None:
+    """The last of the sorted paths that match a glob pattern, if any does."""
+    matches = _matches(spark, pattern)
+    return matches[-1].getPath().toString() if matches else None
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names one file, as opposed to a folder or a pattern."""
     file_system, location = _locate(spark, path)

@@ -73,14 +73,14 @@ class UpsertTable:
     def _write(self, rows: DataFrame, generation: int, position: int, name: str) -> None:
         write_table(rows, f"{self.folder}/{generation:08d}/{position:04d}-{name}")
 
-    def _complete(self, pattern: str) -> list[str]:
-        markers = storage.find(self.spark, f"{pattern}/{storage.SUCCESS_MARKER}")
-        return [posixpath.dirname(marker) for marker in markers]
-
     def _live_commits(self) -> list[str]:
         """The newest snapshot and the change sets after it, oldest first."""
-        snapshots = self._complete(f"{self.folder}/*/0000-*")
-        return self._complete(f"{posixpath.dirname(snapshots[-1])}/*") if snapshots else []
+        newest = storage.find_last(self.spark, f"{self.folder}/*/0000-*/{storage.SUCCESS_MARKER}")
+        if newest is None:
+            return []
+        generation = posixpath.dirname(posixpath.dirname(newest))
+        markers = storage.find(self.spark, f"{generation}/*/{storage.SUCCESS_MARKER}")
+        return [posixpath.dirname(marker) for marker in markers]
 
     def _resolve(self, commits: list[str]) -> DataFrame:
         snapshot = self.spark.read.schema(self.schema).parquet(*commits[:1])

@@ -1,14 +1,12 @@
 """Reading arriving Parquet files as a stream, and starting a query that can be resumed."""
 
 import posixpath
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyward import schemas
 from tallyward.sources import storage
-from tallyward.sources.upserts import UpsertTable
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 
@@ -19,6 +17,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -42,23 +41,6 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def upsert_into(
-    updates: DataFrame,
-    table: UpsertTable,
-    to_changes: Callable[[DataFrame], DataFrame] = lambda batch: batch,
-) -> DataStreamWriter:
-    """A writer that commits the rows that a streaming aggregation updates, exactly once."""
-
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_name(batch_id)):
-            # The rows of a replayed batch are stored, but its state is saved only if it runs.
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            table.commit(batch_name(batch_id), to_changes(batch))
-
-    return updates.writeStream.outputMode("update").foreachBatch(commit)
-
-
 def start(
     spark: SparkSession, writer: DataStreamWriter, table_path: str, interval: str | None
 ) -> StreamingQuery:

@@ -6,37 +6,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyward.operators.intake import LINE_KEY, parse_lines
 from tallyward.plans.intake import INTAKE_SCHEMA, OUTCOME, QUARANTINED, Intake, with_outcome
-from tallyward.sources import storage
 from tallyward.streaming import feeds
+from tallyward.streaming.distinct import AppendOnceTable
 
-TABLE = "streamed_uploads"
+
+def _table(spark: SparkSession, folder: str) -> AppendOnceTable:
+    return AppendOnceTable(spark, f"{folder}/streamed_uploads", INTAKE_SCHEMA, [OUTCOME])
 
 
 def start_intake(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append new appointments and refused lines to one table, partitioned by outcome.
+    """Append new appointments and refused lines to one table, so that both commit together.
 
     Only refused lines keep their file and line number, so equal appointments are recognised
-    across files. Spark's file sink commits both outcomes together and exactly once.
+    across files. Headers are not checked, because a line can arrive before its header.
     """
     is_refused = F.col(OUTCOME) == QUARANTINED
     origin = {name: F.when(is_refused, F.col(name)) for name in LINE_KEY}
-    rows = with_outcome(parse_lines(lines)).withColumns(origin).dropDuplicates()
-    path = f"{folder}/{TABLE}"
-    writer = rows.writeStream.format("parquet").partitionBy(OUTCOME).option("path", path)
-    return feeds.start(lines.sparkSession, writer, path, interval)
-
-
-def _stored(spark: SparkSession, folder: str) -> Intake:
-    path = f"{folder}/{TABLE}"
-    storage.require_input(spark, path, "the streamed uploads")
-    return Intake(spark.read.schema(INTAKE_SCHEMA).parquet(path))
+    rows = with_outcome(parse_lines(lines)).withColumns(origin)
+    table = _table(lines.sparkSession, folder)
+    writer = rows.writeStream.foreachBatch(table.append)
+    return feeds.start(lines.sparkSession, writer, table.folder, interval)
 
 
 def appointments(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct appointments taken in so far."""
-    return _stored(spark, folder).accepted.drop(*LINE_KEY)
+    return Intake(_table(spark, folder).read()).accepted.drop(*LINE_KEY)
 
 
 def quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lines refused so far, with the reason."""
-    return _stored(spark, folder).quarantined
+    return Intake(_table(spark, folder).read()).quarantined

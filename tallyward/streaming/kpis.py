@@ -28,20 +28,16 @@ def kpi_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/monthly_kpis", _SCHEMA, ["month", "department"])
 
 
-def provisional_kpis(raw: DataFrame) -> DataFrame:
-    """Monthly figures of a stream or table of raw rows.
+def provisional_kpis(rows: DataFrame) -> DataFrame:
+    """Monthly figures of distinct raw rows.
 
-    Only the cleaning rules that judge a row on its own apply. A negative fee has to wait for its
-    type's median, so it is counted as unpriced instead of as revenue.
+    A negative fee has to wait for its type's median, so it counts as unpriced, not as revenue.
     """
     fee = F.col("session_fee")
     is_collected = (F.col("payment_status") == M.PAID) & (fee >= 0)
     return (
-        cleaning.nan_to_null(raw)
-        .transform(cleaning.drop_invalid_ages)
-        .transform(cleaning.drop_exact_duplicates)
-        .transform(cleaning.normalize_dates)
-        .groupBy(dates.year_month("appointment_date").alias("month"), "department")
+        cleaning.normalize_dates(rows)
+        .groupBy(F.trunc("appointment_date", "month").alias("month"), "department")
         .agg(
             M.rows().alias("appointments"),
             M.total(fee, where=is_collected).alias("revenue"),
@@ -49,11 +45,23 @@ def provisional_kpis(raw: DataFrame) -> DataFrame:
             M.attendance_rate().alias("attendance_rate"),
             attendance_alert().alias("is_alert"),
         )
+        .withColumn("month", dates.year_month("month"))
     )
 
 
 def start_monthly_kpis(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert the figures that each micro-batch changes. A late row updates its own month."""
-    table = kpi_table(raw.sparkSession, folder)
-    writer = feeds.upsert_into(provisional_kpis(raw), table)
-    return feeds.start(raw.sparkSession, writer, table.folder, interval)
+    """Recompute the months to which each micro-batch adds rows, however late those are.
+
+    Of the cleaning rules, only those on dates and ages apply, since they judge a row on its own.
+    """
+    spark = raw.sparkSession
+    received = AppendOnceTable(spark, f"{folder}/received_appointments", schemas.CLINIC_RAW)
+    table = kpi_table(spark, folder)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        received.append(batch, batch_id)
+        months = received.read(received.periods_of(batch_id))
+        table.commit(feeds.batch_name(batch_id), provisional_kpis(months))
+
+    rows = cleaning.drop_invalid_ages(cleaning.nan_to_null(raw))
+    return feeds.start(spark, rows.writeStream.foreachBatch(apply_batch), table.folder, interval)

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward import schemas
 from tallyward.operators.star import completed
 from tallyward.operators.totals import union_all
+from tallyward.sources.storage import materialize
 from tallyward.sources.upserts import DELETED, UpsertTable
 from tallyward.streaming import feeds
 
@@ -65,11 +66,13 @@ def start_unbilled_appointments(
     """List a session as soon as it is known, and strike it off when a timely invoice arrives."""
     table = unbilled_table(appointments.sparkSession, folder)
 
-    def to_changes(batch: DataFrame) -> DataFrame:
-        listed = table.read().select("appointment_id", F.lit(True).alias("is_listed"))
-        is_out_of_date = F.col("is_invoiced") == F.col("is_listed").isNotNull()
-        changed = batch.join(listed, "appointment_id", "left").filter(is_out_of_date)
-        return changed.withColumnRenamed("is_invoiced", DELETED)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        # Spark saves a batch's state only as it runs, so run it even if its commit is skipped.
+        statuses = materialize(batch)
+        settled = statuses.filter("is_invoiced").join(table.read(), "appointment_id", "left_semi")
+        changes = statuses.filter(~F.col("is_invoiced")).unionByName(settled)
+        table.commit(feeds.batch_name(batch_id), changes.withColumnRenamed("is_invoiced", DELETED))
 
-    writer = feeds.upsert_into(billing_status(appointments, billing, grace_days), table, to_changes)
+    statuses = billing_status(appointments, billing, grace_days)
+    writer = statuses.writeStream.outputMode("update").foreachBatch(apply_batch)
     return feeds.start(appointments.sparkSession, writer, table.folder, interval)
