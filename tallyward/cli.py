@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyward import schemas
 from tallyward.errors import TallywardError
 from tallyward.operators.selection import Selection
-from tallyward.plans import billing, cleaning, exports, reports, star
+from tallyward.plans import billing, cleaning, reports, star
 from tallyward.plans.incremental import IncrementalCleaner
 from tallyward.plans.refresh import STAGES, Refresh
 from tallyward.queries.listing import all_queries
@@ -21,14 +21,14 @@ from tallyward.streaming import balances, feeds, intake, kpis, unbilled
 
 Arguments = argparse.Namespace
 
+_WRITERS = {"parquet": tables.write_table, "csv": write_csv}
+
 
 def _deliver(result: DataFrame, args: Arguments) -> None:
     if args.output is None:
         result.show(args.rows, truncate=60)
-    elif args.format == "csv":
-        write_csv(result, args.output)
     else:
-        tables.write_table(result, args.output)
+        _WRITERS[args.format](result, args.output)
 
 
 def _list(args: Arguments) -> None:
@@ -85,10 +85,9 @@ def _add_delivery(args: Arguments) -> None:
 
 def _reports(args: Arguments) -> None:
     """Write the workbook, insight facts and catalogue answers from the cleaned table."""
-    spark = get_session()
-    reports.management_workbook(spark, args.folder)
-    catalogue_path = f"{args.folder}/{exports.CATALOGUE_FOLDER}"
-    reports.report_pack(cleaning.load_cleaned(spark, args.folder), reports.CATALOGUE, catalogue_path)
+    spark, write = get_session(), _WRITERS[args.format]
+    reports.management_workbook(spark, args.folder, write=write)
+    reports.catalogue_report(cleaning.load_cleaned(spark, args.folder), args.folder, write)
     reports.insight_report(spark, args.folder).show(vertical=True, truncate=False)
 
 
@@ -172,8 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     for options in (query, sql):
         options.add_argument("--output", help="write the whole result here instead of showing it")
-        options.add_argument("--format", choices=["parquet", "csv"], default="parquet")
         options.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    for options in (query, sql, command("reports", _reports, "folder")):
+        options.add_argument("--format", choices=_WRITERS, default="parquet")
 
     refresh = command("refresh", _refresh, "uploads", "folder")
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage")
@@ -181,7 +181,6 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (refresh, command("clean", _clean, "raw", "folder")):
         options.add_argument("--strict", action="store_true", help="fail on an unreadable date")
     command("add-delivery", _add_delivery, "raw", "name", "folder")
-    command("reports", _reports, "folder")
     dashboard = command("dashboard", _dashboard, "folder")
     for dimension in ("years", "cities", "departments"):
         dashboard.add_argument(f"--{dimension}", nargs="*", default=())

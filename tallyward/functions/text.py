@@ -11,8 +11,20 @@ NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 # Spellings of a set flag in stored tables. The last is how Spark itself writes true.
 TRUE_TOKENS = ("1", "Yes", "True", "true")
 
-# Outer Unicode white space. The look-behind keeps a long inner run from being rescanned.
-_PADDING = r"\A\p{IsWhite_Space}++|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+# The code points with the Unicode White_Space property, as inclusive ranges.
+_WHITE_SPACE_RANGES = [
+    (0x09, 0x0D),
+    (0x20, 0x20),
+    (0x85, 0x85),
+    (0xA0, 0xA0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
+]
+WHITE_SPACE = "".join(chr(c) for low, high in _WHITE_SPACE_RANGES for c in range(low, high + 1))
 
 
 def column_named(name: str) -> Column:
@@ -28,11 +40,10 @@ def without_null_tokens(texts: Mapping[str, Column]) -> dict[str, Column]:
 
 def strip_to_null(text: Column) -> Column:
     """The text without outer white space; null if nothing else is left."""
-    # Nearly all values start and end with a visible ASCII character and can skip the pattern.
-    first, last = F.substring(text, 1, 1), F.substring(text, -1, 1)
-    is_bare = first.between("!", "~") & last.between("!", "~")
-    stripped = F.regexp_replace(text, _PADDING, "")
-    return F.when(is_bare, text).when(stripped != "", stripped)
+    blanks = F.lit(WHITE_SPACE)
+    # Trimming by a set of characters is slow, and few values need it.
+    is_padded = blanks.contains(text.substr(1, 1)) | blanks.contains(text.substr(-1, 1))
+    return F.when(is_padded, F.nullif(F.btrim(text, blanks), F.lit(""))).otherwise(text)
 
 
 def to_flag(value: Column) -> Column:

@@ -34,7 +34,7 @@ def _fit_centres(points: DataFrame, count: int, seed: int) -> list[Centre]:
         return sorted(map(tuple, few)) or [(0.0,) * len(AXES)]
 
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    model = KMeans(k=count, weightCol="count", seed=seed, maxIter=200, tol=5e-3).fit(vectors)
+    model = KMeans(k=count, weightCol="count", seed=seed, maxIter=200, tol=1e-3).fit(vectors)
     centres = sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
     # K-means can leave a centre without members. Move it to the point that is served worst.

@@ -22,9 +22,11 @@ QUARANTINE_COLUMNS = (*LINE_KEY, "reason", "line_text")
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_WHOLE_NUMBER = r"\A-?\d{1,9}(?:\.0)?\z"
-_DECIMAL_NUMBER = r"\A-?\d{1,9}(?:\.\d++)?\z"
-_FLAG = r"(?i)\A(?:true|yes|1|false|no|0)\z"
+_SPELLINGS = {
+    schemas.INT: r"\A-?\d{1,9}(?:\.0)?\z",
+    schemas.DOUBLE: r"\A-?\d{1,9}(?:\.\d++)?\z",
+    schemas.FLAG: r"(?i)\A(?:true|yes|1|false|no|0)\z",
+}
 
 
 def _unquote(field: Column) -> Column:
@@ -40,15 +42,19 @@ def _split_fields(line: Column) -> Column:
     )
 
 
-def _typed(text: Column, kind: T.DataType) -> Column:
-    """The field's value; null if the text does not spell one of this type."""
-    if kind == schemas.INT:
-        return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1)).cast(kind)
-    if kind == schemas.DOUBLE:
-        return F.when(text.rlike(_DECIMAL_NUMBER), text).cast(kind)
-    if kind == schemas.FLAG:
-        return F.when(text.rlike(_FLAG), text).cast(kind)
-    return text
+def _typed(field: T.StructField) -> Column:
+    text = F.col(field.name)
+    digits = F.substring_index(text, ".", 1) if field.dataType == schemas.INT else text
+    return digits.try_cast(field.dataType).alias(field.name)
+
+
+def _select_once(frame: DataFrame, *columns: Column | str) -> DataFrame:
+    """A ``select`` that Spark cannot merge into the steps around it.
+
+    Merged, the parsing steps would be repeated inside later filters, and would generate one
+    method too long for the JVM to compile.
+    """
+    return frame.select(F.inline(F.array(F.struct(*columns))))
 
 
 def _is_data_line() -> Column:
@@ -60,27 +66,24 @@ def _has_valid_header() -> Column:
 
 
 def _parse(lines: DataFrame) -> DataFrame:
-    line = F.col("line_text")
-    # Exploding one element stops later filters from copying the split into each of their tests.
-    split = lines.withColumn("_fields", F.explode(F.array(_split_fields(line))))
+    line, fields, width = F.col("line_text"), F.col("_fields"), F.col("_width")
+    split = _select_once(lines, *lines.columns, _split_fields(line).alias("_fields"))
+
+    cells = {name: F.get(fields, position) for position, name in enumerate(schemas.RAW_COLUMNS)}
+    named_cells = M.named(_width=F.array_size(fields), **without_null_tokens(cells))
+    texts = _select_once(split, *lines.columns, *named_cells)
 
-    fields = F.col("_fields")
-    text_of = without_null_tokens(
-        {name: F.get(fields, position) for position, name in enumerate(schemas.RAW_COLUMNS)}
-    )
-    values = {f.name: _typed(text_of[f.name], f.dataType) for f in schemas.CLINIC_RAW}
-    mistyped = [
-        F.when(text_of[field.name].isNotNull() & F.col(field.name).isNull(), f"bad_{field.name}")
-        for field in schemas.CLINIC_RAW
-        if field.dataType != schemas.TEXT
-    ]
     reason = (
         F.when(line.isNull(), "missing_text")
-        .when(fields.isNull(), "broken_quotes")
-        .when(F.size(fields) != len(schemas.RAW_COLUMNS), "wrong_field_count")
-        .otherwise(F.coalesce(*mistyped))
+        .when(width.isNull(), "broken_quotes")
+        .when(width != len(cells), "wrong_field_count")
     )
-    return split.withColumns(values).withColumn("reason", reason).drop("_fields")
+    for field in schemas.CLINIC_RAW:
+        if field.dataType in _SPELLINGS:
+            is_valid = F.col(field.name).rlike(_SPELLINGS[field.dataType])
+            reason = reason.when(~is_valid, f"bad_{field.name}")
+    values = [_typed(f) if f.dataType in _SPELLINGS else f.name for f in schemas.CLINIC_RAW]
+    return _select_once(texts, *lines.columns, *values, reason.alias("reason"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

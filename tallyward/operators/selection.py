@@ -38,7 +38,8 @@ def apply_filters(data: DataFrame, selection: Selection) -> DataFrame:
 def filter_options(data: DataFrame) -> DataFrame:
     """The years, cities and departments that occur, each list numbered in ascending order."""
     dimensions = ["year", "city", "department"]
-    sortable = data.withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0"))
+    combinations = data.select(dimensions).distinct()
+    sortable = combinations.withColumn("year", F.lpad(F.col("year").cast("string"), 4, "0"))
     options = sortable.unpivot([], dimensions, "dimension", "text").dropna().distinct()
     text = F.col("text")
     value = F.when(F.col("dimension") == "year", F.ltrim(text, F.lit("0"))).otherwise(text)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyward import schemas
 from tallyward.operators.export import bi_flat_export, export_schema
 from tallyward.operators.features import normalize_booleans
-from tallyward.plans.reports import CATALOGUE, report_pack
+from tallyward.plans.reports import catalogue_report
 from tallyward.session import concurrently
 from tallyward.sources.csv import read_export, write_csv
 from tallyward.sources.storage import materialize
@@ -16,18 +16,11 @@ from tallyward.sources.tables import register_views
 
 FLAT_EXPORT = "bi_flat_export"
 STAR_EXPORT = "bi_star_export"
-CATALOGUE_FOLDER = "catalogue"
-
-
-def export_csv(table: DataFrame, path: str) -> DataFrame:
-    """Replace a CSV data set and return its rows as a reader of the files gets them."""
-    write_csv(table, path)
-    return read_export(table.sparkSession, path, table.schema)
 
 
 def export_flat(cleaned: DataFrame, folder: str) -> DataFrame:
     """Export the cleaned appointments in the form that a BI tool loads without further work."""
-    return export_csv(bi_flat_export(cleaned), f"{folder}/{FLAT_EXPORT}")
+    return write_csv(bi_flat_export(cleaned), f"{folder}/{FLAT_EXPORT}")
 
 
 def read_flat_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +36,7 @@ def catalogue_on_export(spark: SparkSession, folder: str) -> dict[str, DataFrame
     typed = normalize_booleans(read_flat_export(spark, folder))
     data = materialize(typed.withColumn("appointment_date", F.to_date("appointment_date")))
     register_views({"clinic_data": data})
-    return report_pack(data, CATALOGUE, f"{folder}/{CATALOGUE_FOLDER}")
+    return catalogue_report(data, folder)
 
 
 def export_star(
@@ -56,5 +49,5 @@ def export_star(
         "dim_clinicians": clinicians,
         "fact_feedback": feedback,
     }
-    exports = [partial(export_csv, t, f"{folder}/{STAR_EXPORT}/{n}") for n, t in tables.items()]
+    exports = [partial(write_csv, t, f"{folder}/{STAR_EXPORT}/{n}") for n, t in tables.items()]
     return dict(zip(tables, concurrently(master.sparkSession, exports), strict=True))

@@ -6,6 +6,8 @@ import time
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +23,7 @@ log = logging.getLogger(__name__)
 AUDIT_TABLE = "cleaning_audit"
 LOG_FOLDER = "refresh_log"
 
-# The stages in running order, each with the stage whose output it reads.
+# Each stage with the stage whose output it reads. Those that read the same one run together.
 STAGES = {
     "ingest": None,
     "clean": "ingest",
@@ -79,11 +81,15 @@ class Refresh:
 
     def tables(self) -> dict[str, DataFrame]:
         """The twelve tables of a finished refresh."""
-        sheets = [*reports.WORKBOOK, cleaning.CLEANED_TABLE]
-        paths = {name: name for name in (AUDIT_TABLE, reports.INSIGHT_TABLE)}
-        paths |= {name: f"{reports.WORKBOOK_FOLDER}/{name}" for name in sheets}
-        tables = {n: read_stored(self.spark, f"{self.folder}/{path}") for n, path in paths.items()}
-        return tables | {exports.FLAT_EXPORT: exports.read_flat_export(self.spark, self.folder)}
+        spark, folder = self.spark, self.folder
+        sheets = f"{folder}/{reports.WORKBOOK_FOLDER}"
+        return {
+            cleaning.CLEANED_TABLE: cleaning.load_cleaned(spark, folder),
+            AUDIT_TABLE: read_stored(spark, f"{folder}/{AUDIT_TABLE}"),
+            exports.FLAT_EXPORT: exports.read_flat_export(spark, folder),
+            reports.INSIGHT_TABLE: read_stored(spark, f"{folder}/{reports.INSIGHT_TABLE}"),
+            **{name: read_stored(spark, f"{sheets}/{name}") for name in reports.WORKBOOK},
+        }
 
     def _log(self, stage: str) -> str:
         return f"{self.folder}/{LOG_FOLDER}/{stage}.json"
@@ -98,20 +104,21 @@ class Refresh:
     ) -> list[StageOutcome]:
         if only is not None and only not in STAGES:
             raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGES)}")
+        run = partial(self._run_stage, read_lines, input_id, may_skip=only is None)
         outcomes = []
-        for stage in [only] if only else STAGES:
-            upstream = self.last_outcome(STAGES[stage]).version if STAGES[stage] else input_id
-            source = upstream and f"{upstream} strict={self.strict} years={self.years}"
-            last = self.last_outcome(stage)
-            if source and not only and (last.status, last.source) == ("done", source):
-                outcomes.append(replace(last, status="skipped", seconds=0.0))
-            else:
-                outcomes.append(self._run_stage(stage, source, read_lines))
+        for _, stages in groupby([only] if only else STAGES, key=STAGES.get):
+            outcomes += concurrently(self.spark, [partial(run, stage) for stage in stages])
         return outcomes
 
     def _run_stage(
-        self, stage: str, source: str | None, read_lines: Callable[[], DataFrame]
+        self, read_lines: Callable[[], DataFrame], input_id: str | None, stage: str, may_skip: bool
     ) -> StageOutcome:
+        upstream = self.last_outcome(STAGES[stage]).version if STAGES[stage] else input_id
+        source = upstream and f"{upstream} strict={self.strict} years={self.years}"
+        last = self.last_outcome(stage)
+        if may_skip and source and (last.status, last.source) == ("done", source):
+            return replace(last, status="skipped", seconds=0.0)
+
         started = time.monotonic()
         self._record(StageOutcome(stage, "started", source))
         try:
@@ -139,7 +146,9 @@ class Refresh:
             return {AUDIT_TABLE: write_table(audit, f"{folder}/{AUDIT_TABLE}")}
         if stage == "export":
             cleaned = cleaning.load_cleaned(spark, folder)
-            return {exports.FLAT_EXPORT: exports.export_flat(cleaned, folder)}
+            exports.export_flat(cleaned, folder)
+            # The export has a row for each cleaned row, and those are far cheaper to count.
+            return {exports.FLAT_EXPORT: cleaned}
         if stage == "workbook":
-            return reports.management_workbook(spark, folder, self.years)
+            return reports.management_workbook(spark, folder, self.years, with_detail=False)
         return {reports.INSIGHT_TABLE: reports.insight_report(spark, folder)}

@@ -1,7 +1,7 @@
 """Report packs: named sets of tables that are written together from one version of the data."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,9 @@ from tallyward.sources.tables import write_table
 log = logging.getLogger(__name__)
 
 ReportPack = Mapping[str, Callable[[DataFrame], DataFrame]]
+Writer = Callable[[DataFrame, str], DataFrame]
 
+CATALOGUE_FOLDER = "catalogue"
 WORKBOOK_FOLDER = "workbook"
 DASHBOARD_FOLDER = "dashboard"
 INSIGHT_TABLE = "insight_report"
@@ -78,30 +80,46 @@ DASHBOARD = _pack(
 DASHBOARD_DOWNLOADS = ("therapist_scorecard", "financial_pivot")
 
 
-def report_pack(source: DataFrame, pack: ReportPack, folder: str) -> dict[str, DataFrame]:
+def report_pack(
+    source: DataFrame, pack: ReportPack, folder: str, write: Writer = write_table
+) -> dict[str, DataFrame]:
     """Replace each table of the pack, in a folder of its own, and return them as written.
 
     ``source`` should be a stored table. Every report then reads only its own few columns of it,
     and nothing has to be held in memory between reports.
     """
 
-    def write(name: str) -> DataFrame:
-        return write_table(pack[name](source), f"{folder}/{name}")
+    def produce(name: str) -> DataFrame:
+        return write(pack[name](source), f"{folder}/{name}")
 
-    written = concurrently(source.sparkSession, [partial(write, name) for name in pack])
+    written = concurrently(source.sparkSession, [partial(produce, name) for name in pack])
     return dict(zip(pack, written, strict=True))
 
 
+def catalogue_report(
+    data: DataFrame, folder: str, write: Writer = write_table
+) -> dict[str, DataFrame]:
+    """Write the answers to the ten standing questions."""
+    return report_pack(data, CATALOGUE, f"{folder}/{CATALOGUE_FOLDER}", write)
+
+
 def management_workbook(
-    spark: SparkSession, folder: str, years: tuple[int, ...] | None = None
+    spark: SparkSession,
+    folder: str,
+    years: Sequence[int] | None = None,
+    write: Writer = write_table,
+    with_detail: bool = True,
 ) -> dict[str, DataFrame]:
-    """Write the eight summary sheets and the full detail sheet from the stored cleaned table."""
+    """Write the eight summary sheets from the stored cleaned table.
+
+    The detail sheet is a full copy of that table, for a workbook that is handed on by itself.
+    """
     pack = {
-        CLEANED_TABLE: lambda detail: detail,
+        **({CLEANED_TABLE: lambda detail: detail} if with_detail else {}),
         **WORKBOOK,
         "monthly_trend_pivot": partial(workbook.monthly_trend_pivot, years=years),
     }
-    return report_pack(load_cleaned(spark, folder), pack, f"{folder}/{WORKBOOK_FOLDER}")
+    return report_pack(load_cleaned(spark, folder), pack, f"{folder}/{WORKBOOK_FOLDER}", write)
 
 
 def insight_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyward.operators import catalogue
 from tallyward.operators.profiling import control_totals
-from tallyward.plans import exports
+from tallyward.plans import exports, reports
+from tallyward.plans.cleaning import store_cleaned
 from tallyward.queries.inputs import clinic_data
 from tallyward.sources.storage import new_folder
 
@@ -59,6 +60,13 @@ def referral_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalogue.referral_effectiveness(clinic_data(spark, data_dir))
 
 
+def report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer all ten questions on the stored cleaned table; returns their control totals."""
+    folder = new_folder(spark, "catalogue")
+    data = store_cleaned(clinic_data(spark, data_dir), folder)
+    return control_totals(reports.catalogue_report(data, folder))
+
+
 def sql_catalogue_on_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all ten questions on the exported CSV; returns control totals of the answers."""
     folder = new_folder(spark, "catalogue")

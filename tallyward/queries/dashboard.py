@@ -19,9 +19,14 @@ FOCUS_DEPARTMENTS = selection.Selection(
 )
 
 
+def apply_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned appointments of the three main cities, in all years."""
+    return selection.apply_filters(clinic_data(spark, data_dir), MAIN_CITIES)
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all dashboard tables for the three main cities; returns their control totals."""
-    selected = materialize(selection.apply_filters(clinic_data(spark, data_dir), MAIN_CITIES))
+    selected = materialize(apply_filters(spark, data_dir))
     dashboard = reports.dashboard_refresh(selected, new_folder(spark, "dashboard"), MAIN_CITIES)
     return control_totals(dashboard.tables)
 

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyward.operators import cleaning, defects, intake, profiling
+from tallyward.operators import cleaning, defects, intake, profiling, quality
 from tallyward.plans import exports
 from tallyward.plans.cleaning import run_cleaning
 from tallyward.plans.incremental import IncrementalCleaner
@@ -47,6 +47,21 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.table_profile(tables)
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-typed labels that differ from their usual spelling only in case or padding."""
+    return quality.label_variants(read_table(spark, data_dir, "clinic_raw"))
+
+
+def fee_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw appointments whose fee is over five times the median of their type."""
+    return quality.fee_outliers(read_table(spark, data_dir, "clinic_raw"))
+
+
+def therapist_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Therapist ids with several names, and names that several ids share."""
+    return quality.therapist_name_conflicts(read_table(spark, data_dir, "clinic_raw"))
+
+
 def bi_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the cleaned appointments for a BI tool; returns the rows read back from the CSV."""
     return exports.export_flat(clinic_data(spark, data_dir), new_folder(spark, "export"))

@@ -7,6 +7,7 @@ from tallyward.operators.profiling import export_totals
 from tallyward.plans import exports
 from tallyward.plans import star as jobs
 from tallyward.queries.inputs import MASTER_SOURCES, master_data
+from tallyward.sources import csv
 from tallyward.sources.storage import new_folder
 from tallyward.sources.tables import read_table, read_tables
 
@@ -37,7 +38,7 @@ def bi_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feedback, free text and all, as CSV; returns the rows read back."""
-    return exports.export_csv(read_table(spark, data_dir, "feedback"), new_folder(spark, "csv"))
+    return csv.write_csv(read_table(spark, data_dir, "feedback"), new_folder(spark, "csv"))
 
 
 def star_workbook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +56,11 @@ def star_insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.star_insight_report(spark, folder)
 
 
+def star_insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star insight report's facts, worked out without storing anything."""
+    return master.star_insight_facts(master_data(spark, data_dir))
+
+
 def star_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients, appointments, revenue, no-show rate and satisfaction in one row."""
     feedback = read_table(spark, data_dir, "feedback")

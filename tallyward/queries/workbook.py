@@ -26,6 +26,11 @@ def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.insight_report(spark, folder)
 
 
+def insight_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The insight report's facts, worked out without storing anything."""
+    return workbook.insight_facts(clinic_data(spark, data_dir))
+
+
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven headline figures."""
     return workbook.executive_summary(clinic_data(spark, data_dir))

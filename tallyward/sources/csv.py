@@ -14,15 +14,23 @@ from tallyward.sources.tables import require_columns
 # A file with quoted line breaks cannot be split, so its length bounds the task that reads it.
 ROWS_PER_FILE = 500_000
 
-_DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
-
-
-def write_csv(frame: DataFrame, path: str) -> None:
-    """Replace the CSV data set at ``path``. Text is written as it is, white space included."""
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    # By default the parser gives NUL this role and loses it next to a quote. U+FFFF is reserved
+    # by Unicode as not being a character.
+    "charToEscapeQuoteEscaping": chr(0xFFFF),
+}
+
+
+def write_csv(frame: DataFrame, path: str) -> DataFrame:
+    """Replace the CSV data set at ``path`` and return it as read back. No text is trimmed."""
     storage.require_replaceable(frame.sparkSession, path)
     frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(
         path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    return read_export(frame.sparkSession, path, frame.schema)
 
 
 def read_csv(

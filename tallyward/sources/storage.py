@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -108,15 +110,31 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallyward/{label}-{uuid.uuid4().hex}"
 
 
+def _write_scratch(frame: DataFrame) -> tuple[DataFrame, str]:
+    spark = frame.sparkSession
+    path = new_folder(spark, "scratch")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path), path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and continue from the written copy.
+    """Compute a frame once into a new shared folder and continue from the written copy.
 
     The copy survives lost executors, cuts the lineage and tells the planner its real size.
     It is removed when the application ends.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
-    frame.write.parquet(path)
-    file_system, location = _locate(spark, path)
+    copy, path = _write_scratch(frame)
+    file_system, location = _locate(frame.sparkSession, path)
     file_system.deleteOnExit(location)
-    return spark.read.schema(frame.schema).parquet(path)
+    return copy
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy goes when the block ends, as a stream needs."""
+    copy, path = _write_scratch(frame)
+    try:
+        yield copy
+    finally:
+        file_system, location = _locate(frame.sparkSession, path)
+        file_system.delete(location, True)

@@ -32,7 +32,7 @@ def read_uploaded_lines(spark: SparkSession, path: str) -> DataFrame:
         "file_name", "block", (last_line_no - F.col("last_position")).alias("offset")
     )
     line_no = (F.col("position") + F.col("offset")).alias("line_no")
-    return lines.join(offsets, ["file_name", "block"]).select(
+    return lines.join(storage.materialize(offsets), ["file_name", "block"]).select(
         "file_name", line_no, "received_at", "line_text"
     )
 

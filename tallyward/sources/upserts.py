@@ -67,8 +67,9 @@ class UpsertTable:
         if len(commits) <= self.compact_after:
             self._write(changes, generation, len(commits), name)
         else:
-            rows = apply_changes(self._resolve(commits), storage.materialize(changes), self.keys)
-            self._write(rows, generation + 1, 0, name)
+            with storage.materialized(changes) as stored:
+                rows = apply_changes(self._resolve(commits), stored, self.keys)
+                self._write(rows, generation + 1, 0, name)
 
     def _write(self, rows: DataFrame, generation: int, position: int, name: str) -> None:
         write_table(rows, f"{self.folder}/{generation:08d}/{position:04d}-{name}")

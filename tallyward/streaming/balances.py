@@ -8,7 +8,7 @@ from tallyward import schemas
 from tallyward.operators.billing import effective_updates, patient_balances, pending
 from tallyward.operators.joins import HotKeys
 from tallyward.plans.billing import OPENING, InvoiceTable, live_invoices
-from tallyward.sources.storage import materialize
+from tallyward.sources.storage import materialized
 from tallyward.sources.upserts import DELETED, UpsertTable, apply_changes
 from tallyward.streaming import feeds
 
@@ -25,23 +25,24 @@ def balance_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/balances", _SCHEMA, ["patient_id"])
 
 
-def balance_changes(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """New balances of the patients for whom a changed invoice was or becomes pending.
+def _owed(versions: DataFrame) -> DataFrame:
+    return pending(live_invoices(versions))
 
-    They are recomputed from those patients' invoices, because an oldest date cannot be
-    subtracted. A patient with nothing left is marked deleted.
+
+def affected_patients(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """The patients for whom a changed invoice was or becomes pending."""
+    replaced = _owed(versions).join(changes, "invoice_id", "left_semi")
+    return replaced.unionByName(_owed(changes)).select("patient_id").dropna().distinct()
+
+
+def balance_changes(versions: DataFrame, changes: DataFrame, patients: DataFrame) -> DataFrame:
+    """The patients' balances after the changes. A patient with nothing left is marked deleted.
+
+    They are recomputed from those patients' invoices, since an oldest date cannot be subtracted.
     """
-    owed_before = pending(live_invoices(versions))
-    affected = materialize(
-        owed_before.join(changes, "invoice_id", "left_semi")
-        .unionByName(pending(live_invoices(changes)))
-        .select("patient_id")
-        .dropna()
-        .distinct()
-    )
-    owed_now = pending(live_invoices(apply_changes(versions, changes, ["invoice_id"])))
-    theirs = HotKeys(owed_before, "patient_id").join(owed_now, affected, "left_semi")
-    balances = affected.join(patient_balances(theirs), "patient_id", "left")
+    owed = _owed(apply_changes(versions, changes, ["invoice_id"]))
+    theirs = HotKeys(versions, "patient_id").join(owed, patients, "left_semi")
+    balances = patients.join(patient_balances(theirs), "patient_id", "left")
     return balances.withColumn(DELETED, F.col("pending_invoices").isNull())
 
 
@@ -59,10 +60,13 @@ def start_invoice_balances(
         if invoices.versions.has(name):
             return
         versions = invoices.versions.read()
-        changes = materialize(effective_updates(versions, batch))
-        # Balances go first: until the invoices are committed, a replay finds the same changes.
-        balances.commit(name, balance_changes(versions, changes))
-        invoices.versions.commit(name, changes)
+        with (
+            materialized(effective_updates(versions, batch)) as changes,
+            materialized(affected_patients(versions, changes)) as patients,
+        ):
+            # Balances go first: until the invoices are committed, a replay finds the same changes.
+            balances.commit(name, balance_changes(versions, changes, patients))
+            invoices.versions.commit(name, changes)
 
     writer = updates.writeStream.foreachBatch(apply_batch)
     return feeds.start(spark, writer, balances.folder, interval)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +13,10 @@ from tallyward.operators.joins import fits_broadcast
 from tallyward.sources import storage
 
 
+def _period() -> Column:
+    return F.coalesce(dates.period(dates.parse_date(F.col("appointment_date"))), F.lit(0))
+
+
 @dataclass(frozen=True)
 class AppendOnceTable:
     """Rows partitioned by the month of their appointment_date, then by micro-batch.
@@ -53,14 +57,17 @@ class AppendOnceTable:
         last = self.last_batch()
         if batch_id <= last:
             return
-        period = F.coalesce(dates.period(dates.parse_date(F.col("appointment_date"))), F.lit(0))
-        rows = rows.select(*self.schema.names).distinct()
-        if last >= 0:
-            rows = storage.materialize(rows)
-            known = self.read([month for (month,) in rows.select(period).distinct().collect()])
-            rows = rows.subtract(self._possible_repeats(known, rows))
-
-        writer = rows.withColumns({"period": period, "batch": F.lit(batch_id)}).write
+        distinct = rows.select(*self.schema.names).distinct()
+        if last < 0:
+            self._commit(distinct, batch_id)
+            return
+        with storage.materialized(distinct) as arriving:
+            months = arriving.select(_period()).distinct().collect()
+            known = self.read([month for (month,) in months])
+            self._commit(arriving.subtract(self._possible_repeats(known, arriving)), batch_id)
+
+    def _commit(self, rows: DataFrame, batch_id: int) -> None:
+        writer = rows.withColumns({"period": _period(), "batch": F.lit(batch_id)}).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.folder, mode="overwrite", partitionBy=["period", "batch", *self.partition_by]
         )

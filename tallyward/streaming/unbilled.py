@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward import schemas
 from tallyward.operators.star import completed
 from tallyward.operators.totals import union_all
-from tallyward.sources.storage import materialize
+from tallyward.sources.storage import materialized
 from tallyward.sources.upserts import DELETED, UpsertTable
 from tallyward.streaming import feeds
 
@@ -68,10 +68,10 @@ def start_unbilled_appointments(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state only as it runs, so run it even if its commit is skipped.
-        statuses = materialize(batch)
-        settled = statuses.filter("is_invoiced").join(table.read(), "appointment_id", "left_semi")
-        changes = statuses.filter(~F.col("is_invoiced")).unionByName(settled)
-        table.commit(feeds.batch_name(batch_id), changes.withColumnRenamed("is_invoiced", DELETED))
+        with materialized(batch.withColumnRenamed("is_invoiced", DELETED)) as updated:
+            struck_off = updated.filter(DELETED).join(table.read(), "appointment_id", "left_semi")
+            overdue = updated.filter(~F.col(DELETED))
+            table.commit(feeds.batch_name(batch_id), overdue.unionByName(struck_off))
 
     statuses = billing_status(appointments, billing, grace_days)
     writer = statuses.writeStream.outputMode("update").foreachBatch(apply_batch)
