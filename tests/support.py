@@ -1,9 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,11 @@ from tallyward import schemas
 from tallyward.session import get_session
 from tallyward.sources.tables import table_path
 
+_SHORT_RUN_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 # A made-up appointment that needs no repair. Tests override the fields that they are about.
@@ -48,7 +54,7 @@ def small_session() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+            "spark.driver.extraJavaOptions": " ".join(_SHORT_RUN_JVM_OPTIONS),
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -75,6 +81,11 @@ def raw_frame(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return frame(spark, schemas.CLINIC_RAW, [SOUND_ROW | change for change in changes])
 
 
+def csv_line(**changes: str) -> str:
+    """The sound row as an uploaded line, with some fields written differently."""
+    return ",".join(map(str, (SOUND_ROW | changes).values()))
+
+
 def write_parquet(path, schema: T.StructType, rows: Iterable) -> str:
     os.makedirs(os.path.dirname(path), exist_ok=True)
     pq.write_table(arrow_table(schema, rows), path)
@@ -147,7 +158,13 @@ def values(table: DataFrame, column: str) -> list:
     return [row[column] for row in table.collect()]
 
 
+def explained(table: DataFrame, mode: str) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain(mode)
+    return text.getvalue()
+
+
 def executed_plan(table: DataFrame) -> str:
-    """Run the query and return its final physical plan."""
+    """Run the query and return the physical plan that it ended with."""
     table.collect()
-    return table._jdf.queryExecution().executedPlan().executedPlan().toString()
+    return explained(table, "formatted")
