@@ -86,12 +86,15 @@ def feedback_themes(feedback: DataFrame, count: int = 10, seed: int = 42) -> Dat
         feedback.dropna(subset="comment_text")
         .distinct()
         .groupBy(F.sort_array(_terms(F.col("comment_text"))).alias("terms"))
-        .agg(*M.named(**tallies))
+        .agg(*M.named(**tallies, text=F.min("comment_text")))
     )
     themes = materialize(
         _assign_themes(comments, count, seed)
         .groupBy("theme", "top_terms")
-        .agg(*[F.sum(name).alias(name) for name in tallies])
+        .agg(
+            M.leader("text", "comments")["name"].alias("typical_comment"),
+            *[F.sum(name).alias(name) for name in tallies],
+        )
     )
 
     low_share = F.try_divide("low", "scored")
@@ -100,6 +103,7 @@ def feedback_themes(feedback: DataFrame, count: int = 10, seed: int = 42) -> Dat
     return themes.select(
         "theme",
         "top_terms",
+        "typical_comment",
         "comments",
         F.try_divide("comments", grand_total(themes, "comments")).alias("comment_share"),
         F.try_divide("points", "scored").alias("avg_satisfaction"),

@@ -116,11 +116,14 @@ def donor_names(
     order_by: Sequence[str] = (),
 ) -> DataFrame:
     """One donor_name per id: the last one by ``order_by``, or the greatest if there is none."""
-    named = rows.filter(F.col(key).isNotNull() & F.col(column).isNotNull())
+    identified = rows.filter(F.col(key).isNotNull())
     if order_by:
+        named = identified.filter(F.col(column).isNotNull())
         return named.groupBy(key).agg(F.max_by(column, F.struct(*order_by)).alias("donor_name"))
-    # Spark sorts its input to take the maximum of a text, so reduce to the spellings first.
-    return named.select(key, column).distinct().groupBy(key).agg(F.max(column).alias("donor_name"))
+    # Spark sorts its input to take the maximum of a text, so reduce to the spellings first. They
+    # are counted because the optimizer would remove a plain distinct.
+    spellings = identified.groupBy(key, column).agg(F.count(column).alias("uses"))
+    return spellings.filter(F.col("uses") > 0).groupBy(key).agg(F.max(column).alias("donor_name"))
 
 
 def _fill_names(rows: DataFrame, donors: DataFrame, key: str, column: str) -> DataFrame:

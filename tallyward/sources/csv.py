@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tallyward import schemas
 from tallyward.functions.text import column_named, without_null_tokens
 from tallyward.sources import storage
-from tallyward.sources.tables import require_columns
+from tallyward.sources.tables import replacing_writer, require_columns, require_complete
 
 # A file with quoted line breaks cannot be split, so its length bounds the task that reads it.
 ROWS_PER_FILE = 500_000
@@ -26,10 +26,8 @@ _DIALECT = {
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Replace the CSV data set at ``path`` and return it as read back. No text is trimmed."""
-    storage.require_replaceable(frame.sparkSession, path)
-    frame.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(
-        path, mode="overwrite", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    writer = replacing_writer(frame, path).options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return read_export(frame.sparkSession, path, frame.schema)
 
 
@@ -50,7 +48,7 @@ def read_csv(
     heading_of = {aliases.get(heading, heading): heading for heading in header}
     require_columns(heading_of, schema.names, f"CSV input {path}")
 
-    text = read_export(spark, path, schemas.schema(**dict.fromkeys(header, schemas.TEXT)))
+    text = _reader(spark).csv(path, schemas.schema(**dict.fromkeys(header, schemas.TEXT)))
     wanted = {name: column_named(heading_of[name]) for name in schema.names}
     values = text.withColumns(without_null_tokens(wanted))
     return values.select([_convert(field).alias(field.name) for field in schema])
@@ -58,7 +56,7 @@ def read_csv(
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back what :func:`write_csv` wrote. Only empty text is null."""
-    storage.require_input(spark, path, "CSV export")
+    require_complete(spark, path)
     rows = _reader(spark).schema(schema).csv(path)
     texts = [field.name for field in schema if field.dataType == schemas.TEXT]
     return rows.withColumns({name: F.nullif(column_named(name), F.lit("")) for name in texts})

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,16 +67,28 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return storage.exists(spark, f"{path}/{storage.SUCCESS_MARKER}")
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read a table that one of the jobs wrote. A half-written table counts as missing."""
+def require_complete(spark: SparkSession, path: str) -> None:
+    """Raise :class:`MissingInputError` for an absent or half-written table."""
     if not is_complete(spark, path):
         raise MissingInputError(f"No complete table at {path}; run the job that writes it first")
+
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a table that one of the jobs wrote."""
+    require_complete(spark, path)
     if schema is None:
         return spark.read.parquet(path)
     table = spark.read.schema(schema).parquet(path)
     return table if table.columns == schema.names else table.select(*schema.names)
 
 
+def replacing_writer(frame: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier table at ``path`` and marks the new one complete."""
+    storage.require_replaceable(frame.sparkSession, path)
+    writer = frame.write.mode("overwrite")
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+
+
 def write_table(
     frame: DataFrame,
     path: str,
@@ -84,15 +96,10 @@ def write_table(
     keep_other_partitions: bool = False,
 ) -> DataFrame:
     """Replace the table at ``path``, or only the frame's partitions, and return it as read back."""
-    spark = frame.sparkSession
-    storage.require_replaceable(spark, path)
-    options = {
-        "partitionOverwriteMode": "dynamic" if keep_other_partitions else "static",
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-    }
-    writer = frame.write.options(**options)
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    return read_stored(spark, path, frame.schema)
+    mode = "dynamic" if keep_other_partitions else "static"
+    writer = replacing_writer(frame, path).option("partitionOverwriteMode", mode)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    return read_stored(frame.sparkSession, path, frame.schema)
 
 
 def register_views(tables: Mapping[str, DataFrame]) -> None:

@@ -17,11 +17,6 @@ from tallyward import schemas
 from tallyward.session import get_session
 from tallyward.sources.tables import table_path
 
-_SHORT_RUN_JVM_OPTIONS = (
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-    "-XX:+UseParallelGC",
-)
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 # A made-up appointment that needs no repair. Tests override the fields that they are about.
@@ -54,7 +49,7 @@ def small_session() -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": " ".join(_SHORT_RUN_JVM_OPTIONS),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         }
     )
     session.sparkContext.setLogLevel("ERROR")
