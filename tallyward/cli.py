@@ -5,11 +5,12 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward import schemas
 from tallyward.errors import TallywardError
-from tallyward.operators.selection import Selection
+from tallyward.operators.selection import ALL_YEARS, Selection
 from tallyward.plans import billing, cleaning, reports, star
 from tallyward.plans.incremental import IncrementalCleaner
 from tallyward.plans.refresh import STAGES, Refresh
@@ -59,7 +60,11 @@ def _sql(args: Arguments) -> None:
     """Run Spark SQL on a folder's input tables, clinic_data and master."""
     spark = get_session()
     tables.register_views(_stored_tables(spark, args.folder))
-    _deliver(spark.sql(args.statement), args)
+    try:
+        result = spark.sql(args.statement)
+    except AnalysisException as error:
+        raise TallywardError(str(error).strip().splitlines()[0]) from error
+    _deliver(result, args)
 
 
 def _refresh(args: Arguments) -> None:
@@ -140,6 +145,12 @@ def _stream(args: Arguments) -> None:
     query.awaitTermination()
 
 
+def _year(text: str) -> str:
+    if text != ALL_YEARS and not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is neither a year nor {ALL_YEARS!r}")
+    return text
+
+
 _REQUIRED_OPTIONS = {
     "folder": "the folder in which the jobs keep their tables",
     "tables": "a folder of input tables, each named <table>.parquet",
@@ -182,8 +193,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--strict", action="store_true", help="fail on an unreadable date")
     command("add-delivery", _add_delivery, "raw", "name", "folder")
     dashboard = command("dashboard", _dashboard, "folder")
-    for dimension in ("years", "cities", "departments"):
-        dashboard.add_argument(f"--{dimension}", nargs="*", default=())
+    for dimension, kind in {"years": _year, "cities": str, "departments": str}.items():
+        dashboard.add_argument(f"--{dimension}", nargs="*", type=kind, default=())
 
     command("star-refresh", _star_refresh, "extracts", "folder")
     command("bill", _bill, "tables", "name", "folder")

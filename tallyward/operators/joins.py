@@ -2,8 +2,8 @@
 
 Nothing here forces a broadcast. A side within the session's broadcast threshold is left to the
 planner. Beyond it, the rows of each hot key are split over several tasks by a hash of their
-content, so a retried task sends every row to the same place. Identical rows hash alike; those
-are left to Spark's adaptive skew handling.
+content and of the partition that they come from. That also spreads identical rows, and a retried
+task, which reads the same partition, sends every row to the same place.
 """
 
 import math
@@ -55,15 +55,15 @@ class HotKeys:
         key = F.col(self.key)
         return F.coalesce(*[F.when(key.eqNullSafe(v), n) for v, n in self.pieces.items()])
 
-    def split(self, frame: DataFrame) -> DataFrame:
+    def split(self, frame: DataFrame, name: str = _PIECE) -> DataFrame:
         """Assign each row of a hot key to one of its pieces."""
-        piece = F.pmod(F.hash(*frame.columns), self.piece_count())
-        return frame.withColumn(_PIECE, F.coalesce(piece, F.lit(0)))
+        piece = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), self.piece_count())
+        return frame.withColumn(name, F.coalesce(piece, F.lit(0)))
 
-    def repeat(self, frame: DataFrame) -> DataFrame:
+    def repeat(self, frame: DataFrame, name: str = _PIECE) -> DataFrame:
         """Copy each row of a hot key to all of its pieces."""
         last = F.coalesce(self.piece_count() - 1, F.lit(0))
-        return frame.withColumn(_PIECE, F.explode(F.sequence(F.lit(0), last)))
+        return frame.withColumn(name, F.explode(F.sequence(F.lit(0), last)))
 
     def join(
         self, facts: DataFrame, other: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
@@ -81,15 +81,17 @@ def skew_safe_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inn
 
 
 def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """Left join for a key that may be hot on the right, a side that Spark will not split."""
+    """Left join for a key that may be hot on either side. Spark never splits the right one."""
     children = children.filter(F.col(key).isNotNull())
-    hot = HotKeys(children, key)
-    if fits_broadcast(children) or not hot.pieces:
-        return parents.join(children, key, "left")
-    marked = hot.split(children).withColumn("_matched", F.lit(True))
-    joined = hot.repeat(parents).join(marked, [key, _PIECE], "left")
+    hot_parents, hot_children = HotKeys(parents, key), HotKeys(children, key)
+    if fits_broadcast(children) or not hot_children.pieces:
+        return hot_parents.join(parents, children, "left")
+    copies = hot_children.repeat(parents, "_child_piece")
+    pieces = hot_children.split(children, "_child_piece").withColumn("_matched", F.lit(True))
+    joined = hot_parents.join(copies, pieces, "left", also_on=["_child_piece"])
     # A hot key has children, so a copy of its parent that met none of them is surplus.
-    return joined.filter(F.col("_matched") | hot.piece_count().isNull()).drop(_PIECE, "_matched")
+    is_needed = F.col("_matched") | hot_children.piece_count().isNull()
+    return joined.filter(is_needed).drop("_child_piece", "_matched")
 
 
 def patch_from_lookup(

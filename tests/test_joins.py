@@ -13,7 +13,7 @@ ROWS = 60_000
 def facts(spark):
     """A third of the rows have one key and a sixth have none."""
     key = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 6 <> 1 THEN string(id % 997) END AS key"
-    return spark.range(ROWS).selectExpr("id", key)
+    return spark.range(ROWS, numPartitions=16).selectExpr("id", key)
 
 
 @pytest.fixture
@@ -51,8 +51,23 @@ def test_hot_children_are_split(facts, dimension, unaided):
     assert share < 0.6 * plain_share
 
 
-def test_identical_hot_children_leave_no_surplus_parents(facts, dimension, unaided):
-    copies = facts.select("key", F.lit(1).alias("id"))
+def test_identical_rows_are_split_too(facts, dimension, unaided):
+    copies = facts.select("key")
+    expected, plain_share = digest_and_largest_share(copies.join(dimension, "key", "left"))
+    digest, share = digest_and_largest_share(join_children(copies, dimension, "key"))
+    assert digest == expected
+    assert share < 0.6 * plain_share
+
+
+def test_different_keys_can_be_hot_on_the_two_sides(spark, facts, unaided):
+    key = "if(id % 2 = 0, '5', string(id)) AS key"
+    children = spark.range(ROWS // 4).selectExpr(key, "id AS child")
+    expected, _ = digest_and_largest_share(facts.join(children, "key", "left"))
+    assert digest_and_largest_share(join_children(facts, children, "key"))[0] == expected
+
+
+def test_pieces_without_children_leave_no_surplus_parents(facts, dimension, unaided):
+    copies = facts.select("key", F.lit(1).alias("id")).coalesce(1)
     expected, _ = digest_and_largest_share(dimension.join(copies, "key", "left"))
     assert digest_and_largest_share(join_children(dimension, copies, "key"))[0] == expected
 

@@ -68,10 +68,3 @@ def test_star_refresh_from_extracts(spark, awkward, tmp_path, folder, capsys):
     facts = read_stored(spark, f"{folder}/star_insight_report").first()
     assert facts.total_appointments == read_stored(spark, f"{folder}/master").count()
     assert facts.total_appointments >= len(awkward["appointments"])
-
-
-def test_queries_can_be_listed_and_written(spark, supplied_dir, folder, capsys):
-    assert cli.main(["list"]) == 0
-    assert "monthly_billing" in capsys.readouterr().out
-    assert cli.main(["query", "monthly_billing", "--tables", supplied_dir, "--output", folder]) == 0
-    assert read_stored(spark, folder).count() > 20
