@@ -20,7 +20,7 @@ from tallyward import schemas
 from tallyward.functions import measures as M
 from tallyward.functions.dates import parse_date
 from tallyward.operators.features import add_reporting_columns
-from tallyward.operators.joins import patch_from_lookup
+from tallyward.operators.joins import Patch, apply_patches
 from tallyward.operators.totals import exact_medians
 from tallyward.session import concurrently
 from tallyward.sources.storage import materialize
@@ -90,9 +90,11 @@ def median_fees(
     return exact_medians(counts, by, column, "frequency").withColumn("has_donors", F.lit(True))
 
 
-def _replace_negative_fees(rows: DataFrame, medians: DataFrame, column: str, by: str) -> DataFrame:
+def _fee_patch(
+    medians: DataFrame, column: str = "session_fee", by: str = "appointment_type"
+) -> Patch:
     replacement = F.when(F.col("has_donors"), F.col("median")).otherwise(0.0)
-    return patch_from_lookup(rows, medians, by, column, F.col(column) < 0, replacement)
+    return Patch(medians, by, column, F.col(column) < 0, replacement)
 
 
 def impute_negative_fees(
@@ -101,7 +103,7 @@ def impute_negative_fees(
     """Rule 2. A negative fee becomes its type's median, or 0 if the type has no other rows."""
     rows = nan_to_null(rows)
     medians = materialize(median_fees(fee_counts(rows, column, by), column, by))
-    return _replace_negative_fees(rows, medians, column, by)
+    return apply_patches(rows, _fee_patch(medians, column, by))
 
 
 def drop_invalid_ages(rows: DataFrame, low: int = MIN_AGE, high: int = MAX_AGE) -> DataFrame:
@@ -126,8 +128,10 @@ def donor_names(
     return spellings.filter(F.col("uses") > 0).groupBy(key).agg(F.max(column).alias("donor_name"))
 
 
-def _fill_names(rows: DataFrame, donors: DataFrame, key: str, column: str) -> DataFrame:
-    return patch_from_lookup(rows, donors, key, column, F.col(column).isNull(), F.col("donor_name"))
+def _name_patch(
+    donors: DataFrame, key: str = "therapist_id", column: str = "therapist_name"
+) -> Patch:
+    return Patch(donors, key, column, F.col(column).isNull(), F.col("donor_name"))
 
 
 def fill_names_by_id(
@@ -137,7 +141,8 @@ def fill_names_by_id(
     order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Rule 4. Fill missing names from :func:`donor_names`. A name is never overwritten."""
-    return _fill_names(rows, materialize(donor_names(rows, key, column, order_by)), key, column)
+    donors = materialize(donor_names(rows, key, column, order_by))
+    return apply_patches(rows, _name_patch(donors, key, column))
 
 
 def null_unattended_scores(rows: DataFrame) -> DataFrame:
@@ -160,8 +165,7 @@ def repair(screened: DataFrame, medians: DataFrame, donors: DataFrame) -> DataFr
     """Rules 2, 4 and 6, which depend on other rows, followed by the derived columns."""
     return (
         screened.select(*schemas.DATED_APPOINTMENTS.names)
-        .transform(_replace_negative_fees, medians, "session_fee", "appointment_type")
-        .transform(_fill_names, donors, "therapist_id", "therapist_name")
+        .transform(apply_patches, _fee_patch(medians), _name_patch(donors))
         .transform(drop_exact_duplicates)
         .transform(add_reporting_columns)
     )
@@ -172,7 +176,7 @@ def clean_appointments(
 ) -> DataFrame:
     """Apply all six rules and add the derived columns.
 
-    The two lookups are computed at once, from a few columns each, so that their real size
+    The two lookups are computed right away, from a few columns each, so that their real size
     decides how they are joined. Whole rows are then shuffled a single time, by all their
     values, which spreads even the busiest patient or therapist evenly.
     """

@@ -7,13 +7,16 @@ task, which reads the same partition, sends every row to the same place.
 """
 
 import math
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.sources.storage import materialize
+
 # The sample only decides how work is divided. Every row is joined whatever it finds.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 25
@@ -94,18 +97,41 @@ def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFram
     return joined.filter(is_needed).drop("_child_piece", "_matched")
 
 
-def patch_from_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, column: str, damaged: Column, value: Column
-) -> DataFrame:
-    """Set ``column`` to ``value`` on the ``damaged`` rows; ``value`` may use lookup columns.
+@dataclass(frozen=True)
+class Patch:
+    """Set ``column`` to ``value`` on the ``damaged`` rows.
+
+    The value may use the columns of ``lookup``, which has one row per ``key``.
+    """
+
+    lookup: DataFrame
+    key: str
+    column: str
+    damaged: Column
+    value: Column
+
+
+def _patched(rows: DataFrame, patches: Sequence[Patch]) -> DataFrame:
+    result = rows
+    for patch in patches:
+        wanted = F.when(patch.damaged, F.col(patch.key))
+        joined = HotKeys(rows.withColumn("_wanted", wanted), "_wanted").join(
+            result.withColumn("_wanted", wanted),
+            patch.lookup.withColumnRenamed(patch.key, "_wanted"),
+            "left",
+        )
+        value = F.when(patch.damaged, patch.value).otherwise(F.col(patch.column))
+        result = joined.withColumn(patch.column, value)
+    return result.drop(*set(result.columns) - set(rows.columns))
+
+
+def apply_patches(rows: DataFrame, *patches: Patch) -> DataFrame:
+    """Repair rows from lookups without shuffling the rows that are sound.
 
-    ``lookup`` has one row per key. If it is too large to broadcast, only the damaged rows are
-    shuffled to meet it.
+    If a lookup is too large to broadcast, the damaged rows are set aside and joined alone.
     """
-    if fits_broadcast(lookup):
-        is_wanted = F.when(damaged, F.col(key)) == F.col("_key")
-        joined = rows.join(lookup.withColumnRenamed(key, "_key"), is_wanted, "left")
-        patched = F.when(damaged, value).otherwise(F.col(column))
-        return joined.withColumn(column, patched).drop("_key", *set(lookup.columns) - {key})
-    repaired = skew_safe_join(rows.filter(damaged), lookup, key, "left").withColumn(column, value)
-    return rows.filter(~damaged.eqNullSafe(True)).unionByName(repaired.select(rows.columns))
+    if all(fits_broadcast(patch.lookup) for patch in patches):
+        return _patched(rows, patches)
+    is_damaged = reduce(operator.or_, [patch.damaged for patch in patches])
+    repaired = _patched(materialize(rows.filter(is_damaged)), patches)
+    return rows.filter(~is_damaged.eqNullSafe(True)).unionByName(repaired)

@@ -16,12 +16,16 @@ from tallyward.sources.tables import is_complete, write_table
 DELETED = "is_deleted"
 
 
-def apply_changes(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``current`` with each key of ``changes`` replaced, added or, if so marked, removed."""
+def _unchanged(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     changed = changes.select([F.col(key).alias(f"changed_{key}") for key in keys])
     same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
+    return current.join(changed, same_key, "left_anti")
+
+
+def apply_changes(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``current`` with each key of ``changes`` replaced, added or, if so marked, removed."""
     kept = changes.filter(~F.col(DELETED)) if DELETED in changes.columns else changes
-    return current.join(changed, same_key, "left_anti").unionByName(kept.select(current.columns))
+    return _unchanged(current, changes, keys).unionByName(kept.select(current.columns))
 
 
 @dataclass(frozen=True)
@@ -93,9 +97,10 @@ class UpsertTable:
             reader.parquet(path).withColumn("_position", F.lit(position))
             for position, path in enumerate(commits[1:])
         ]
+        if len(change_sets) == 1:
+            return apply_changes(snapshot, change_sets[0], self.keys)
         changes = reduce(DataFrame.unionByName, change_sets)
-        if len(change_sets) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_position"))
-            changes = changes.withColumn("_rank", F.row_number().over(newest_first))
-            changes = changes.filter(F.col("_rank") == 1)
-        return apply_changes(snapshot, changes, self.keys)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_position"))
+        ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+        latest = ranked.filter((F.col("_rank") == 1) & ~F.col(DELETED)).select(snapshot.columns)
+        return _unchanged(snapshot, changes, self.keys).unionByName(latest)

@@ -16,7 +16,7 @@ from tallyward.queries.statements import statement
 from tallyward.sources.csv import read_export
 from tallyward.sources.storage import materialize
 from tallyward.sources.tables import read_stored, read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, raw_frame, values
+from tests.support import assert_matches_sql, assert_same_rows, explained, frame, raw_frame, values
 
 FIELDS = (
     "patient_id appointment_date therapist_name therapist_id appointment_type patient_age "
@@ -136,9 +136,19 @@ def test_name_is_the_greatest_unless_rows_have_an_order(spark):
 
 def test_lookups_too_large_to_broadcast_give_the_same_table(spark, awkward_dir, no_broadcast):
     cleaned = cleaning.clean_appointments(read_table(spark, awkward_dir, "clinic_raw"))
+    assert explained(cleaned, "formatted").count("clinic_raw.parquet") == 1
     assert_matches_sql(cleaned, statement("clean_appointments"), awkward_dir)
 
 
+def test_rows_are_shuffled_once_and_never_sorted(spark, awkward_dir):
+    raw = read_table(spark, awkward_dir, "clinic_raw")
+    plan = explained(cleaning.clean_appointments(raw), "simple")
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Sort" not in plan
+    below_the_sorts = explained(cleaning.donor_names(raw), "simple").rpartition("Sort")[2]
+    assert "HashAggregate" in below_the_sorts
+
+
 def test_strict_rule_names_the_unreadable_date(spark):
     with pytest.raises(Exception, match="Unreadable appointment_date: TBC"):
         cleaning.normalize_dates(raw_frame(spark, {"appointment_date": "TBC"}), strict=True).count()
