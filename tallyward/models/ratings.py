@@ -16,7 +16,7 @@ from tallyward.operators.joins import HotKeys, skew_safe_join
 from tallyward.sources.storage import materialize
 
 MAX_STEPS = 500
-# The tolerance is relative to a score, except for scores closer to zero than this.
+# Scores below 1 tighten the tolerance in proportion, down to this size.
 SMALLEST_SCALE = 1e-6
 
 
@@ -74,12 +74,12 @@ def _with_product(state: DataFrame, by_therapist: HotKeys, by_patient: HotKeys)
 
 
 def adjusted_therapist_ratings(
-    data: DataFrame, penalty: float = 5.0, tolerance: float = 2e-4
+    data: DataFrame, penalty: float = 5.0, tolerance: float = 3e-4
 ) -> DataFrame:
     """Each therapist's scored sessions, raw mean score and adjusted score.
 
     The system is diagonally dominant, so its residual bounds the error of every effect. The
-    solver stops when that bound is within ``tolerance`` of every adjusted score.
+    solver stops when that bound is within ``tolerance``.
     """
     if penalty <= 0:
         raise ValueError("The effects are unique only with a positive penalty")
@@ -102,7 +102,7 @@ def adjusted_therapist_ratings(
             F.max(F.abs(residual) / F.col("row_sum")),
             F.min(F.abs(effect + mean)),
         ).first()
-        if energy is None or not error_bound > tolerance * max(scale, SMALLEST_SCALE):
+        if energy is None or not error_bound > tolerance * min(max(scale, SMALLEST_SCALE), 1):
             adjusted = (effect + mean).alias("adjusted_score")
             return state.select("therapist_id", "scored_sessions", "raw_score", adjusted)
 

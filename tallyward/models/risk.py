@@ -3,9 +3,8 @@
 import datetime
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,26 +33,33 @@ def score_risk(
 
     Numbers should be of order 1. They are kept to one decimal, so that equal examples collapse
     into weighted ones and the cost of fitting stops growing with the history. A missing value
-    is a feature of its own. If the past has only one outcome, all cases get its smoothed rate.
+    is a feature of its own. If the past has no contrast, all cases get its smoothed rate.
     """
     features = {f"_{name}": F.rint(value * 10) / 10 for name, value in numbers.items()}
     features |= {f"_no_{name}": F.when(value.isNull(), 1.0) for name, value in numbers.items()}
     features |= {f"_{name}": F.coalesce(v.cast("string"), F.lit("")) for name, v in labels.items()}
 
-    label = F.col(outcome).cast("double")
-    examples = materialize(past.groupBy(*M.named(**features, label=label)).count())
-    seen, positive = examples.agg(M.total("count"), M.total("count", F.col("label") == 1)).first()
-    if positive in (0, seen):
-        return cases.withColumn("risk", F.lit((positive + 1) / (seen + 2)))
-
-    hasher = FeatureHasher(
-        inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES
+    hasher = FeatureHasher(inputCols=[*features], outputCol="hashed", numFeatures=HASHED_FEATURES)
+    kinds = past.groupBy(*M.named(**features)).agg(
+        *M.named(seen=M.rows(), hits=F.count_if(outcome))
     )
-    model = LogisticRegression(
-        weightCol="count", regParam=PRIOR_PRECISION / seen, standardization=False, tol=1e-5
-    ).fit(hasher.transform(examples))
-    scored = model.transform(hasher.transform(cases.withColumns(features)))
-    return scored.select(*cases.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+    examples = materialize(hasher.transform(kinds).select("hashed", "seen", "hits"))
+    distinct, seen, hits = examples.agg(M.rows(), M.total("seen"), M.total("hits")).first()
+    rate = (hits + 1) / (seen + 2)
+    if distinct < 2 or hits in (0, seen):
+        return cases.withColumn("risk", F.lit(rate))
+
+    # Newton's method needs few passes and ends at the same weights whatever the order of rows,
+    # but it cannot take the hash slots that no example uses.
+    in_use = VarianceThresholdSelector(featuresCol="hashed", outputCol="features").fit(examples)
+    model = GeneralizedLinearRegression(
+        family="binomial",
+        weightCol="seen",
+        predictionCol="risk",
+        regParam=PRIOR_PRECISION / (seen * rate * (1 - rate)),
+    ).fit(in_use.transform(examples).withColumn("label", F.col("hits") / F.col("seen")))
+    described = in_use.transform(hasher.transform(cases.withColumns(features)))
+    return model.transform(described).select(*cases.columns, "risk")
 
 
 def _scaled(column: str, low: float, high: float) -> Column:
