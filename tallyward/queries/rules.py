@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyward.operators import cleaning, export, features
+from tallyward.operators import cleaning, features
 from tallyward.queries.inputs import clinic_data
 from tallyward.sources.tables import read_table
 
@@ -37,11 +37,6 @@ def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.drop_exact_duplicates(read_table(spark, data_dir, "clinic_raw"))
 
 
-def normalize_booleans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the BI export with their Yes/No flags as booleans again."""
-    return features.normalize_booleans(export.bi_flat_export(clinic_data(spark, data_dir)))
-
-
 def add_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated appointments with month, year and quarter."""
     return features.add_calendar(normalize_dates(spark, data_dir))

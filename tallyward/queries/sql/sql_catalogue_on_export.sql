@@ -1,2 +1,2 @@
-WITH reloaded AS {{normalize_booleans}}
+WITH reloaded AS {{reloaded_export}}
 FROM (WITH clinic_data AS (FROM reloaded) FROM {{report_pack}})

@@ -3,7 +3,6 @@
 import posixpath
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -93,14 +92,14 @@ class UpsertTable:
             # Stating that there are no rows lets the planner drop joins against a new table.
             return snapshot if commits else snapshot.filter(F.lit(False))
         reader = self.spark.read.schema(schemas.schema(self.schema, **{DELETED: schemas.FLAG}))
-        change_sets = [
-            reader.parquet(path).withColumn("_position", F.lit(position))
-            for position, path in enumerate(commits[1:])
-        ]
-        if len(change_sets) == 1:
-            return apply_changes(snapshot, change_sets[0], self.keys)
-        changes = reduce(DataFrame.unionByName, change_sets)
+        changes = reader.parquet(*commits[1:])
+        if len(commits) == 2:
+            return apply_changes(snapshot, changes, self.keys)
+        # A commit's folder name starts with its position, and holds a key at most once.
+        position = F.substring_index("_metadata.file_path", "/", -2).substr(1, 4)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_position"))
-        ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
+        ranked = changes.withColumn("_position", position).withColumn(
+            "_rank", F.row_number().over(newest_first)
+        )
         latest = ranked.filter((F.col("_rank") == 1) & ~F.col(DELETED)).select(snapshot.columns)
         return _unchanged(snapshot, changes, self.keys).unionByName(latest)

@@ -49,7 +49,8 @@ class AppendOnceTable:
         wanted = "*" if periods is None else "{" + ",".join(map(str, periods)) + "}"
         paths = storage.find(self.spark, f"{self.folder}/period={wanted}")
         stored = schemas.schema(self.schema, period=schemas.INT, batch=schemas.LONG)
-        rows = self.spark.read.schema(stored).option("basePath", self.folder).parquet(*paths)
+        options = {"basePath": self.folder} if paths else {}
+        rows = self.spark.read.schema(stored).options(**options).parquet(*paths)
         return rows.filter(F.col("batch") <= self.last_batch()).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:

@@ -35,6 +35,7 @@ def run_in_deliveries(spark, awkward, tmp_path, folder):
 
 
 def test_intake(spark, run_in_deliveries, awkward_dir, folder):
+    assert intake.appointments(spark, folder).isEmpty()
     run_in_deliveries(["clinic_csv_lines"], intake.start_intake, ["*/_batches/*1"])
     assert_matches_sql(
         intake.appointments(spark, folder), statement("stream_csv_intake"), awkward_dir
