@@ -83,10 +83,15 @@ def skew_safe_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inn
     return HotKeys(facts, key).join(facts, other, how)
 
 
-def join_children(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
-    """Left join for a key that may be hot on either side. Spark never splits the right one."""
+def join_children(
+    parents: DataFrame, children: DataFrame, key: str, hot_parents: HotKeys | None = None
+) -> DataFrame:
+    """Left join for a key that may be hot on either side. Spark never splits the right one.
+
+    Pass ``hot_parents`` to sample a stored table instead of computing ``parents`` twice.
+    """
     children = children.filter(F.col(key).isNotNull())
-    hot_parents, hot_children = HotKeys(parents, key), HotKeys(children, key)
+    hot_parents, hot_children = hot_parents or HotKeys(parents, key), HotKeys(children, key)
     if fits_broadcast(children) or not hot_children.pieces:
         return hot_parents.join(parents, children, "left")
     copies = hot_children.repeat(parents, "_child_piece")

@@ -46,7 +46,7 @@ def build_master(
     }
     master = with_invoice_details(appointments, conform(billing, schemas.BILLING, "Table billing"))
     for key, dimension in dimensions.items():
-        master = HotKeys(appointments, key).join(master, dimension, "left")
+        master = join_children(master, dimension, key, HotKeys(appointments, key))
     return add_master_features(master).select(*schemas.MASTER.names)
 
 

@@ -118,6 +118,7 @@ class IncrementalCleaner:
     def _stale_periods(
         self, done: Sequence[str], waiting: Sequence[str], lookups: Sequence[DataFrame]
     ) -> list[int]:
+        """The months to rewrite. The calendar bounds this list, whatever the data's size."""
         stale = [self._part("needs", waiting)]
         if done and len(waiting) > 1:
             # A stopped run may have left repairs from lookups that were never recorded.

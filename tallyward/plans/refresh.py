@@ -8,6 +8,7 @@ from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,21 +17,29 @@ from tallyward.operators.intake import LINE_KEY
 from tallyward.plans import cleaning, exports, intake, reports
 from tallyward.session import concurrently
 from tallyward.sources import storage, uploads
-from tallyward.sources.tables import read_stored, write_table
+from tallyward.sources.tables import is_complete, read_stored, write_table
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "cleaning_audit"
 LOG_FOLDER = "refresh_log"
 
-# Each stage with the stage whose output it reads. Those that read the same one run together.
+
+class Stage(NamedTuple):
+    """The stage whose output this one reads, and the tables that it writes."""
+
+    after: str | None
+    tables: list[str]
+
+
+# Stages that follow the same one run side by side.
 STAGES = {
-    "ingest": None,
-    "clean": "ingest",
-    "audit": "clean",
-    "export": "clean",
-    "workbook": "clean",
-    "insights": "clean",
+    "ingest": Stage(None, [intake.INTAKE_TABLE]),
+    "clean": Stage("ingest", [cleaning.CLEANED_TABLE, cleaning.CLEANED_CSV]),
+    "audit": Stage("clean", [AUDIT_TABLE]),
+    "export": Stage("clean", [exports.FLAT_EXPORT]),
+    "workbook": Stage("clean", [f"{reports.WORKBOOK_FOLDER}/{name}" for name in reports.WORKBOOK]),
+    "insights": Stage("clean", [reports.INSIGHT_TABLE]),
 }
 
 
@@ -51,7 +60,7 @@ class Refresh:
     """Runs the stages into ``folder`` and keeps each one's last outcome there.
 
     Every stage replaces its tables as a whole, so repeating one is always safe. It is skipped
-    only if it is on record as having finished on the very input that it would read now.
+    only if its tables are there and came from the very input that it would read now.
     """
 
     spark: SparkSession
@@ -106,17 +115,19 @@ class Refresh:
             raise ValueError(f"Unknown stage {only!r}; the stages are {', '.join(STAGES)}")
         run = partial(self._run_stage, read_lines, input_id, may_skip=only is None)
         outcomes = []
-        for _, stages in groupby([only] if only else STAGES, key=STAGES.get):
+        for _, stages in groupby([only] if only else STAGES, key=lambda name: STAGES[name].after):
             outcomes += concurrently(self.spark, [partial(run, stage) for stage in stages])
         return outcomes
 
     def _run_stage(
         self, read_lines: Callable[[], DataFrame], input_id: str | None, stage: str, may_skip: bool
     ) -> StageOutcome:
-        upstream = self.last_outcome(STAGES[stage]).version if STAGES[stage] else input_id
+        after, tables = STAGES[stage]
+        upstream = self.last_outcome(after).version if after else input_id
         source = upstream and f"{upstream} strict={self.strict} years={self.years}"
         last = self.last_outcome(stage)
-        if may_skip and source and (last.status, last.source) == ("done", source):
+        is_current = may_skip and source and (last.status, last.source) == ("done", source)
+        if is_current and all(is_complete(self.spark, f"{self.folder}/{t}") for t in tables):
             return replace(last, status="skipped", seconds=0.0)
 
         started = time.monotonic()

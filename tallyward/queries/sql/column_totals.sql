@@ -6,7 +6,8 @@ FROM (
             'row_count': count(*),
             'filled_count': count(COLUMNS(*)),
             'total': sum(
-                CASE WHEN typeof(COLUMNS(*)) <> 'VARCHAR' THEN try_cast(COLUMNS(*)::VARCHAR AS DOUBLE) END
+                CASE WHEN typeof(COLUMNS(*)) <> 'VARCHAR'
+                    THEN try_cast(COLUMNS(*)::VARCHAR AS DOUBLE) END
             )
         }
         FROM report

@@ -16,7 +16,8 @@ WITH figures AS (
         '₹' || if(amount < 0, '-', '') || if(
             abs(amount) < 1000,
             abs(amount)::VARCHAR,
-            reverse((abs(amount) // 1000)::VARCHAR).regexp_extract_all('\d\d?').array_to_string(',').reverse()
+            reverse((abs(amount) // 1000)::VARCHAR).regexp_extract_all('\d\d?').array_to_string(',')
+                .reverse()
                 || printf(',%03d', abs(amount) % 1000)
         )
         FOR amount IN amounts

@@ -1,5 +1,6 @@
 WITH visits AS (
-    SELECT patient_id, appointment_date, min(appointment_date) OVER (PARTITION BY patient_id) AS started
+    SELECT patient_id, appointment_date, min(appointment_date) OVER (PARTITION BY patient_id)
+        AS started
     FROM clinic_data
     WHERE patient_id IS NOT NULL
 ), cohorts AS (
@@ -9,6 +10,7 @@ WITH visits AS (
     FROM visits
     GROUP BY ALL
 )
-SELECT *, first(active_patients) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cohort_size,
+SELECT *, first(active_patients) OVER (PARTITION BY cohort_month ORDER BY months_since)
+    AS cohort_size,
     active_patients / cohort_size AS retention_rate
 FROM cohorts

@@ -1,7 +1,9 @@
 SELECT 'Executive Summary' AS sheet, 'All' AS label,
-    unnest(['total_patients', 'total_appointments', 'total_revenue', 'no_show_rate', 'avg_satisfaction'])
+    unnest(['total_patients', 'total_appointments', 'total_revenue', 'no_show_rate',
+        'avg_satisfaction'])
         AS measure,
-    unnest([total_patients, total_appointments, total_revenue, no_show_rate, avg_satisfaction]) AS value
+    unnest([total_patients, total_appointments, total_revenue, no_show_rate, avg_satisfaction])
+        AS value
 FROM {{star_summary}}
 UNION ALL
 SELECT 'Monthly Metrics', month, 'revenue', revenue FROM {{star_monthly_revenue}}

@@ -1,6 +1,7 @@
 WITH moments AS (
     SELECT performance_band, count(*) AS therapists,
-        count(DISTINCT total_sessions) > 1 AS has_line, count(DISTINCT avg_satisfaction) = 1 AS is_level,
+        count(DISTINCT total_sessions) > 1 AS has_line, count(DISTINCT avg_satisfaction) = 1
+            AS is_level,
         avg(total_sessions) AS x, avg(avg_satisfaction) AS y,
         var_pop(total_sessions) AS xx, var_pop(avg_satisfaction) AS yy,
         covar_pop(total_sessions, avg_satisfaction) AS xy

@@ -1,6 +1,7 @@
 WITH figures AS (
     SELECT year,
-        unnest(['appointments', 'revenue', 'attendance_pct', 'avg_satisfaction', 'avg_wait_days']) AS metric,
+        unnest(['appointments', 'revenue', 'attendance_pct', 'avg_satisfaction', 'avg_wait_days'])
+            AS metric,
         unnest([
             count(*), coalesce(sum(revenue), 0),
             100 * count(*) FILTER (attended) / nullif(count(attended), 0),

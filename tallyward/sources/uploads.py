@@ -14,10 +14,12 @@ def read_uploaded_lines(spark: SparkSession, path: str) -> DataFrame:
     counts of the blocks before it give the offset, so no file is ever sorted or read whole.
     """
     storage.require_input(spark, path, "uploaded files")
+    # Spark reports the path as a URI, in which a plus is not a space.
+    file_name = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     # Written once, so that both uses below see the same positions whatever tasks are retried.
     lines = storage.materialize(
         spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block"),
             F.col("_metadata.file_modification_time").alias("received_at"),
             F.monotonically_increasing_id().alias("position"),

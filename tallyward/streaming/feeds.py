@@ -1,11 +1,15 @@
 """Reading arriving Parquet files as a stream, and starting a query that can be resumed."""
 
 import posixpath
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyward import schemas
+from tallyward.errors import StorageError
 from tallyward.sources import storage
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
@@ -19,6 +23,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 def read_feed(
@@ -41,20 +46,34 @@ def batch_name(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session has not made itself, for one query's start."""
+    with _SETTINGS_LOCK:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def start(
     spark: SparkSession, writer: DataStreamWriter, table_path: str, interval: str | None
 ) -> StreamingQuery:
     """Start a query whose progress is kept beside the table that it maintains.
 
     With an ``interval`` such as '1 minute' it keeps running. Without, it works off the files
-    that are there and ends. State settings that the session has made itself are respected.
+    that are there and ends.
     """
+    checkpoint, marker = f"{table_path}_checkpoint", f"{table_path}/_STREAMED"
+    # Batch ids would start again from 0, and new batches would be mistaken for replays.
+    if storage.exists(spark, marker) and not storage.exists(spark, f"{checkpoint}/metadata"):
+        raise StorageError(f"{table_path} cannot be resumed without its checkpoint {checkpoint}")
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_SETTINGS[key])
-        return writer.trigger(**trigger).start(checkpointLocation=f"{table_path}_checkpoint")
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _state_on_disk(spark):
+        query = writer.trigger(**trigger).start(checkpointLocation=checkpoint)
+    storage.write_note(spark, marker)
+    return query

@@ -56,7 +56,7 @@ def test_every_line_is_accepted_or_quarantined_with_its_reason(spark, folder):
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, tmp_path):
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 400)]
-    (tmp_path / "unix.csv").write_text("\n".join(texts) + "\n")
+    (tmp_path / "ward 1+2.csv").write_text("\n".join(texts) + "\n")
     (tmp_path / "windows.csv").write_bytes(("\r\n".join(texts) + "\r\n").encode("utf-8-sig"))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(("\n".join(texts) + "\n").encode()))
 

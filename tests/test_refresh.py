@@ -1,5 +1,7 @@
 """The refresh jobs from real CSV files, through the command line where possible."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyward import cli, schemas
@@ -41,6 +43,8 @@ def test_refresh_resumes_after_a_failure(spark, tmp_path, folder, monkeypatch, c
         [("P1", "Dr. Z"), ("P2", "Dr. A"), ("P3", "Dr. A")],
     )
     assert {outcome.status for outcome in refresh.from_files(str(uploads))} == {"skipped"}
+    Path(folder, "insight_report", "_SUCCESS").unlink()
+    assert [o.stage for o in refresh.from_files(str(uploads)) if o.status == "done"] == ["insights"]
 
     (uploads / "c.csv").write_text("\n".join([HEADER, csv_line(patient_id="P4")]))
     assert cli.main(["refresh", "--uploads", str(uploads), "--folder", folder]) == 0

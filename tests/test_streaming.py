@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from tallyward import schemas
+from tallyward.errors import StorageError
 from tallyward.queries.statements import statement
-from tallyward.sources.tables import read_table
+from tallyward.sources.tables import read_table, table_path
 from tallyward.streaming import balances, feeds, intake, kpis, unbilled
 from tests.support import assert_matches_sql, assert_same_rows, database, write_parquet
 
@@ -68,3 +69,11 @@ def test_unbilled_appointments(spark, run_in_deliveries, awkward_dir, folder):
     result = unbilled.unbilled_table(spark, folder).read()
     assert_matches_sql(result, statement("stream_unbilled_appointments"), awkward_dir)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_table_is_not_resumed_without_its_checkpoint(spark, empty_dir, folder):
+    lines = feeds.read_feed(spark, table_path(empty_dir, "clinic_csv_lines"), "clinic_csv_lines")
+    intake.start_intake(lines, folder).awaitTermination()
+    next(Path(folder).glob("*_checkpoint/metadata")).unlink()
+    with pytest.raises(StorageError, match="without its checkpoint"):
+        intake.start_intake(lines, folder)
