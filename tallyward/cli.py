@@ -78,7 +78,8 @@ def _refresh(args: Arguments) -> None:
 def _clean(args: Arguments) -> None:
     """Clean a Parquet table of raw appointments, replacing the cleaned table."""
     raw = tables.read_parquet(get_session(), args.raw, "clinic_raw")
-    print(f"{cleaning.run_cleaning(raw, args.folder, args.strict).count()} cleaned appointments")
+    cleaned = cleaning.run_cleaning(raw, args.folder, args.strict, with_csv=not args.no_csv)
+    print(f"{cleaned.count()} cleaned appointments")
 
 
 def _add_delivery(args: Arguments) -> None:
@@ -189,7 +190,9 @@ def build_parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "uploads", "folder")
     refresh.add_argument("--stage", choices=STAGES, help="run only this stage")
     refresh.add_argument("--force", action="store_true", help="also redo finished stages")
-    for options in (refresh, command("clean", _clean, "raw", "folder")):
+    clean = command("clean", _clean, "raw", "folder")
+    clean.add_argument("--no-csv", action="store_true", help="skip the CSV copy of the table")
+    for options in (refresh, clean):
         options.add_argument("--strict", action="store_true", help="fail on an unreadable date")
     command("add-delivery", _add_delivery, "raw", "name", "folder")
     dashboard = command("dashboard", _dashboard, "folder")

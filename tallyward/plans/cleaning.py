@@ -27,9 +27,13 @@ def load_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_cleaning(
-    raw: DataFrame, folder: str, strict: bool = False, name_order: Sequence[str] = ()
+    raw: DataFrame,
+    folder: str,
+    strict: bool = False,
+    name_order: Sequence[str] = (),
+    with_csv: bool = True,
 ) -> DataFrame:
-    """Write the cleaned table as Parquet and as CSV, and quarantine rows without a date.
+    """Write the cleaned table and its CSV copy, and quarantine rows without a date.
 
     In ``strict`` mode such rows stop the job before the previous cleaned table is touched.
     """
@@ -41,7 +45,8 @@ def run_cleaning(
 
     def clean() -> DataFrame:
         cleaned = store_cleaned(clean_appointments(raw, name_order=name_order), folder)
-        write_csv(cleaned, f"{folder}/{CLEANED_CSV}")
+        if with_csv:
+            write_csv(cleaned, f"{folder}/{CLEANED_CSV}")
         return cleaned
 
     if not strict:

@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 
@@ -132,12 +133,14 @@ def _is_same(a, b) -> bool:
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:
     """Both hold the same rows equally often, in any order and up to floating-point noise."""
     got, wanted = (
-        sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
+        Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
         for rows in (actual, expected)
     )
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}: {got[:12]}"
-    for a, b in zip(got, wanted):
-        assert a == b or (len(a) == len(b) and all(map(_is_same, a, b))), f"{a} instead of {b}"
+    surplus = sorted((got - wanted).elements(), key=_sort_key)
+    lacking = sorted((wanted - got).elements(), key=_sort_key)
+    assert len(surplus) == len(lacking), f"Surplus {surplus[:5]}, lacking {lacking[:5]}"
+    for a, b in zip(surplus, lacking):
+        assert len(a) == len(b) and all(map(_is_same, a, b)), f"{a} instead of {b}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:

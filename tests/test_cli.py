@@ -31,6 +31,12 @@ def test_queries_can_be_listed_and_written(run, spark, awkward_dir, folder):
     assert_matches_sql(read_stored(spark, folder), statement("monthly_billing"), awkward_dir)
 
 
+def test_cleaning_without_the_csv_copy(run, awkward_dir, folder):
+    printed = run("clean", "--no-csv", raw=table_path(awkward_dir, "clinic_raw"), folder=folder)
+    assert f"{row_count(awkward_dir, 'clean_appointments')} cleaned" in printed
+    assert not list(Path(folder).rglob("*.csv"))
+
+
 def test_reports_read_an_incrementally_cleaned_table(run, awkward_dir, folder):
     run("add-delivery", raw=table_path(awkward_dir, "clinic_raw"), name="first", folder=folder)
     run("reports", folder=folder, format="csv")

@@ -7,7 +7,7 @@ import pytest
 from tallyward.queries.listing import all_queries
 from tallyward.queries.statements import has_statement, statement
 from tallyward.session import concurrently
-from tests.support import assert_matches_sql, executed_plan
+from tests.support import assert_matches_sql, explained
 
 QUERIES = all_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
@@ -18,11 +18,11 @@ def test_query_matches_its_statement(spark, name, supplied_dir, awkward_dir, emp
     def check(data_dir):
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, statement(name), data_dir)
-        return result
+        plan = explained(result, "simple")
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
     folders = (awkward_dir, supplied_dir, empty_dir)
-    plan = executed_plan(concurrently(spark, [partial(check, folder) for folder in folders])[0])
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    concurrently(spark, [partial(check, folder) for folder in folders])
 
 
 def test_inexact_queries_accept_empty_tables(spark, empty_dir):
