@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyward.functions import measures as M
 from tallyward.operators.joins import skew_safe_join
 from tallyward.operators.star import treatments
-from tallyward.sources.storage import materialize
+from tallyward.sources.storage import materialize, release
 
 
 def _with_lowest_neighbour(links: DataFrame, end: str) -> DataFrame:
@@ -48,7 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low"))
     links = materialize(ordered.filter(F.col("high") != F.col("low")).distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        halfway = materialize(_large_star(links))
+        release(links)
+        links = materialize(_small_star(halfway))
+        release(halfway)
     return links.toDF("node", "component")
 
 

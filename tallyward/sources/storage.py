@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,10 @@ SUCCESS_MARKER = "_SUCCESS"
 # What Spark leaves in a table's folder: markers, checksums, data files and partition folders.
 _TABLE_CONTENT = "{_*,.*,part-*,*=*}"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -110,31 +115,63 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/tallyward/{label}-{uuid.uuid4().hex}"
 
 
-def _write_scratch(frame: DataFrame) -> tuple[DataFrame, str]:
-    spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path), path
+@contextmanager
+def _without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop an action's shuffle files when it ends, not at some later collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a new shared folder and continue from the written copy.
 
     The copy survives lost executors, cuts the lineage and tells the planner its real size.
-    It is removed when the application ends.
+    It is removed by :func:`release`, or else when the application ends.
     """
-    copy, path = _write_scratch(frame)
-    file_system, location = _locate(frame.sparkSession, path)
+    spark = frame.sparkSession
+    path = new_folder(spark, "scratch")
+    with _without_leftover_shuffles(spark):
+        frame.write.parquet(path)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+    copy = spark.read.schema(frame.schema).parquet(path)
+    _scratch_folders[copy] = path
     return copy
 
 
+def release(*copies: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and that nothing will read again."""
+    for copy in copies:
+        file_system, location = _locate(copy.sparkSession, _scratch_folders.pop(copy))
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+
+class Scratch:
+    """The intermediate tables of a ``with`` block, which are removed when it ends."""
+
+    def __init__(self) -> None:
+        self._copies: list[DataFrame] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        release(*[copy for copy in self._copies if copy in _scratch_folders])
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        """Materialize a frame until the end of the block."""
+        self._copies.append(copy := materialize(frame))
+        return copy
+
+
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy goes when the block ends, as a stream needs."""
-    copy, path = _write_scratch(frame)
-    try:
-        yield copy
-    finally:
-        file_system, location = _locate(frame.sparkSession, path)
-        file_system.delete(location, True)
+    with Scratch() as scratch:
+        yield scratch.write(frame)
