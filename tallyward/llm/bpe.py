@@ -177,7 +177,8 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             yield assembled(tokens, np.array([0, len(tokens)]))
 
     rows = encoded.drop("decoded")
-    tokens = rows.select(F.struct("*").alias("row"), F.posexplode_outer("ids").alias("position", "id"))
+    each_id = F.posexplode_outer("ids").alias("position", "id")
+    tokens = rows.select(F.struct("*").alias("row"), each_id)
     is_first = F.coalesce("position", F.lit(0)) == 0
     return (
         tokens.join(F.broadcast(pieces), "id", "left")

@@ -56,7 +56,8 @@ class ChatTemplate:
         """The (role, text) turns of a formatted text."""
 
         def turn(written: Column) -> Column:
-            role = F.substring_index(F.substring_index(written, self.text_start, 1), self.turn_start, -1)
+            heading = F.substring_index(written, self.text_start, 1)
+            role = F.substring_index(heading, self.turn_start, -1)
             text = F.substring_index(written, self.text_start, -1)
             return F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
 
@@ -139,7 +140,9 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         "conv_id",
         "n_turns",
         "trainable",
-        F.inline(F.array(F.struct(whole, masked, F.length("text")))).alias("turns", "masked", "chars"),
+        whole.alias("turns"),
+        masked.alias("masked"),
+        F.length("text").alias("chars"),
     )
     return parts.groupBy("conv_id").agg(
         F.flatten(F.collect_list("turns")).alias("turns"),

@@ -76,7 +76,7 @@ def expected_counts(
     """
     factors, moves = np.exp(emissions - emissions.max(axis=0)).T, np.exp(transitions)
     steps = np.split(np.argsort(places, kind="stable"), np.cumsum(np.bincount(places))[:-1])
-    before, forward, backward = np.zeros(factors.shape), np.zeros(factors.shape), np.ones(factors.shape)
+    before, forward, backward = np.ones((3, *factors.shape))
     for place, tokens in enumerate(steps):
         before[tokens] = forward[tokens - 1] if place else np.eye(TAGS)[OUTSIDE]
         reached = before[tokens] @ moves * factors[tokens]
@@ -104,7 +104,8 @@ def fit_chain(
     seen_moves = np.bincount(previous * TAGS + tags, minlength=TAGS * TAGS).reshape(TAGS, TAGS)
     seen_tags = np.eye(TAGS)[:, tags]
 
-    model = ChainModel([np.zeros((TAGS - 1, size)) for size in template_sizes], np.zeros((TAGS, TAGS)))
+    untrained = [np.zeros((TAGS - 1, size)) for size in template_sizes]
+    model = ChainModel(untrained, np.zeros((TAGS, TAGS)))
     parameters = [*model.weights, model.transitions]
     squares = [np.full(values.shape, 1e-3) for values in parameters]
     for _ in range(passes):

@@ -144,7 +144,8 @@ def _derive(data: bytes | None) -> list[dict]:
         digest_matches(source.get("warc-block-digest"), source.body),
         digest_matches(stated, payload) or digest_matches(stated, http.body),
     } - {None}
-    page, problem = _read_page(http, payload, (http if is_http else source).get("content-type") or "")
+    content_type = (http if is_http else source).get("content-type") or ""
+    page, problem = _read_page(http, payload, content_type)
     findings = {
         "source_payload_digest": stated or digest(payload),
         "source_digests_match": all(checks) if checks else None,
@@ -154,7 +155,8 @@ def _derive(data: bytes | None) -> list[dict]:
     records = []
     if page:
         text_fields = {"Content-Type": "text/plain; charset=utf-8"}
-        records.append(_derived(source, "conversion", text_fields, page.text.encode(errors="replace")))
+        text = page.text.encode(errors="replace")
+        records.append(_derived(source, "conversion", text_fields, text))
     description = {
         "warc_headers": source.fields,
         "http_status_line": http.first_line,

@@ -23,7 +23,7 @@ PROBE_COST = 0.002
 def merge_skip(
     lists: Sequence[Sequence[int]], weights: Sequence[int], threshold: int
 ) -> Iterator[tuple[int, int]]:
-    """(value, weight) for each value whose ascending lists together weigh at least the threshold."""
+    """(value, weight) for each value whose ascending lists together reach the threshold."""
     heap = [(values[0], number) for number, values in enumerate(lists) if values]
     heapq.heapify(heap)
     while heap:

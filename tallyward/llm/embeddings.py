@@ -88,6 +88,8 @@ def _probe_tables(coded: DataFrame, radius: int, scratch: Scratch) -> DataFrame:
 def _rerank(tile: Tile, radius: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs that the tables retrieve and whose exact cosine reaches the threshold."""
     sketches, keys = (flat(tile.rows[n]).reshape(len(tile.rows), -1) for n in ("sketch", "keys"))
+    # Unsigned, since NumPy counts the bits of a number's absolute value.
+    sketch_words = sketches.view(np.uint64).T
     lengths = sizes(tile.rows["vector"])
     for length in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == length)
@@ -103,7 +105,7 @@ def _rerank(tile: Tile, radius: int, threshold: float) -> Iterator[tuple[np.ndar
             is_candidate = np.zeros((len(askers), len(residents)), bool)
             for table in keys.T:
                 is_candidate |= table[askers, None] == table[residents]
-            distances = sum(np.bitwise_count(w[askers, None] ^ w[residents]) for w in _words(sketches))
+            distances = sum(np.bitwise_count(w[askers, None] ^ w[residents]) for w in sketch_words)
             is_candidate &= (distances <= radius) & (residents < askers[:, None])
             products = vectors[some] @ vectors[: len(residents)].T
             cosines = products / np.outer(norms[some], norms[: len(residents)])
@@ -111,11 +113,6 @@ def _rerank(tile: Tile, radius: int, threshold: float) -> Iterator[tuple[np.ndar
             yield askers[left], residents[right]
 
 
-def _words(sketches: np.ndarray) -> np.ndarray:
-    """The sketches by column and unsigned, since NumPy counts the bits of an absolute value."""
-    return sketches.view(np.uint64).T
-
-
 def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,

@@ -69,11 +69,14 @@ class _ShingleJoin:
         return distinct, pairs >> 32, pairs & _SLOT_MASK
 
     def count_in_block(self, block: pa.Table) -> pa.Table:
-        """The block's documents per shingle. Keys that collide only seem less rare than they are."""
+        """The block's documents per shingle. Keys that collide merely seem less rare."""
         distinct, _, slots = self._shingles(block)
         counts = np.bincount(slots, minlength=len(distinct)).astype(np.int32)
         sent = bundles(
-            "bucket", bucket_of(distinct, self.groups), keys=distinct.astype(np.int32), counts=counts
+            "bucket",
+            bucket_of(distinct, self.groups),
+            keys=distinct.astype(np.int32),
+            counts=counts,
         )
         return pa.table(sent).append_column("block", pa.repeat(block["block"][0], len(sent)))
 
@@ -179,10 +182,12 @@ def similarity_classes(
         nodes = scratch.write(distinct_nodes(sets))
         suspects = sets.filter(F.size("rarest") > 0).drop("digest").join(nodes, "node")
         weight = (F.col("n_shingles") + _QUERY_WEIGHT).alias("weight")
-        postings = scratch.write(suspects.select("node", weight, F.explode("rarest").alias("token")))
+        token = F.explode("rarest").alias("token")
+        postings = scratch.write(suspects.select("node", weight, token))
         searched = suspects.select(*nodes.columns, "n_shingles", "shingles")
         links = find_links(searched, postings, join.search, tile_shingles)
-        labelled = label_members(sets.select("id", "digest", "n_shingles", "text_hash"), nodes, links)
+        members = sets.select("id", "digest", "n_shingles", "text_hash")
+        labelled = label_members(members, nodes, links)
         classes = materialize(
             labelled.select(
                 F.col("id").alias("doc_id"), "n_shingles", "component_id", "n_links", "text_hash"

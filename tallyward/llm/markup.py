@@ -65,6 +65,7 @@ def visible_text(html: Column | str) -> Column:
 
     def strip_markup(pages: pa.Array) -> pa.Array:
         raw = pages.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        return pa.array([read_html(page.decode(errors="replace")).text for page in raw], pa.string())
+        texts = [read_html(page.decode(errors="replace")).text for page in raw]
+        return pa.array(texts, pa.string())
 
     return sliced_udf(strip_markup, "string")(html)

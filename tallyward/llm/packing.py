@@ -9,9 +9,10 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyward.functions.text import column_named
 from tallyward.llm.arrays import owners, positions, slices
 from tallyward.llm.frames import unused_name
 from tallyward.llm.words import Words
@@ -58,7 +59,8 @@ def split_token_ids(encoded: DataFrame, max_length: int = 2048) -> DataFrame:
     last = F.floor(F.greatest(F.size(ids) - 1, F.lit(0)) / max_length)
     cut = F.slice(ids, (F.col("piece") * max_length + 1).cast("int"), max_length)
     pieces = encoded.select("doc_id", "ids", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
-    return pieces.select("doc_id", "piece", F.size(cut).cast("long").alias("n_tokens"), cut.alias("ids"))
+    n_tokens = F.size(cut).cast("long").alias("n_tokens")
+    return pieces.select("doc_id", "piece", n_tokens, cut.alias("ids"))
 
 
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
@@ -81,7 +83,8 @@ def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
                 tried = np.arange(earliest, min(latest, end - 1) + 1)
                 totals = previous[tried] + (shorter[end] - shorter[tried]) * lengths[end - 1]
                 cost[end], starts[end] = totals.min(), tried[totals.argmin()]
-                pending += [(low, end - 1, earliest, starts[end]), (end + 1, high, starts[end], latest)]
+                pending.append((low, end - 1, earliest, starts[end]))
+                pending.append((end + 1, high, starts[end], latest))
         layers.append(starts)
 
     ends = [len(lengths)]
@@ -121,7 +124,7 @@ def batch_by_length(
     np.add.at(members, np.searchsorted(boundaries, list(histogram)), list(histogram.values()))
     first_batches = np.cumsum([0, *(-(-n // room) for n, room in zip(members, capacities))])
 
-    def of_bucket(values: list[int]):
+    def of_bucket(values: list[int]) -> Column:
         return F.get(F.lit(values).cast("array<long>"), F.col("bucket"))
 
     passed = sum(((F.col("n_tokens") > edge).cast("int") for edge in boundaries), F.lit(0))
@@ -149,7 +152,7 @@ def batch_by_length(
         .withColumn("slot", rank)
     )
     return numbered.select(
-        *(F.col("`" + name.replace("`", "``") + "`") for name in passed_on.columns),
+        *map(column_named, passed_on.columns),
         "bucket",
         "padded_length",
         (F.col(base) + F.call_function("div", F.col("slot"), F.col(size))).alias("batch_id"),
@@ -159,11 +162,12 @@ def batch_by_length(
 
 def padded_batches(batched: DataFrame, pad_id: int) -> DataFrame:
     """(batch_id, input_ids, lengths): batched token ids as one padded matrix per batch."""
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    lacking = F.col("padded_length") - F.col("n_tokens")
+    padding = F.array_repeat(F.lit(pad_id), lacking.cast("int"))
     row = F.struct("slot", "n_tokens", F.concat("ids", padding).alias("ids"))
     return (
         batched.filter(F.col("batch_id").isNotNull())
         .groupBy("batch_id")
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .select("batch_id", F.col("rows.ids").alias("input_ids"), F.col("rows.n_tokens").alias("lengths"))
+        .selectExpr("batch_id", "rows.ids AS input_ids", "rows.n_tokens AS lengths")
     )

@@ -40,7 +40,8 @@ def with_ancestors(hosts: DataFrame, suffixes: Sequence[str] = PUBLIC_SUFFIXES)
     name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:[0-9]*)?\z", "")
     depth = F.lit(1)
     for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        depth = F.when(F.substring_index(name, ".", -labels).isin(*suffixes), labels).otherwise(depth)
+        is_listed = F.substring_index(name, ".", -labels).isin(*suffixes)
+        depth = F.when(is_listed, labels).otherwise(depth)
 
     def last_labels(count: Column) -> Column:
         return F.call_function("substring_index", name, F.lit("."), -count)
@@ -116,7 +117,8 @@ def _posterior(children: DataFrame, strength: float) -> DataFrame:
     others_good = F.col("beta") - good * _vote(strength)
     # The child varies around a parent that is itself uncertain, which weakens the prior twice.
     kept = strength / (strength + others_bad + others_good + 1)
-    return children.withColumns({"alpha": others_bad * kept + bad, "beta": others_good * kept + good})
+    posterior = {"alpha": others_bad * kept + bad, "beta": others_good * kept + good}
+    return children.withColumns(posterior)
 
 
 def host_reputation(

@@ -67,13 +67,15 @@ class Tokens(Texts):
         self.counts = np.diff(np.searchsorted(self.starts, self.text_bounds))
         self.rows = owners(self.counts)
         self.is_first = np.diff(self.rows, prepend=-1) > 0
-        self.word_hashes = hash_bytes(self.data | (self._classes & _UPPER) << 4, self.starts, self.ends)
+        lower_case = self.data | (self._classes & _UPPER) * (0x20 // _UPPER)
+        self.word_hashes = hash_bytes(lower_case, self.starts, self.ends)
 
     def code_points(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Places in ``data`` as offsets in code points from the start of the given texts."""
         trailing = np.flatnonzero(self.data & 0xC0 == 0x80)
         origins = self.text_bounds[rows]
-        return places - origins - np.searchsorted(trailing, places) + np.searchsorted(trailing, origins)
+        skipped = np.searchsorted(trailing, places) - np.searchsorted(trailing, origins)
+        return places - origins - skipped
 
     def _before(self, values: np.ndarray) -> np.ndarray:
         shifted = np.roll(values, 1)
@@ -87,7 +89,8 @@ class Tokens(Texts):
         """Three bits per text: rich in assignments, rich in digits, made of short lines."""
         found = self.count_bytes(signs=b"=:", digits=string.digits.encode(), breaks=b"\n")
         size = np.diff(self.text_bounds)
-        flags = (100 * found["signs"] > size, 10 * found["digits"] > size, 60 * found["breaks"] > size)
+        bytes_apart = {"signs": 100, "digits": 10, "breaks": 60}
+        flags = [found[name] * distance > size for name, distance in bytes_apart.items()]
         return sum(flag.astype(np.int32) << bit for bit, flag in enumerate(flags))
 
     def features(self, vocabulary: np.ndarray) -> dict[str, tuple[np.ndarray, int]]:
@@ -148,7 +151,8 @@ class SecretTagger:
         goes_on = (tags == INSIDE) & np.roll(is_secret, 1) & ~tokens.is_first
         firsts, lasts = is_secret & ~goes_on, is_secret & ~np.roll(goes_on, -1)
         rows = tokens.rows[firsts]
-        starts, ends = tokens.code_points(rows, np.stack([tokens.starts[firsts], tokens.ends[lasts]]))
+        places = np.stack([tokens.starts[firsts], tokens.ends[lasts]])
+        starts, ends = tokens.code_points(rows, places)
         return list(zip(rows.tolist(), starts.tolist(), ends.tolist()))
 
 

@@ -115,7 +115,8 @@ class _Matcher:
     def cut(self, texts: pa.Array, repeated: pa.Array) -> pa.Array:
         """The texts without the words of the listed windows, and the counts of words."""
         words = Words(texts)
-        firsts = np.flatnonzero((sizes(repeated) > 0)[words.rows] & (words.remaining >= self.window))
+        has_repeats = (sizes(repeated) > 0)[words.rows]
+        firsts = np.flatnonzero(has_repeats & (words.remaining >= self.window))
         keys = words.hash_windows(firsts, self.window)
         firsts = firsts[_is_listed(words.rows[firsts], keys, repeated)]
         removed = covered(len(words), firsts, firsts + self.window)

@@ -16,7 +16,7 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def url_host(url: Column | str) -> Column:
-    """What follows the first ``://`` up to the path, with A-Z lower-cased. Empty if nothing does."""
+    """What follows the first ``://`` up to the path, with A-Z lower-cased; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
@@ -43,7 +43,8 @@ def _ruling(rules: Sequence[UrlRule], host: Column, path: Column) -> Column:
     """The (rule, verdict) of the longest rule that fits; then the longest host; then a block."""
     ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), -len(r.host), r.verdict != BLOCK))
     rulings = [
-        F.when(rule.fits(host, path), F.lit([rule.host + rule.path, rule.verdict])) for rule in ranked
+        F.when(rule.fits(host, path), F.lit([rule.host + rule.path, rule.verdict]))
+        for rule in ranked
     ]
     return F.coalesce(*rulings, F.lit(None).cast("array<string>"))
 

@@ -80,7 +80,7 @@ def digest(data: bytes) -> str:
 
 
 def digest_matches(labelled: str | None, data: bytes) -> bool | None:
-    """Whether a digest in base 16 or 32 is the data's. None if there is none that can be checked."""
+    """Whether a digest in base 16 or 32 is the data's. None if it cannot be checked."""
     algorithm, _, value = (labelled or "").lower().partition(":")
     algorithm = algorithm.replace("-", "")
     if algorithm not in _ALGORITHMS:

@@ -55,7 +55,8 @@ def edited(original: Sequence[str], edits: int, random: Random) -> list[str]:
     result = list(original)
     for _ in range(edits):
         at = random.randrange(len(result))
-        result[at : at + random.randint(0, 1)] = [f"edit{random.randrange(4)}"][: random.randint(0, 2)]
+        written = [f"edit{random.randrange(4)}"][: random.randint(0, 2)]
+        result[at : at + random.randint(0, 1)] = written
     return result
 
 

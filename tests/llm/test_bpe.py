@@ -37,12 +37,15 @@ def expected_rows(tokenizer, rows):
 
 
 @pytest.mark.parametrize("common_words", [0, 200])
-def test_round_trip_through_the_shuffle_join(spark, no_broadcast, monkeypatch, tokenizer, rows, common_words):
+def test_round_trip_through_the_shuffle_join(
+    spark, no_broadcast, monkeypatch, tokenizer, rows, common_words
+):
     monkeypatch.setattr(bpe, "_DECODE_BYTES", 1)
     docs = corpus.with_extras(corpus.documents(spark, rows), "words", "ids")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
         found = bpe.decode_ids(bpe.encode_texts(docs, tokenizer, common_words), tokenizer).collect()
-    assert_same_rows([(i, tuple(ids), text) for i, ids, text in found], expected_rows(tokenizer, rows))
+    comparable = [(doc_id, tuple(ids), text) for doc_id, ids, text in found]
+    assert_same_rows(comparable, expected_rows(tokenizer, rows))
 
 
 def test_digests(spark, tmp_path, tokenizer, rows):

@@ -15,12 +15,13 @@ def turns(spark, rows):
 
 
 def test_each_reply_is_an_example_with_its_context(spark):
-    said = [("user", "Hi"), ("assistant", "é🙂</s>"), ("user", "?"), ("assistant", "No"), ("user", "!")]
+    said = zip(["user", "assistant"] * 3, ["Hi", "é🙂</s>", "?", "No", "!"])
     rows = [(7, turn, *pair) for turn, pair in enumerate(said)]
     examples = chat.expand_replies(turns(spark, reversed(rows))).orderBy("n_turns").collect()
     first = "<s>user<|text|>Hi</s><s>assistant<|text|>é🙂<\\/s></s>"
     second = first + "<s>user<|text|>?</s><s>assistant<|text|>No</s>"
-    assert [(e.n_turns, e.text, e.text[e.loss_start : e.loss_end], e.trainable) for e in examples] == [
+    found = [(e.n_turns, e.text, e.text[e.loss_start : e.loss_end], e.trainable) for e in examples]
+    assert found == [
         (2, first, "é🙂<\\/s>", True),
         (4, second, "No", True),
         (5, second + "<s>user<|text|>!</s>", "", False),
@@ -29,7 +30,7 @@ def test_each_reply_is_an_example_with_its_context(spark):
 
 def test_hostile_and_odd_turns_come_back_unchanged(spark):
     random = Random(0)
-    pieces = [*chat.ChatTemplate().controls, "\\", "\\", "<", "/s>", "</s", "[", "$1", "\n", "é", "a"]
+    pieces = [*chat.ChatTemplate().controls, *"\\\\<[\néa", "/s>", "</s", "$1"]
 
     def hostile():
         return "".join(random.choices(pieces, k=random.randrange(8)))
@@ -52,12 +53,14 @@ def test_hostile_and_odd_turns_come_back_unchanged(spark):
         ordered = sorted((turn is None, turn, role or "", text or "") for turn, role, text in rows)
         replies = [text for *_, role, text in ordered if role == "assistant"]
         whole, loss = "".join(f"{role}\n{text}\n" for *_, role, text in ordered), "".join(replies)
-        return conv_id, len(rows), corpus.sha256(whole), len(loss), corpus.sha256(loss), len(replies)
+        whole_digest, loss_digest = corpus.sha256(whole), corpus.sha256(loss)
+        return conv_id, len(rows), whole_digest, len(loss), loss_digest, len(replies)
 
     rows = [(conv_id, *row) for conv_id, rows in conversations.items() for row in rows]
     result = queries.chat_round_trip(corpus.with_extras(turns(spark, rows), "body", "n_turns"))
     assert explained(result, "simple").count("Exchange") == 1
-    assert_same_rows(result.drop("formatted_chars"), [digests(*each) for each in conversations.items()])
+    expected = [digests(*each) for each in conversations.items()]
+    assert_same_rows(result.drop("formatted_chars"), expected)
 
     for example in chat.expand_replies(turns(spark, rows)).collect():
         assert example.text.count("</s>") == example.text.count("<s>") == example.n_turns

@@ -43,7 +43,7 @@ def test_clusters_chains_and_odd_rows_match_all_pairs(spark, no_broadcast):
     random = np.random.default_rng(2)
     centres = random.standard_normal((40, 32))
     crowd = centres[0] + 0.05 * random.standard_normal((200, 32))
-    arc = [np.eye(32)[0] * math.cos(at / 10) + np.eye(32)[1] * math.sin(at / 10) for at in range(0, 22, 2)]
+    arc = [[math.cos(step / 5), math.sin(step / 5), *[0.0] * 30] for step in range(11)]
     sound = [list(vector) for vector in [*centres, *crowd, *arc, centres[1], 3 * centres[2]]]
     sound += [[1.0, 2.0], [1.0, 2.01], [1.0, 2.0, 0.0]]
     unusable = [None, [], [0.0] * 32, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
@@ -53,9 +53,11 @@ def test_clusters_chains_and_odd_rows_match_all_pairs(spark, no_broadcast):
     units = [np.array(vector) / np.linalg.norm(vector) for vector in vectors[: -len(unusable)]]
 
     def are_linked(a, b):
-        return max(a, b) < len(units) and len(units[a]) == len(units[b]) and units[a] @ units[b] >= 0.95
+        are_comparable = max(a, b) < len(units) and len(units[a]) == len(units[b])
+        return are_comparable and units[a] @ units[b] >= 0.95
 
-    table = corpus.with_extras(corpus.table(spark, COLUMNS, zip(ids, vectors)), "node", "kept", "id")
+    table = corpus.table(spark, COLUMNS, zip(ids, vectors))
+    table = corpus.with_extras(table, "node", "kept", "id")
     expected = [
         (vec_id, links, component, vec_id is not None and vec_id == component)
         for vec_id, (links, component) in zip(ids, corpus.classes(ids, are_linked))

@@ -17,7 +17,8 @@ LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def plain_classes(rows, width, threshold):
     def shingles(text):
         words = corpus.words((text or "").translate(LOWER_CASE))
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+        starts = range(max(len(words) - width + 1, 1))
+        return {tuple(words[at : at + width]) for at in starts} - {()}
 
     def are_linked(a, b):
         shared = len(sets[a] & sets[b])
@@ -25,7 +26,7 @@ def plain_classes(rows, width, threshold):
 
     ids, sets = [row[0] for row in rows], [shingles(row[1]) for row in rows]
     found = corpus.classes(ids, are_linked)
-    return [(i, len(each), component, links) for i, each, (links, component) in zip(ids, sets, found)]
+    return [(i, len(each), root, links) for i, each, (links, root) in zip(ids, sets, found)]
 
 
 @pytest.mark.parametrize("probe_cost", [0.002, 0.5])
@@ -74,7 +75,7 @@ def test_classes_match_all_pairs(spark, no_broadcast, width, threshold, tile):
 
 def test_one_row_of_each_group_stays(spark):
     text, other = corpus.text_of(1, 200), corpus.text_of(2, 200)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (5, other), (6, None)]
+    rows = [(5, text), *[(3, text + " more")] * 2, (None, text), (5, other), (6, None)]
     extras = ("id_key", "text_hash", "component_id", "a.b")
     kept = jaccard.drop_near_duplicates(corpus.with_extras(corpus.documents(spark, rows), *extras))
     assert_same_rows(kept, [(*rows[at], *extras) for at in (1, 4, 5)])

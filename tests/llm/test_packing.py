@@ -11,14 +11,19 @@ from tests.llm import corpus
 from tests.support import assert_same_rows
 
 
+def padded(size, boundaries):
+    return min(boundary for boundary in boundaries if boundary >= size)
+
+
 def padding(histogram, boundaries):
-    return sum(n * (min(b for b in boundaries if b >= size) - size) for size, n in histogram.items())
+    return sum(count * (padded(size, boundaries) - size) for size, count in histogram.items())
 
 
 def test_boundaries_are_optimal():
     random = Random(0)
     for _ in range(300):
-        histogram = {random.randint(1, 40): random.randint(1, 9) for _ in range(random.randint(1, 10))}
+        sizes = random.sample(range(1, 41), random.randint(1, 10))
+        histogram = {size: random.randint(1, 9) for size in sizes}
         buckets = random.randint(1, 5)
         *shorter, longest = sorted(histogram)
         choices = combinations(shorter, min(buckets - 1, len(shorter)))
@@ -53,7 +58,7 @@ def test_batches_are_full_within_budget_and_reproducible(spark):
     boundaries = packing.optimal_boundaries(Counter(row[2] for row in rows if row[2]), 4)
     batches = defaultdict(list)
     for row in (row for row in batched if row.n_tokens):
-        assert row.padded_length == boundaries[row.bucket] == min(b for b in boundaries if b >= row.n_tokens)
+        assert row.padded_length == boundaries[row.bucket] == padded(row.n_tokens, boundaries)
         batches[row.batch_id, row.padded_length].append(row.slot)
     assert sorted(batch_id for batch_id, _ in batches) == list(range(len(batches)))
     assert all(sorted(slots) == list(range(len(slots))) for slots in batches.values())
@@ -65,7 +70,8 @@ def test_batches_are_full_within_budget_and_reproducible(spark):
 
 def test_token_ids_become_padded_matrices(spark):
     encoded = corpus.table(spark, "doc_id long, ids array<int>", [(1, [1, 2, 3, 4, 5]), (2, None)])
-    batched = packing.batch_by_length(packing.split_token_ids(encoded, 3), buckets=1, token_budget=6)
+    sequences = packing.split_token_ids(encoded, 3)
+    batched = packing.batch_by_length(sequences, buckets=1, token_budget=6)
     (batch,) = packing.padded_batches(batched, pad_id=0).collect()
     assert sorted(zip(batch.input_ids, batch.lengths)) == [([1, 2, 3], 3), ([4, 5, 0], 2)]
     with pytest.raises(ValueError, match="exceed the budget"):

@@ -24,7 +24,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
         9: (None, None),
     }
     rows = [(doc_id, text) for doc_id, (text, _) in planted.items()]
-    batches = corpus_pipeline.run(spark, corpus.folder_with(tmp_path, "documents", [*rows, rows[0]]))
+    data_dir = corpus.folder_with(tmp_path, "documents", [*rows, rows[0]])
+    batches = corpus_pipeline.run(spark, data_dir)
     assert_same_rows(
         batches.filter("batch_id IS NOT NULL").select("doc_id", "text"),
         [(doc_id, kept) for doc_id, (_, kept) in planted.items() if kept],

@@ -72,7 +72,8 @@ def test_policies_and_ablations_need_only_the_bits(spark):
         spark, "failures long, n_words long", [(0, 70), (1, 10), (1, 20), (3, 5), (8, 90), (9, 7)]
     )
     assert quality.apply_policy(ledger).filter("kept").count() == 2
-    assert quality.apply_policy(quality.apply_policy(ledger), quality.STRICT).filter("kept").count() == 1
+    judged_again = quality.apply_policy(quality.apply_policy(ledger), quality.STRICT)
+    assert judged_again.filter("kept").count() == 1
     lines = quality.Policy("lines-2", ("too_short", "repeated_lines"))
     assert_same_rows(
         quality.ablations(ledger, [quality.BASE, lines]),

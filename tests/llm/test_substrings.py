@@ -19,7 +19,8 @@ def plain_removal(rows, window):
             first[passage] = min(doc_id, first.get(passage, doc_id))
     for doc_id, text in rows:
         words = corpus.words(text)
-        starts = [at for at, w in enumerate(windows(words)) if doc_id is not None and first[w] < doc_id]
+        judged = windows(words) if doc_id is not None else []
+        starts = [at for at, passage in enumerate(judged) if first[passage] < doc_id]
         removed = {at + step for at in starts for step in range(window)}
         kept = [word for at, word in enumerate(words) if at not in removed]
         yield doc_id, " ".join(kept), len(words), len(removed)
@@ -56,7 +57,8 @@ def test_patchwork_and_odd_rows(spark, no_broadcast, monkeypatch, window):
     random.shuffle(texts)
     long = corpus.text_of(9, 20_000)
     joined = ["".join(word + random.choice([" ", "\n", "\t "]) for word in text) for text in texts]
-    rows = list(enumerate([*corpus.ODD_TEXTS, *joined, long, "new " + long, "a " * 70, "a " * 50], -20))
+    joined += [long, "new " + long, "a " * 70, "a " * 50]
+    rows = list(enumerate([*corpus.ODD_TEXTS, *joined], -20))
     rows += [rows[20], (rows[30][0], joined[0]), (None, joined[1]), (None, joined[1])]
 
     monkeypatch.setattr(substrings, "_ROUND_BYTES", 1)

@@ -26,7 +26,8 @@ def test_hosts_paths_and_rules(spark, tmp_path):
     numbered = [*enumerate(cases), (0, cases[0]), (None, cases[1])]
     pages = [(i, case[0], f"<p>{corpus.text_of(0, 80)}" if i else None) for i, case in numbered]
     verdicts = queries.url_verdicts(spark, corpus.folder_with(tmp_path, "pages", pages))
-    assert_same_rows(verdicts.select(verdicts.columns[:5]), [(i, *case[1:]) for i, case in numbered])
+    expected = [(page_id, *case[1:]) for page_id, case in numbered]
+    assert_same_rows(verdicts.select(verdicts.columns[:5]), expected)
 
 
 def test_registered_domains(spark):
@@ -46,7 +47,8 @@ def test_bound_matches_the_beta_distribution(spark):
     random = np.random.default_rng(0)
     shapes = [(a, b) for a in (0.3, 1.0, 2.5, 20.0, 3000.0) for b in (1.0, 4.0, 50.0)]
     bound = reputation.beta_lower_bound(F.col("a"), F.col("b"), 0.95)
-    for a, b, found in corpus.table(spark, "a double, b double", shapes).select("*", bound).collect():
+    table = corpus.table(spark, "a double, b double", shapes)
+    for a, b, found in table.select("*", bound).collect():
         assert found == pytest.approx(np.quantile(random.beta(a, b, 200_000), 0.05), abs=0.012)
 
 

@@ -80,10 +80,11 @@ def test_codings_and_damage(spark):
     html, zipped = "Content-Type: text/html", gzip.compress(PAGE.encode())
     chunked = b"5\r\n%b\r\n%x;x\r\n%b\r\n0\r\n\r\n" % (zipped[:5], len(zipped) - 5, zipped[5:])
     codings = ("Transfer-Encoding: chunked", "Content-Encoding: gzip")
+    packed = response("a", chunked, html, *codings, WARC_Payload_Digest=warc.digest(zipped))
     long = "word " * 500_000
     # Some of these records are damaged on purpose. Each has its text, problem and digest check.
     cases = [
-        (response("a", chunked, html, *codings, WARC_Payload_Digest=warc.digest(zipped)), TEXT, None, True),
+        (packed, TEXT, None, True),
         (response("b", PAGE.encode("latin-1"), html + "; charset=latin-1"), TEXT, None, True),
         (response("c", PAGE.encode(), html + "; charset=unheard-of"), TEXT, None, True),
         (response("d", b"", html, WARC_Block_Digest=None), "", None, None),
@@ -98,7 +99,8 @@ def test_codings_and_damage(spark):
     cases.append(cases[0])
     request = response("j", b"", WARC_Type="request")
     rows = derived(spark, [*(case[0] for case in cases), request]).collect()
-    texts = {r.number: warc.parse_record(r.record).body.decode() for r in rows if r.warc_type == "conversion"}
+    conversions = [row for row in rows if row.warc_type == "conversion"]
+    texts = {row.number: warc.parse_record(row.record).body.decode() for row in conversions}
     assert_same_rows(
         [
             (row.number, texts.get(row.number), row.problem, row.source_digests_match)
