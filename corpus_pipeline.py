@@ -30,7 +30,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts pass, and so do input columns that are named like the operator's counts.
     """
-    aside = {name: unused_name(docs, name) for name in docs.columns if name.lower() in substrings.COUNTS}
+    clashing = [name for name in docs.columns if name.lower() in substrings.COUNTS]
+    aside = {name: unused_name(docs, name) for name in clashing}
     cut = substrings.remove_repeated_passages(docs.withColumnsRenamed(aside), window=50)
     kept = cut.filter((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
     restored = kept.drop(*substrings.COUNTS).withColumnsRenamed({v: k for k, v in aside.items()})
