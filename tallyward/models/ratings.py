@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyward.errors import ConvergenceError
 from tallyward.functions import measures as M
 from tallyward.operators.joins import HotKeys, skew_safe_join
-from tallyward.sources.storage import materialize
+from tallyward.sources.storage import materialize, release
 
 MAX_STEPS = 500
 # Scores below 1 tighten the tolerance in proportion, down to this size.
@@ -32,7 +32,9 @@ def _links(data: DataFrame, penalty: float) -> DataFrame:
         F.sum("points").alias("patient_points"),
     )
     pull = F.col("sessions") / (F.col("patient_sessions") + penalty)
-    return materialize(skew_safe_join(pairs, patients, "patient_id").withColumn("pull", pull))
+    links = materialize(skew_safe_join(pairs, patients, "patient_id").withColumn("pull", pull))
+    release(pairs)
+    return links
 
 
 def _initial_state(links: DataFrame, mean: float, penalty: float) -> DataFrame:
@@ -85,7 +87,7 @@ def adjusted_therapist_ratings(
         raise ValueError("The effects are unique only with a positive penalty")
     links = _links(data, penalty)
     mean = links.agg(F.sum("points") / F.sum("sessions")).first()[0] or 0.0
-    state = materialize(_initial_state(links, mean, penalty))
+    state = stored = materialize(_initial_state(links, mean, penalty))
 
     # A patient with a single therapist passes nothing on, and is already in the diagonal.
     shared = links.filter(F.col("sessions") < F.col("patient_sessions")).select(
@@ -103,11 +105,14 @@ def adjusted_therapist_ratings(
             F.min(F.abs(effect + mean)),
         ).first()
         if energy is None or not error_bound > tolerance * min(max(scale, SMALLEST_SCALE), 1):
+            release(links)
             adjusted = (effect + mean).alias("adjusted_score")
             return state.select("therapist_id", "scored_sessions", "raw_score", adjusted)
 
         state = state.withColumn("direction", descent + direction * (energy / previous_energy))
         state = materialize(_with_product(state, by_therapist, by_patient))
+        release(stored)
+        stored = state
         step = energy / state.agg(F.sum(direction * F.col("product"))).first()[0]
         state = state.withColumns(
             {"effect": effect + direction * step, "residual": residual - F.col("product") * step}

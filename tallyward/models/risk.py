@@ -1,20 +1,19 @@
 """Risk scores for missed appointments and for patients who do not come back."""
 
 import datetime
+import math
 from collections.abc import Mapping
 
-from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector
+from pyspark.ml.feature import VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions import dates
 from tallyward.functions import measures as M
-from tallyward.operators.joins import HotKeys
-from tallyward.sources.storage import materialize
+from tallyward.operators.joins import HotKeys, skew_safe_join
+from tallyward.sources.storage import materialize, materialized
 
-# Labels are hashed, so the model keeps this size however many of them the data holds.
-HASHED_FEATURES = 2**10
 # Precision of the normal prior on each weight, which holds rare labels near no effect.
 PRIOR_PRECISION = 10.0
 # A patient's own record counts fully only once it is well over this many appointments.
@@ -22,6 +21,36 @@ HISTORY_SMOOTHING = 4.0
 RETURN_WINDOW_DAYS = 90
 
 
+def _label_effects(past: DataFrame, cases: DataFrame, kinds: list[str], rate: float) -> DataFrame:
+    """For each ``_profile`` of labels, and each kind, their mean effect on the log-odds.
+
+    A label's effect is its surplus of hits in the past, shrunk by the prior. ``_pull`` is how much
+    one past row moved that effect.
+    """
+    profiles = (
+        past.select("_profile", "_labels", "_hit")
+        .unionByName(cases.select("_profile", "_labels"), allowMissingColumns=True)
+        .groupBy("_profile", "_labels")
+        .agg(*M.named(seen=F.count("_hit"), hits=M.total("_hit")))
+    )
+    with materialized(profiles) as stored:
+        uses = (
+            stored.select("*", F.posexplode("_labels").alias("kind", "values"))
+            .select("_profile", "seen", "hits", "kind", F.explode("values").alias("value"))
+            .withColumn("label", F.to_json(F.struct("kind", "value")))
+        )
+        pull = 1 / (F.sum("seen") * rate * (1 - rate) + PRIOR_PRECISION)
+        effects = uses.groupBy("label").agg(
+            *M.named(effect=(F.sum("hits") - F.sum("seen") * rate) * pull, pull=pull)
+        )
+        means = [
+            F.avg(F.when(F.col("kind") == number, F.col(figure))).alias(f"_{figure}_{kind}")
+            for number, kind in enumerate(kinds)
+            for figure in ("effect", "pull")
+        ]
+        return materialize(skew_safe_join(uses, effects, "label").groupBy("_profile").agg(*means))
+
+
 def score_risk(
     past: DataFrame,
     cases: DataFrame,
@@ -29,48 +58,67 @@ def score_risk(
     numbers: Mapping[str, Column],
     labels: Mapping[str, Column],
 ) -> DataFrame:
-    """Fit a logistic regression of ``outcome`` on ``past`` and add a ``risk`` to ``cases``.
+    """Fit a logistic regression of ``outcome`` on all of ``past`` and add a ``risk`` to ``cases``.
 
-    Numbers should be of order 1. They are kept to one decimal, so that equal examples collapse
-    into weighted ones and the cost of fitting stops growing with the history. A missing value
-    is a feature of its own. If the past has no contrast, all cases get its smoothed rate.
+    Numbers should be of order 1, and a missing one is a feature of its own. Each kind of label is
+    an array, since a row may have several. Labels enter by their smoothed effect in the past, which
+    is joined from a table, so there can be any number of them and none is mistaken for another. If
+    the past has no contrast, all cases get its smoothed rate.
     """
-    features = {f"_{name}": F.rint(value * 10) / 10 for name, value in numbers.items()}
-    features |= {f"_no_{name}": F.when(value.isNull(), 1.0) for name, value in numbers.items()}
-    features |= {f"_{name}": F.coalesce(v.cast("string"), F.lit("")) for name, v in labels.items()}
-
-    hasher = FeatureHasher(inputCols=[*features], outputCol="hashed", numFeatures=HASHED_FEATURES)
-    kinds = past.groupBy(*M.named(**features)).agg(
-        *M.named(seen=M.rows(), hits=F.count_if(outcome))
-    )
-    examples = materialize(hasher.transform(kinds).select("hashed", "seen", "hits"))
-    distinct, seen, hits = examples.agg(M.rows(), M.total("seen"), M.total("hits")).first()
+    columns = cases.columns
+    seen, hits = past.agg(M.rows(), F.count_if(outcome)).first()
     rate = (hits + 1) / (seen + 2)
-    if distinct < 2 or hits in (0, seen):
-        return cases.withColumn("risk", F.lit(rate))
-
-    # Newton's method needs few passes and ends at the same weights whatever the order of rows,
-    # but it cannot take the hash slots that no example uses.
-    in_use = VarianceThresholdSelector(featuresCol="hashed", outputCol="features").fit(examples)
-    model = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="seen",
-        predictionCol="risk",
-        regParam=PRIOR_PRECISION / (seen * rate * (1 - rate)),
-    ).fit(in_use.transform(examples).withColumn("label", F.col("hits") / F.col("seen")))
-    described = in_use.transform(hasher.transform(cases.withColumns(features)))
-    return model.transform(described).select(*cases.columns, "risk")
-
-
-def _scaled(column: str, low: float, high: float) -> Column:
-    """The column mapped from its plausible range onto -2 to 2; null outside that range."""
-    value = F.col(column)
-    return F.when(value.between(low, high), (value - (low + high) / 2) * 4 / (high - low))
-
-
-def _label_code(column: str) -> Column:
-    """One label of the group as a number, which Spark can aggregate without sorting."""
-    return F.min(F.hash(column)).alias(column)
+    by_rate = cases.withColumn("risk", F.lit(rate))
+    if hits in (0, seen):
+        return by_rate
+
+    past = past.withColumn("_hit", F.col(outcome).cast("double"))
+    if labels:
+        lists = [F.coalesce(v.cast("array<string>"), F.lit([None])) for v in labels.values()]
+        every = F.array(*[F.sort_array(F.array_distinct(values)) for values in lists])
+        profile = {"_labels": every, "_profile": F.to_json(every)}
+        past, cases = past.withColumns(profile), cases.withColumns(profile)
+        effects = _label_effects(past, cases, list(labels), rate)
+        past, cases = (skew_safe_join(rows, effects, "_profile") for rows in (past, cases))
+
+    def described(rows: DataFrame, own_surplus: Column) -> DataFrame:
+        values = [F.coalesce(value, F.lit(0.0)) for value in numbers.values()]
+        values += [value.isNull().cast("double") for value in numbers.values()]
+        for kind in labels:
+            effect = F.col(f"_effect_{kind}") - own_surplus * F.col(f"_pull_{kind}")
+            # In units of the prior's spread, so that the penalty does not shrink it a second time.
+            values.append(effect * math.sqrt(PRIOR_PRECISION))
+        named = {f"_feature_{number}": value for number, value in enumerate(values)}
+        assembler = VectorAssembler(inputCols=list(named), outputCol="_all_features")
+        return assembler.transform(rows.withColumns(named))
+
+    # A past row is described without its own outcome, or rare labels would seem to foretell it.
+    training = described(past, F.col("_hit") - rate).select("_all_features", "_hit")
+    with materialized(training) as examples:
+        # Newton's method needs few passes and ends at the same weights whatever the order of
+        # rows, but it cannot take a constant feature.
+        selector = VarianceThresholdSelector(featuresCol="_all_features", outputCol="features")
+        varying = selector.fit(examples)
+        if not varying.selectedFeatures:
+            return by_rate
+        model = GeneralizedLinearRegression(
+            family="binomial",
+            labelCol="_hit",
+            predictionCol="risk",
+            regParam=PRIOR_PRECISION / (seen * rate * (1 - rate)),
+        ).fit(varying.transform(examples))
+    return model.transform(varying.transform(described(cases, F.lit(0.0)))).select(*columns, "risk")
+
+
+def tamed(column: str, centre: float, unit: float) -> Column:
+    """The distance from a centre in units: linear nearby, logarithmic far away, never cut off."""
+    distance = (F.col(column) - centre) / unit
+    return F.when(F.abs(distance) < math.inf, F.signum(distance) * F.log1p(F.abs(distance)))
+
+
+def _all_labels(*columns: str) -> Column:
+    """Every combination of the labels that the group has, nulls included."""
+    return F.collect_set(F.struct(*columns)).alias("labels")
 
 
 def no_show_risk(
@@ -97,7 +145,7 @@ def no_show_risk(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     profiles = patients.groupBy("patient_id").agg(
-        F.max("age").alias("age"), _label_code("gender"), _label_code("insurance_type")
+        F.max("age").alias("age"), _all_labels("gender", "insurance_type")
     )
     patient_days = (
         bookings.dropna(subset="patient_id")
@@ -119,16 +167,16 @@ def no_show_risk(
         described.filter(~is_past),
         "was_no_show",
         numbers={
-            "age": _scaled("age", 1, 100),
+            "age": tamed("age", 45.0, 20.0),
             "missed_before": 4 * F.col("missed") / record,
             "kept_before": 4 * F.col("kept") / record,
         },
         labels={
-            "session_type": F.col("session_type"),
-            "weekend": dates.is_weekend("appointment_date"),
-            "gender": F.col("gender"),
-            "insurance_type": F.col("insurance_type"),
-            "specialization": F.col("specialization"),
+            "session_type": F.array("session_type"),
+            "weekend": F.array(dates.is_weekend("appointment_date")),
+            "gender": F.col("labels.gender"),
+            "insurance_type": F.col("labels.insurance_type"),
+            "specialization": F.array("specialization"),
         },
     )
     return scored.select("appointment_id", missed, F.col("risk").alias("no_show_probability"))
@@ -155,7 +203,7 @@ def dropout_risk(
             M.mean_satisfaction().alias("satisfaction"),
             M.mean_wait().alias("wait"),
             F.avg("patient_age").alias("age"),
-            *map(_label_code, labels),
+            _all_labels(*labels),
         )
     )
     first_date = F.col("first_date")
@@ -173,12 +221,12 @@ def dropout_risk(
         starts.filter(first_date >= score_from),
         "dropped_out",
         numbers={
-            "attendance": _scaled("attendance", 0, 1),
-            "satisfaction": _scaled("satisfaction", 1, 5),
-            "wait": _scaled("wait", -1, 60),
-            "age": _scaled("age", 5, 100),
+            "attendance": tamed("attendance", 0.5, 0.25),
+            "satisfaction": tamed("satisfaction", 3.0, 1.0),
+            "wait": tamed("wait", 0.0, 5.0),
+            "age": tamed("age", 45.0, 20.0),
         },
-        labels={name: F.col(name) for name in labels},
+        labels={name: F.col("labels")[name] for name in labels},
     )
     return scored.select(
         "patient_id",

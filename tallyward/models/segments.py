@@ -7,10 +7,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.errors import ConvergenceError
 from tallyward.functions import measures as M
 from tallyward.sources.storage import materialize
 
 AXES = ("frequency", "attendance", "payment", "recency")
+MAX_PASSES = 500
 
 Centre = Sequence[float]
 
@@ -34,7 +36,9 @@ def _fit_centres(points: DataFrame, count: int, seed: int) -> list[Centre]:
         return sorted(map(tuple, few)) or [(0.0,) * len(AXES)]
 
     vectors = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(points)
-    model = KMeans(k=count, weightCol="count", seed=seed, maxIter=200, tol=1e-3).fit(vectors)
+    model = KMeans(k=count, weightCol="count", seed=seed, maxIter=MAX_PASSES, tol=1e-3).fit(vectors)
+    if model.summary.numIter >= MAX_PASSES:
+        raise ConvergenceError(f"Patient segments did not settle in {MAX_PASSES} passes")
     centres = sorted(tuple(map(float, centre)) for centre in model.clusterCenters())
 
     # K-means can leave a centre without members. Move it to the point that is served worst.

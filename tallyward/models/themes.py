@@ -1,113 +1,144 @@
-"""Recurring themes in patients' comments, and how satisfied their writers are."""
+"""Recurring themes in patients' comments, and how satisfied their writers are.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+Every recurring term is tied to the term that stands next to it most faithfully, and a theme is a
+group of terms that those ties connect (first-neighbour clustering, Sarfraz et al. 2019). There is
+no number of themes to choose and nothing random. All steps are exact counts over all comments, so
+the result does not depend on how the table is partitioned.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions import measures as M
-from tallyward.operators.totals import grand_total
-from tallyward.sources.storage import materialize
+from tallyward.operators.joins import skew_safe_join
+from tallyward.operators.networks import connected_components
+from tallyward.sources.storage import Scratch, materialize
 
-VOCABULARY_SIZE = 4096
-# A term recurs only if this many different comments use it.
-MIN_COMMENTS_PER_TERM = 3
+# A term, or a pair of neighbouring terms, recurs if this many comments use it.
+MIN_COMMENTS = 3
 TERMS_SHOWN = 8
 # Highest score, on the scale from 1 to 10, that counts as low satisfaction.
 LOW_SATISFACTION = 5
 # Standard errors by which a theme's low share must exceed the overall one to be flagged.
-CONCERN_Z_SCORE = 2.0
+CONCERN_Z_SCORE = 3.0
 # Common words that are kept because they turn a remark into a complaint.
 MEANINGFUL_STOP_WORDS = {"no", "not", "too", "again"}
 
 
-def _terms(text: Column) -> Column:
-    """The different content words of a whole comment."""
+def _sentences(text: Column) -> Column:
+    """The content words of each sentence of a whole comment, in order."""
     stop_words = set(StopWordsRemover.loadDefaultStopWords("english")) - MEANINGFUL_STOP_WORDS
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}[\p{L}\p{M}'-]*[\p{L}\p{M}]"), 0)
-    return F.filter(F.array_distinct(words), lambda word: ~word.isin(sorted(stop_words)))
 
+    def terms(sentence: Column) -> Column:
+        words = F.regexp_extract_all(sentence, F.lit(r"\p{L}[\p{L}\p{M}'-]*[\p{L}\p{M}]"), 0)
+        return F.filter(words, lambda word: ~word.isin(sorted(stop_words)))
 
-def _vocabulary(comments: DataFrame) -> list[str]:
-    counts = comments.select(F.explode("terms").alias("term")).groupBy("term").count()
-    recurring = counts.filter(F.col("count") >= MIN_COMMENTS_PER_TERM)
-    return [row.term for row in recurring.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+    return F.transform(F.split(F.lower(text), r"[.!?;\n]+"), terms)
 
 
-def _assign_themes(comments: DataFrame, count: int, seed: int) -> DataFrame:
-    """Add each comment's main ``theme`` and its ``top_terms``; null if no term of it recurs."""
-    vocabulary = _vocabulary(comments)
-    if not vocabulary:
-        return comments.withColumns(
-            {"theme": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")}
-        )
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(
-        comments
+def _neighbours(terms: Column) -> Column:
+    """Each two consecutive terms, the smaller one first."""
+    length = F.greatest(F.size(terms) - 1, F.lit(0))
+    firsts, seconds = F.slice(terms, 1, length), F.slice(terms, 2, length)
+    return F.zip_with(firsts, seconds, lambda a, b: F.sort_array(F.array(a, b)))
+
+
+def _each_of(per_sentence: Column | str, name: str) -> Column:
+    return F.explode(F.array_distinct(F.flatten(per_sentence))).alias(name)
+
+
+def _recurring(texts: DataFrame, per_sentence: Column | str, name: str) -> DataFrame:
+    uses = texts.select(_each_of(per_sentence, name), "answers")
+    supports = uses.groupBy(name).agg(F.sum("answers").alias("support"))
+    return supports.filter(F.col("support") >= MIN_COMMENTS)
+
+
+def _closest_ties(texts: DataFrame, terms: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each term, the neighbours with which it has the highest Dice coefficient."""
+    pair = F.col("pair")
+    pairs = scratch.write(_recurring(texts, F.transform("sentences", _neighbours), "pair"))
+    ties = (
+        pairs.filter(pair[0] != pair[1])
+        .withColumn("pair", F.explode(F.array(pair, F.reverse(pair))))
+        .select(*M.named(term=pair[0], other=pair[1], together=F.col("support")))
     )
-    model = LDA(
-        k=count,
-        seed=seed,
-        maxIter=20,
-        subsamplingRate=0.1,
-        learningOffset=1.0,
-        optimizeDocConcentration=False,
-    ).fit(vectors)
-    strongest = (-model.topicsMatrix().toArray()).argsort(axis=0)[:TERMS_SHOWN].T
-    descriptions = [", ".join(vocabulary[term] for term in terms) for terms in strongest]
-
-    mix = F.col("mix")
-    theme = F.when(F.array_max(mix) > 0, F.array_position(mix, F.array_max(mix)).cast("int"))
+    for end in ("term", "other"):
+        ties = skew_safe_join(ties, terms.toDF(end, f"{end}_support"), end)
+    dice = 2 * F.col("together") / (F.col("term_support") + F.col("other_support"))
+    place = F.rank().over(Window.partitionBy("term").orderBy(dice.desc()))
+    return ties.withColumn("place", place).filter(F.col("place") == 1).select("term", "other")
+
+
+def _lexicon(texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each recurring ``term`` with its ``theme``, named by the most frequent of ``top_terms``."""
+    terms = scratch.write(_recurring(texts, "sentences", "term"))
+    groups = connected_components(_closest_ties(texts, terms, scratch)).toDF("term", "group")
+    grouped = scratch.write(
+        terms.join(groups, "term", "left").withColumn("group", F.coalesce("group", "term"))
+    )
+    place = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("support"), "term"))
+    leading = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    names = (
+        grouped.withColumn("place", place)
+        .filter(F.col("place") <= TERMS_SHOWN)
+        .groupBy("group")
+        .agg(*M.named(theme=leading[0], top_terms=F.array_join(leading, ", "), shown=M.rows()))
+    )
+    return scratch.write(skew_safe_join(grouped, names, "group"))
+
+
+def _mentions(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The themes of each text. Its main one has most terms in it, then the rarest term."""
+    uses = texts.select("text_id", _each_of("sentences", "term"))
+    strongest = Window.partitionBy("text_id").orderBy(F.desc("hits"), "rarest", "theme")
     return (
-        model.transform(vectors)
-        .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .withColumn("theme", theme)
-        .withColumn("top_terms", F.element_at(F.lit(descriptions), F.col("theme")))
+        skew_safe_join(uses, lexicon, "term")
+        .groupBy("text_id", "theme", "top_terms", "shown")
+        .agg(*M.named(hits=M.rows(), rarest=F.min("support")))
+        .withColumn("is_main", F.row_number().over(strongest) == 1)
+        .filter(F.col("is_main") | (F.col("hits") >= F.least("shown", F.lit(2))))
     )
 
 
-def feedback_themes(feedback: DataFrame, count: int = 10, seed: int = 42) -> DataFrame:
-    """One row per theme found by latent Dirichlet allocation, least satisfied first.
+def feedback_themes(feedback: DataFrame) -> DataFrame:
+    """One row per theme, least satisfied first. Repeated answers count once.
 
-    Each distinct answer with a comment counts for the theme that dominates it. Comments without
-    any recurring word form a row with a null theme. ``low_satisfaction_lift`` compares a theme's
-    share of low scores with that of all comments, and ``is_concern`` marks an excess that is
-    too large to be chance.
+    ``comments`` are mainly about the theme, so they add up to all comments; those without any
+    recurring term form a row with a null theme. ``mentions`` also counts the comments that use two
+    of its terms or its only one, and the satisfaction figures are over those.
+    ``low_satisfaction_lift`` compares a theme's share of low scores with that of all comments, and
+    ``is_concern`` marks an excess that is too large to be chance.
     """
     score = M.valid_rating("satisfaction_score")
     tallies = {
-        "comments": M.rows(),
+        "answers": M.rows(),
         "scored": F.count(score),
         "points": F.sum(score),
         "low": F.count_if(score <= LOW_SATISFACTION),
     }
-    # Comments with the same words are modelled once, so a pasted text cannot crowd out others.
-    comments = materialize(
-        feedback.dropna(subset="comment_text")
-        .distinct()
-        .groupBy(F.sort_array(_terms(F.col("comment_text"))).alias("terms"))
-        .agg(*M.named(**tallies, text=F.min("comment_text")))
-    )
-    themes = materialize(
-        _assign_themes(comments, count, seed)
-        .groupBy("theme", "top_terms")
-        .agg(
-            M.leader("text", "comments")["name"].alias("typical_comment"),
-            *[F.sum(name).alias(name) for name in tallies],
+    low_share = F.try_divide(F.sum("low"), F.sum("scored"))
+    with Scratch() as scratch:
+        texts = scratch.write(
+            feedback.dropna(subset="comment_text")
+            .distinct()
+            .groupBy(F.col("comment_text").alias("text"))
+            .agg(*M.named(**tallies))
+            .withColumn("sentences", _sentences(F.col("text")))
+            .withColumn("text_id", F.monotonically_increasing_id())
         )
-    )
-
-    low_share = F.try_divide("low", "scored")
-    usual = themes.agg(F.try_divide(F.sum("low"), F.sum("scored"))).scalar()
-    standard_error = F.sqrt(F.try_divide(usual * (1 - usual), "scored"))
-    return themes.select(
-        "theme",
-        "top_terms",
-        "typical_comment",
-        "comments",
-        F.try_divide("comments", grand_total(themes, "comments")).alias("comment_share"),
-        F.try_divide("points", "scored").alias("avg_satisfaction"),
-        low_share.alias("low_satisfaction_share"),
-        F.try_divide(low_share, usual).alias("low_satisfaction_lift"),
-        (low_share - usual > CONCERN_Z_SCORE * standard_error).eqNullSafe(True).alias("is_concern"),
-    ).orderBy(F.asc_nulls_last("avg_satisfaction"), "theme")
+        everyone, usual = map(F.lit, texts.agg(F.sum("answers"), low_share).first())
+        standard_error = F.sqrt(F.try_divide(usual * (1.0 - usual), F.sum("scored")))
+        figures = {
+            "typical_comment": M.leader("text", "answers")["name"],
+            "comments": M.total("answers", where=F.coalesce("is_main", F.lit(True))),
+            "mentions": F.sum("answers"),
+            "mention_share": F.try_divide(F.sum("answers"), everyone),
+            "avg_satisfaction": F.try_divide(F.sum("points"), F.sum("scored")),
+            "low_satisfaction_share": low_share,
+            "low_satisfaction_lift": F.try_divide(low_share, usual),
+            "is_concern": (low_share - usual > CONCERN_Z_SCORE * standard_error).eqNullSafe(True),
+        }
+        mentioned = texts.join(_mentions(texts, _lexicon(texts, scratch)), "text_id", "left")
+        themes = materialize(mentioned.groupBy("theme", "top_terms").agg(*M.named(**figures)))
+    return themes.orderBy(F.asc_nulls_last("avg_satisfaction"), "theme")

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -9,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyward import schemas
+from tallyward.errors import ConvergenceError
 from tallyward.models import forecast, ratings, risk, segments, themes
 from tallyward.operators.cleaning import normalize_dates
 from tallyward.queries import predictions
 from tallyward.queries.inputs import clinic_data
-from tallyward.sources.tables import read_tables
-from tests.support import assert_same_rows, database, frame, raw_frame
+from tallyward.sources.tables import read_table, read_tables
+from tests.support import assert_same_rows, database, frame, raw_frame, settings
 
 MONDAY = date(2024, 9, 30)
 
@@ -60,6 +62,25 @@ def test_risk_without_both_outcomes_is_a_smoothed_rate(spark):
     assert risk.score_risk(past, past, "missed", {"id": F.col("id")}, {}).first().risk == 0.1
 
 
+def test_long_waits_are_numbers_too(spark):
+    past = spark.range(600).selectExpr("id % 60 AS wait", "id % 60 > id % 37 + 10 AS missed")
+    cases = spark.sql("SELECT explode(array(60D, 60.01D, 90D, 9000D)) AS wait")
+    scored = risk.score_risk(past, cases, "missed", {"wait": risk.tamed("wait", 0.0, 5.0)}, {})
+    risks = [row.risk for row in scored.orderBy("wait").collect()]
+    assert risks == sorted(set(risks))
+
+
+def test_thousands_of_labels_keep_their_own_effects(spark):
+    past = spark.range(24_000).selectExpr("array(id % 3000) AS labels", "id % 2 = 1 AS missed")
+    others = spark.sql("SELECT explode(array(array(0L, 1L), array(-1L), NULL))")
+    cases = past.select("labels").distinct().union(others)
+    scored = risk.score_risk(past, cases, "missed", {}, {"label": F.col("labels")}).collect()
+    assert len(scored) == 3003
+    for labels, chance in scored:
+        is_neutral = labels in ([0, 1], [-1], None)
+        assert chance == pytest.approx(0.5 if is_neutral else labels[0] % 2, abs=0.1)
+
+
 def test_dropout_outcomes_and_ranking(spark, data_dir):
     scored = predictions.dropout_risk_model(spark, data_dir).collect()
     expected = []
@@ -157,6 +178,12 @@ def test_segments_are_compact_and_stable(spark, data_dir):
     assert own.sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
+def test_segments_that_have_not_settled_are_an_error(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PASSES", 1)
+    with pytest.raises(ConvergenceError):
+        predictions.patient_segments(spark, awkward_dir)
+
+
 @pytest.mark.parametrize("kinds", [1, 5, 6])
 def test_few_distinct_patients_use_as_many_segments_as_possible(spark, kinds):
     rows = [
@@ -177,7 +204,7 @@ def test_planted_themes_are_found_and_the_unhappy_one_is_flagged(spark):
         for choice in range(1, 64)
     ]
     odd = [("P0", 99, None, "The ... and?"), ("P0", 5, 5, None), answers[0]]
-    found = themes.feedback_themes(frame(spark, schemas.FEEDBACK, answers + odd), count=2).collect()
+    found = themes.feedback_themes(frame(spark, schemas.FEEDBACK, answers + odd)).collect()
 
     assert [(row.comments, row.avg_satisfaction, row.is_concern) for row in found] == [
         (63, 2, True),
@@ -185,6 +212,18 @@ def test_planted_themes_are_found_and_the_unhappy_one_is_flagged(spark):
         (1, None, False),
     ]
     assert set(found[0].top_terms.split(", ")[:6]) == set(planted[2].split())
+    assert (found[2].theme, found[2].top_terms) == (None, None)
+
+
+def test_a_repeated_complaint_is_found_among_thousands_of_recurring_terms(spark):
+    # Made-up comments: 6,000 invented words, each of them in three comments.
+    words = ["zz" + "".join(letters) for letters in product("bcdfghjkl", repeat=4)][:6000]
+    chatter = [(f"P{n}", 9, 5, " ".join(words[n // 3 * 2 :][:2])) for n in range(9000)]
+    complaints = [(f"Q{n}", 1, 5, "Overcharged, refund refused") for n in range(500)]
+    found = themes.feedback_themes(frame(spark, schemas.FEEDBACK, chatter + complaints)).collect()
+    assert len(found) == 3001
+    concerns = [(row.top_terms, row.comments) for row in found if row.is_concern]
+    assert concerns == [("overcharged, refund, refused", 500)]
 
 
 def test_themes_cover_all_supplied_comments(spark, supplied_dir):
@@ -193,3 +232,7 @@ def test_themes_cover_all_supplied_comments(spark, supplied_dir):
     [(expected,)] = database(supplied_dir).sql(comments).fetchall()
     assert sum(row.comments for row in found) == expected
     assert found[0].is_concern and not found[-1].is_concern
+
+    feedback = read_table(spark, supplied_dir, "feedback").repartition(5)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert themes.feedback_themes(feedback).collect() == found
