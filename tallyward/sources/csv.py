@@ -23,6 +23,13 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": chr(0xFFFF),
 }
 
+_DATE = r"(?!0000)\d{4}-\d\d?-\d\d?"
+_LAYOUTS = {
+    schemas.FLAG: r"(?i:true|false|yes|no|1|0)",
+    schemas.DATE: _DATE,
+    schemas.TIMESTAMP: _DATE + r"[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?(Z|[+-]\d\d:\d\d)?",
+}
+
 
 def write_csv(frame: DataFrame, path: str) -> DataFrame:
     """Replace the CSV data set at ``path`` and return it as read back. No text is trimmed."""
@@ -66,13 +73,25 @@ def _reader(spark: SparkSession):
     return spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def _layout(kind: T.DataType) -> str:
+    """How a value of the type is written. Spark's cast alone would round, trim or complete it."""
+    if isinstance(kind, T.IntegralType):
+        # Tools that hold a column with gaps as floats write whole numbers as "34.0".
+        return r"[+-]?\d+(\.0+)?"
+    if isinstance(kind, T.DecimalType):
+        return rf"[+-]?(?=\.?\d)\d*(\.\d{{0,{kind.scale}}}0*)?"
+    if isinstance(kind, T.FractionalType):
+        return r"[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|Infinity)"
+    return _LAYOUTS[kind]
+
+
 def _convert(field: T.StructField) -> Column:
     text = column_named(field.name)
     if field.dataType == schemas.TEXT:
         return text
-    # Tools that hold a column with gaps as floats write whole numbers as "34.0".
     is_whole = isinstance(field.dataType, T.IntegralType)
-    value = (F.regexp_replace(text, r"\.0\z", "") if is_whole else text).try_cast(field.dataType)
+    cast = (F.substring_index(text, ".", 1) if is_whole else text).try_cast(field.dataType)
+    value = F.when(text.rlike(rf"\A(?:{_layout(field.dataType)})\z"), cast)
     complaint = f"Column {field.name} must be {field.dataType.simpleString()} but holds: "
     failure = F.raise_error(F.concat(F.lit(complaint), text))
     return F.when(text.isNotNull(), F.coalesce(value, failure))

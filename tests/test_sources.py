@@ -1,7 +1,9 @@
 """CSV round trips, declared schemas and safe output locations."""
 
 import itertools
+import re
 from datetime import date
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
@@ -58,6 +60,42 @@ def test_unusable_csv_fails_clearly(spark, tmp_path):
         read("name,age\nAnn,3,surplus\n")
 
 
+@pytest.mark.parametrize(
+    "column, text",
+    [
+        ("invoice_date", "45123"),
+        ("invoice_date", "2024"),
+        ("invoice_date", "2024-03-05 not a date"),
+        ("invoice_date", "2024-02-30"),
+        ("amount", "10.999"),
+        ("amount", "123456789"),
+        ("patient_age", "34.5"),
+        ("session_fee", "500d"),
+        ("attended", "t"),
+    ],
+)
+def test_a_mistyped_value_is_not_rounded_or_completed(spark, tmp_path, column, text):
+    kind = schemas.schema(schemas.BILLING, schemas.CLINIC_RAW)[column].dataType
+    (tmp_path / "one.csv").write_text(f"{column}\n{text}\n")
+    with pytest.raises(Exception, match=f"Column {column} must be .* but holds: {re.escape(text)}"):
+        read_csv(spark, str(tmp_path), schemas.schema(**{column: kind})).collect()
+
+
+def test_exact_amounts_may_be_spelt_in_several_ways(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("amount\n10\n-.5\n10.9900\n")
+    amounts = read_csv(spark, str(tmp_path), schemas.schema(amount=schemas.MONEY))
+    assert_same_rows(amounts, [(10,), (Decimal("-0.5"),), (Decimal("10.99"),)])
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    with storage.Scratch() as scratch:
+        early, late = scratch.write(spark.range(3)), scratch.write(spark.range(3))
+        files = [early.inputFiles()[0], late.inputFiles()[0]]
+        storage.release(early)
+        assert [storage.exists(spark, file) for file in files] == [False, True]
+    assert not storage.exists(spark, files[1])
+
+
 def test_conform_widens_numbers_but_refuses_other_types(spark):
     people = spark.sql("SELECT 3L AS age, 'Ann' AS name, 1 AS extra")
     assert conform(people, PERSON, "People").dtypes == [("name", "string"), ("age", "int")]
