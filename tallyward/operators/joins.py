@@ -1,9 +1,9 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Nothing here forces a broadcast. A side within the session's broadcast threshold is left to the
-planner. Beyond it, the rows of each hot key are split over several tasks by a hash of their
-content and of the partition that they come from. That also spreads identical rows, and a retried
-task, which reads the same partition, sends every row to the same place.
+planner. Beyond it, the rows of each hot key are split over several tasks by the partition that
+they come from. That spreads identical rows too and reads no column, so unused ones are still
+pruned. A retried task reads the same partition, and so sends every row to the same place.
 """
 
 import math
@@ -20,7 +20,6 @@ from tallyward.sources.storage import materialize
 # The sample only decides how work is divided. Every row is joined whatever it finds.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 25
-MAX_SPLIT_KEYS = 64
 PIECES_PER_PARTITION = 4
 
 _PIECE = "_piece"
@@ -41,26 +40,33 @@ class HotKeys:
 
     @cached_property
     def pieces(self) -> dict[object, int]:
-        """Into how many pieces each hot value is split."""
+        """Into how many pieces each hot value is split: a power of two, to keep the test short.
+
+        Hot values hold more than one piece's share of the rows, which bounds their number.
+        """
         sample = self.rows.select(self.key).sample(SAMPLE_FRACTION, seed=0)
         counts = sample.rollup(self.key).agg(F.count(F.lit(1)).alias("n"), F.grouping_id())
-        top = counts.orderBy(F.desc("n")).limit(MAX_SPLIT_KEYS + 1).collect()
         partitions = int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = {
-            value: math.ceil(count / top[0].n * partitions * PIECES_PER_PARTITION)
+        all_pieces = partitions * PIECES_PER_PARTITION
+        top = counts.orderBy(F.desc("n")).limit(all_pieces + 1).collect()
+        return {
+            value: 2 ** math.ceil(math.log2(count / top[0].n * all_pieces))
             for value, count, is_total in top
-            if not is_total and count >= MIN_SAMPLED_ROWS
+            if not is_total and count >= MIN_SAMPLED_ROWS and count * all_pieces > top[0].n
         }
-        return {value: count for value, count in wanted.items() if count > 1}
 
     def piece_count(self) -> Column:
         """The number of pieces of a row's key; null unless the key is hot."""
         key = F.col(self.key)
-        return F.coalesce(*[F.when(key.eqNullSafe(v), n) for v, n in self.pieces.items()])
+        counts = F.when(key.isNull(), F.lit(self.pieces.get(None)).cast("int"))
+        for count in sorted(set(self.pieces.values())):
+            values = [value for value, n in self.pieces.items() if n == count]
+            counts = counts.when(key.isin(values), count)
+        return counts
 
     def split(self, frame: DataFrame, name: str = _PIECE) -> DataFrame:
         """Assign each row of a hot key to one of its pieces."""
-        piece = F.pmod(F.hash(F.spark_partition_id(), *frame.columns), self.piece_count())
+        piece = F.pmod(F.spark_partition_id(), self.piece_count())
         return frame.withColumn(name, F.coalesce(piece, F.lit(0)))
 
     def repeat(self, frame: DataFrame, name: str = _PIECE) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyward.functions import measures as M
-from tallyward.sources.storage import materialize
+from tallyward.sources.storage import materialize, materialized
 
 # Two values share a median bucket only if they agree to about five significant digits.
 BUCKETS_PER_LOG_UNIT = 2**16
-ORDER_BUCKET_CHARACTERS = 4
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -78,9 +77,11 @@ def exact_medians(counts: DataFrame, key: str, value: str, weight: str) -> DataF
 def number_in_order(frame: DataFrame, key: str, text: str, name: str) -> DataFrame:
     """Number the rows of each non-null key from 1, in the order of a non-null text column.
 
-    Texts that start alike are sorted together and offset by the sizes of the buckets before.
+    Ranges of about equal size are sorted apart, and offset by the sizes of those before.
     """
-    rows = materialize(frame.withColumn("_bucket", F.substring(text, 1, ORDER_BUCKET_CHARACTERS)))
+    with materialized(frame) as stored:
+        ranges = stored.repartitionByRange(key, text)
+        rows = materialize(ranges.withColumn("_bucket", F.spark_partition_id()))
     sizes = rows.groupBy(key, "_bucket").count()
     running = F.sum("count").over(Window.partitionBy(key).orderBy("_bucket"))
     offsets = sizes.select(key, "_bucket", (running - F.col("count")).alias("_offset"))

@@ -1,10 +1,17 @@
 """Skew-safe joins give the rows of a plain join and keep their tasks balanced."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from tallyward.operators import master
 from tallyward.operators.joins import HotKeys, fits_broadcast, join_children, skew_safe_join
-from tests.support import executed_plan, settings
+from tallyward.operators.totals import number_in_order
+from tallyward.queries.inputs import MASTER_SOURCES
+from tallyward.sources.storage import materialize
+from tallyward.sources.tables import read_tables
+from tests.support import executed_plan, explained, settings
 
 ROWS = 60_000
 
@@ -81,3 +88,35 @@ def test_broadcast_follows_the_size_of_the_side(spark, facts, dimension):
     assert not fits_broadcast(spark.range(10**10))
     joined = skew_safe_join(facts, dimension, "key").agg(F.sum("attribute"))
     assert "BroadcastHashJoin" in executed_plan(joined)
+
+
+def test_every_key_above_its_share_is_split(spark):
+    rows = spark.range(1_000_000).selectExpr("id % 100 AS key")
+    with settings(spark, {"spark.sql.shuffle.partitions": "100"}):
+        assert set(HotKeys(rows, "key").pieces) == set(range(100))
+
+
+def test_labels_that_start_alike_are_numbered_across_ranges(spark, unaided):
+    labels = spark.range(1, 3000).selectExpr("id", "'k' AS key", "printf('same %04d', id) AS text")
+    numbered = number_in_order(labels, "key", "text", "place").collect()
+    assert len(numbered) == 2999 and all(row.place == row.id for row in numbered)
+
+
+def test_split_joins_read_only_the_columns_that_a_report_needs(spark, supplied_dir, no_broadcast):
+    appointments, *others, feedback = read_tables(spark, supplied_dir, *MASTER_SOURCES, "feedback")
+    is_hot = F.hash("appointment_id") % 2 == 0
+    hot = {key: F.when(is_hot, "hot").otherwise(F.col(key)) for key in appointments.columns[1:3]}
+    joined = master.build_master(materialize(appointments.withColumns(hot)), *others)
+    amount = "final_amount"
+    reports = [
+        (master.star_summary(joined, feedback), f"{amount} appointment_status satisfaction_score"),
+        (master.star_monthly_revenue(joined), f"{amount} appointment_date"),
+        (master.clinician_performance(joined), f"{amount} clinician_name"),
+        (master.patients_by_gender(joined), "gender"),
+        (master.star_insight_facts(joined), f"{amount} clinician_name"),
+    ]
+    for report, needed in reports:
+        plan = explained(report, "formatted")
+        read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
+        assert "_piece" in plan
+        assert read == {"appointment_id", "patient_id", "clinician_id", *needed.split()}
