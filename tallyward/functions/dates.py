@@ -24,7 +24,8 @@ def parse_date(text: Column) -> Column:
 
 
 def _nth_name(names: str, position: Column) -> Column:
-    return F.element_at(F.split(F.lit(names), " "), position)
+    # Without the test, Spark's generated code answers a null position with the last name.
+    return F.when(position.isNotNull(), F.element_at(F.split(F.lit(names), " "), position))
 
 
 def month_name(month_number: Column) -> Column:

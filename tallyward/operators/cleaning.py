@@ -12,6 +12,7 @@ only from rows that passed rule 3, and duplicates are recognised after their rep
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tallyward import schemas
 from tallyward.functions import measures as M
 from tallyward.functions.dates import parse_date
 from tallyward.operators.features import add_reporting_columns
-from tallyward.operators.joins import Patch, apply_patches
+from tallyward.operators.joins import Patch, apply_patches, fits_broadcast
 from tallyward.operators.totals import exact_medians
 from tallyward.session import concurrently
 from tallyward.sources.storage import materialize
@@ -29,6 +30,10 @@ from tallyward.sources.tables import require_columns
 MIN_AGE = 5
 MAX_AGE = 100
 
+_DATE = "_parsed_date"
+_FEE_KEYS = ("appointment_type", "session_fee")
+_NAME_KEYS = ("therapist_id", "therapist_name")
+
 
 def has_valid_age(low: int = MIN_AGE, high: int = MAX_AGE) -> Column:
     """Whether the patient's age is plausible or unknown."""
@@ -53,6 +58,11 @@ def nan_to_null(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in floats})
 
 
+def _with_parsed_date(raw: DataFrame, date: Column) -> DataFrame:
+    # The optimizer would copy a plain column's parser into every filter on it, but not a generator.
+    return raw.withColumn(_DATE, F.explode(F.array(date)))
+
+
 def normalize_dates(
     raw: DataFrame, column: str = "appointment_date", strict: bool = False
 ) -> DataFrame:
@@ -65,8 +75,9 @@ def normalize_dates(
     if strict:
         message = F.format_string(f"Unreadable {column}: %s", text)
         date = F.coalesce(date, F.raise_error(message))
-    dated = raw.withColumns({column: date, "date_fixed_flag": text.contains("/")})
-    return dated.filter(F.col(column).isNotNull())
+    dated = _with_parsed_date(raw, date).filter(F.col(_DATE).isNotNull())
+    typed = {column: F.col(_DATE), "date_fixed_flag": text.contains("/")}
+    return dated.withColumns(typed).drop(_DATE)
 
 
 def unreadable_dates(raw: DataFrame, column: str = "appointment_date") -> DataFrame:
@@ -171,40 +182,67 @@ def repair(screened: DataFrame, medians: DataFrame, donors: DataFrame) -> DataFr
     )
 
 
+def _judged(raw: DataFrame) -> DataFrame:
+    """Each raw row's defects, and its lookup keys if it may contribute to that lookup."""
+    is_dated = F.col(_DATE).isNotNull()
+    is_kept = is_dated & has_valid_age()
+    has_usable_fee = is_dated & ~defect_tests()["negative_fees"].eqNullSafe(True)
+    return _with_parsed_date(raw, parse_date(F.col("appointment_date"))).select(
+        *[F.when(has_usable_fee, F.col(name)).alias(name) for name in _FEE_KEYS],
+        *[F.when(is_kept, F.col(name)).alias(name) for name in _NAME_KEYS],
+        *M.named(is_dated=is_dated, is_kept=is_kept, **defect_tests()),
+    )
+
+
+def _summary(raw: DataFrame, *tallies: Column) -> DataFrame:
+    """One narrow pass that counts the rows per fee of a type and, apart, per name of an id."""
+    groups = _judged(raw).groupingSets([_FEE_KEYS, _NAME_KEYS], *_FEE_KEYS, *_NAME_KEYS)
+    counted = M.named(is_fee=F.grouping(_FEE_KEYS[0]) == 0, frequency=M.rows())
+    return materialize(groups.agg(*counted, *tallies))
+
+
+def _lookups(summary: DataFrame) -> list[DataFrame]:
+    """The medians and the donor names, each with a size that the planner knows."""
+    fees, names = summary.dropna(subset=_FEE_KEYS[0]), summary.dropna(subset=_NAME_KEYS)
+    if not fits_broadcast(summary):
+        lookups = [median_fees(fees), donor_names(names)]
+        return concurrently(summary.sparkSession, [partial(materialize, t) for t in lookups])
+    # A summary this small is finished by one task, on its way to being broadcast.
+    median = F.percentile("session_fee", 0.5, F.col("frequency"))
+    medians = M.named(median=median, has_donors=F.lit(True))
+    greatest = F.array_max(F.collect_list("therapist_name")).alias("donor_name")
+    return [
+        fees.coalesce(1).groupBy("appointment_type").agg(*medians),
+        names.coalesce(1).groupBy("therapist_id").agg(greatest),
+    ]
+
+
 def clean_appointments(
     raw: DataFrame, strict: bool = False, name_order: Sequence[str] = ()
 ) -> DataFrame:
     """Apply all six rules and add the derived columns.
 
-    The two lookups are computed right away, from a few columns each, so that their real size
-    decides how they are joined. Whole rows are then shuffled a single time, by all their
-    values, which spreads even the busiest patient or therapist evenly.
+    Fees and names are counted right away, in one pass over a few columns, so that the real size of
+    the lookups decides how they are joined. Whole rows are then shuffled a single time, by all
+    their values, which spreads even the busiest patient or therapist evenly.
     """
     require_columns(raw.columns, [*schemas.RAW_COLUMNS, *name_order], "The appointment table")
-    dated = normalize_dates(nan_to_null(raw), strict=strict)
-    screened = screen(dated)
-    medians, donors = concurrently(
-        raw.sparkSession,
-        [
-            lambda: materialize(median_fees(fee_counts(dated))),
-            lambda: materialize(donor_names(screened, order_by=name_order)),
-        ],
-    )
+    raw = nan_to_null(raw)
+    screened = screen(normalize_dates(raw, strict=strict))
+    medians, donors = _lookups(_summary(raw))
+    if name_order:
+        donors = materialize(donor_names(screened, order_by=name_order))
     return repair(screened, medians, donors)
 
 
 def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """How many rows each rule touched, as (metric, row_count).
 
-    Each defect is counted among the rows that reach its rule. Pass the stored ``cleaned`` table
-    to avoid cleaning again.
+    Each defect is counted among the rows that reach its rule, in the pass that also gathers the
+    lookups. Pass the stored ``cleaned`` table to avoid the second pass, which finds the duplicates.
     """
-    cleaned = clean_appointments(raw) if cleaned is None else cleaned
-    marked = nan_to_null(raw).select(
-        *M.named(is_dated=parse_date(F.col("appointment_date")).isNotNull(), **defect_tests())
-    )
-    is_dated = F.col("is_dated")
-    is_kept = is_dated & ~F.col("invalid_ages")
+    require_columns(raw.columns, schemas.RAW_COLUMNS, "The appointment table")
+    is_dated, is_kept = F.col("is_dated"), F.col("is_kept")
     counted = {
         "rows_before": M.rows(),
         "unreadable_dates": F.count_if(~is_dated),
@@ -214,7 +252,11 @@ def cleaning_audit(raw: DataFrame, cleaned: DataFrame | None = None) -> DataFram
         "missing_names": F.count_if(is_kept & F.col("missing_names")),
         "invalid_scores": F.count_if(is_kept & F.col("invalid_scores")),
     }
-    counts = marked.agg(*M.named(**counted, kept=F.count_if(is_kept)))
+    raw = nan_to_null(raw)
+    summary = _summary(raw, *M.named(**counted, kept=F.count_if(is_kept)))
+    if cleaned is None:
+        cleaned = repair(screen(normalize_dates(raw)), *_lookups(summary))
+    counts = summary.filter("is_fee").agg(*[M.total(n).alias(n) for n in [*counted, "kept"]])
     after = F.col("rows_after")
     figures = counts.withColumn("rows_after", cleaned.agg(M.rows()).scalar()).select(
         *counted,

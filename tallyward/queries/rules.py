@@ -7,6 +7,10 @@ from tallyward.queries.inputs import clinic_data
 from tallyward.sources.tables import read_table
 
 
+def _without_nan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.nan_to_null(read_table(spark, data_dir, "clinic_raw"))
+
+
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw appointments that have a readable date, with that date typed."""
     return cleaning.normalize_dates(read_table(spark, data_dir, "clinic_raw"))
@@ -34,7 +38,7 @@ def null_unattended_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw appointments with each identical row once."""
-    return cleaning.drop_exact_duplicates(read_table(spark, data_dir, "clinic_raw"))
+    return cleaning.drop_exact_duplicates(_without_nan(spark, data_dir))
 
 
 def add_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def add_age_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def add_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw appointments with the fee that was collected."""
-    return features.add_revenue(read_table(spark, data_dir, "clinic_raw"))
+    return features.add_revenue(_without_nan(spark, data_dir))
 
 
 def add_weekend_flag(spark: SparkSession, data_dir: str) -> DataFrame:

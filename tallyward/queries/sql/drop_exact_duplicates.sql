@@ -1 +1 @@
-SELECT DISTINCT * FROM clinic_raw
+SELECT DISTINCT * FROM {{raw_without_nan}}

@@ -9,7 +9,7 @@ import pytest
 
 from tallyward import schemas
 from tallyward.errors import MissingInputError, SchemaError, UnreadableDateError
-from tallyward.operators import catalogue, cleaning, finance, staff
+from tallyward.operators import catalogue, cleaning, features, finance, staff
 from tallyward.operators.totals import exact_medians
 from tallyward.plans.cleaning import CLEANED_CSV, DATE_QUARANTINE, load_cleaned, run_cleaning
 from tallyward.queries.statements import statement
@@ -149,6 +149,27 @@ def test_rows_are_shuffled_once_and_never_sorted(spark, awkward_dir):
     assert "HashAggregate" in below_the_sorts
 
 
+def test_the_raw_table_is_scanned_twice_with_one_date_parse_each(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def recorded(table):
+        plans.append(explained(table, "formatted"))
+        return materialize(table)
+
+    monkeypatch.setattr(cleaning, "materialize", recorded)
+    raw = read_table(spark, awkward_dir, "clinic_raw")
+    recorded(catalogue.department_performance(cleaning.clean_appointments(raw)))
+    recorded(cleaning.cleaning_audit(raw))
+    assert [plan.count("clinic_raw.parquet") for plan in plans] == [1] * 4
+    assert [plan.count("regexp_replace") for plan in plans] == [1] * 4
+
+
+def test_a_null_date_has_no_calendar_labels(spark):
+    days = frame(spark, schemas.schema(appointment_date=schemas.DATE), [[None]])
+    labelled = features.add_dashboard_calendar(features.add_calendar(materialize(days)))
+    assert set(labelled.first()) == {None}
+
+
 def test_strict_rule_names_the_unreadable_date(spark):
     with pytest.raises(Exception, match="Unreadable appointment_date: TBC"):
         cleaning.normalize_dates(raw_frame(spark, {"appointment_date": "TBC"}), strict=True).count()

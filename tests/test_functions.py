@@ -36,6 +36,9 @@ FAST, STANDARD, DELAYED = "0-3 Days (Fast)", "4-7 Days (Standard)", "8+ Days (De
 
 CASES = [
     (dates.parse_date, TEXT, DATES | dict.fromkeys(NOT_DATES)),
+    (dates.month_name, INT, {1: "January", 12: "December", None: None}),
+    (dates.month_abbreviation, INT, {2: "Feb", None: None}),
+    (dates.day_name, INT, {1: "Monday", 7: "Sunday", None: None}),
     (bands.age_group, INT, {5: "18-25", 25: "18-25", 26: "26-35", 55: "46-55", None: "56+"}),
     (bands.wait_bucket, INT, {-1: FAST, 3: FAST, 4: STANDARD, 8: DELAYED, None: DELAYED}),
     (bands.invoice_age_bucket, INT, {-5: "0-30", 31: "31-60", 91: "91+", None: "Undated"}),

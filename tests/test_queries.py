@@ -4,6 +4,8 @@ from functools import partial
 
 import pytest
 
+from tallyward.operators.cleaning import clean_appointments
+from tallyward.queries import inputs
 from tallyward.queries.listing import all_queries
 from tallyward.queries.statements import has_statement, statement
 from tallyward.session import concurrently
@@ -25,6 +27,15 @@ def test_query_matches_its_statement(spark, name, supplied_dir, awkward_dir, emp
     concurrently(spark, [partial(check, folder) for folder in folders])
 
 
+def test_flat_queries_straight_from_the_raw_table(spark, awkward_dir, monkeypatch):
+    def check(name):
+        assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+
+    monkeypatch.setattr(inputs, "clean_appointments", clean_appointments)
+    names = ["department_performance", "top_therapists", "filtered_appointments", "financial_pivot"]
+    concurrently(spark, [partial(check, name) for name in names])
+
+
 def test_inexact_queries_accept_empty_tables(spark, empty_dir):
     def rows(name):
         return QUERIES[name](spark, empty_dir).collect()
