@@ -5,19 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyward import schemas
-from tallyward.errors import UnreadableDateError
+from tallyward.errors import StorageError, UnreadableDateError
 from tallyward.operators.cleaning import clean_appointments, unreadable_dates
 from tallyward.session import concurrently
 from tallyward.sources.csv import write_csv
+from tallyward.sources.storage import exists
 from tallyward.sources.tables import read_stored, require_columns, write_table
 
 CLEANED_TABLE = "clean_appointments"
 CLEANED_CSV = "clean_appointments_csv"
 DATE_QUARANTINE = "unreadable_dates"
+DELIVERIES = "deliveries"
+
+
+def _require_no_deliveries(spark: SparkSession, folder: str) -> None:
+    if exists(spark, f"{folder}/{DELIVERIES}/log/*"):
+        raise StorageError(
+            f"The cleaned table in {folder} is kept by deliveries, and replacing it would lose "
+            "them; add these rows as a delivery or use another folder"
+        )
 
 
 def store_cleaned(cleaned: DataFrame, folder: str) -> DataFrame:
     """Replace the cleaned table, partitioned by year, and return it as stored."""
+    _require_no_deliveries(cleaned.sparkSession, folder)
     return write_table(cleaned, f"{folder}/{CLEANED_TABLE}", partition_by=["year"])
 
 
@@ -38,6 +49,7 @@ def run_cleaning(
     In ``strict`` mode such rows stop the job before the previous cleaned table is touched.
     """
     require_columns(raw.columns, schemas.RAW_COLUMNS, "The appointment table")
+    _require_no_deliveries(raw.sparkSession, folder)
     quarantine_path = f"{folder}/{DATE_QUARANTINE}"
 
     def quarantine() -> DataFrame:

@@ -8,20 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward import schemas
+from tallyward.errors import StorageError
 from tallyward.functions import dates
+from tallyward.functions.digests import DIGEST, row_digest
 from tallyward.operators import cleaning
+from tallyward.operators.features import add_reporting_columns
 from tallyward.operators.totals import union_all
-from tallyward.plans.cleaning import CLEANED_TABLE, DATE_QUARANTINE, load_cleaned
+from tallyward.plans.cleaning import CLEANED_TABLE, DATE_QUARANTINE, DELIVERIES, load_cleaned
 from tallyward.session import concurrently
 from tallyward.sources import storage
 from tallyward.sources.tables import conform, write_table
 
 _STAGED = "_STAGED"
 _APPLIED = "_APPLIED"
+_REPAIRED = "repaired"
+_LAYOUT = ("year", "month_num", "part")
 
 # What is kept of each delivery. A period is a month, such as 202403.
 _PARTS = {
-    "rows": schemas.schema(schemas.DATED_APPOINTMENTS, period=schemas.INT),
+    "rows": schemas.schema(
+        schemas.DATED_APPOINTMENTS, digest=DIGEST, is_sound=schemas.FLAG, period=schemas.INT
+    ),
     "fees": schemas.schema(
         appointment_type=schemas.TEXT, session_fee=schemas.DOUBLE, frequency=schemas.LONG
     ),
@@ -32,22 +39,34 @@ _PARTS = {
 }
 
 
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("digest", row_digest(schemas.DATED_APPOINTMENTS.names))
+
+
+def _not_among(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Only digests of the history are read, and they stay in place if the rows are few."""
+    repeats = history.select("digest").join(rows.select("digest"), "digest", "left_semi")
+    return rows.join(repeats, "digest", "left_anti").select(*schemas.CLINIC_DATA.names)
+
+
 class IncrementalCleaner:
-    """Maintains the cleaned table of ``folder``, rewriting only the months that change.
+    """Maintains the cleaned table of ``folder``, and never rewrites a row that needed no repair.
 
-    A delivery is first staged: its screened but unrepaired rows, its fee counts and names, and
-    a list of which months need which median or name. Medians and names are merged from those
-    small summaries, never from the history. A month is rewritten if it gained rows, or if it
-    holds a repair whose median or name has moved.
+    Each month of the table has a part per delivery, with the sound rows that the delivery was first
+    to bring, and one part with all repaired rows. That small part is rewritten if the month gains
+    rows, or if it holds a repair whose median or name has moved.
 
-    Staged data never changes, and a delivery is marked applied only after its months are
-    written. After a stop at any point, the next call therefore finishes the work.
+    A delivery is first staged: its distinct screened rows with their digests, its fee counts and
+    names, and a list of which months need which median or name. Medians and names are merged from
+    those small summaries, never from the history. Staged data never changes, and a delivery is
+    marked applied only after it is written, so after a stop the next call finishes the work.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        self._staging = f"{folder}/deliveries"
+        self._staging = f"{folder}/{DELIVERIES}"
+        self._table = f"{folder}/{CLEANED_TABLE}"
 
     def applied(self) -> list[str]:
         """Names of the deliveries that the cleaned table contains."""
@@ -58,16 +77,24 @@ class IncrementalCleaner:
         return load_cleaned(self.spark, self.folder)
 
     def apply(self, name: str, raw: DataFrame) -> list[int]:
-        """Merge a named delivery unless it is already in; return the periods rewritten."""
+        """Merge a named delivery unless it is already in; return the periods that changed."""
         storage.require_plain_name(name)
-        if name not in self._marked(_STAGED):
+        staged = self._marked(_STAGED)
+        if not staged and storage.exists(self.spark, f"{self._table}/*"):
+            raise StorageError(
+                f"{self._table} was not built from deliveries, so its raw rows are unknown; "
+                "use another folder and add those rows there as the first delivery"
+            )
+        periods = self._finish_staged()
+        if name not in staged:
             self._stage(name, conform(raw, schemas.CLINIC_RAW, f"Delivery {name}"))
-        done = self.applied()
-        waiting = sorted(set(self._marked(_STAGED)) - set(done))
-        if not waiting:
-            return []
-        periods = self._rewrite(done, waiting)
-        for delivery in waiting:
+            periods += self._finish_staged()
+        return sorted(set(periods))
+
+    def _finish_staged(self) -> list[int]:
+        periods = []
+        for delivery in sorted(set(self._marked(_STAGED)) - set(self.applied())):
+            periods += self._rewrite(self.applied(), delivery)
             self._mark(delivery, _APPLIED)
         return periods
 
@@ -88,8 +115,11 @@ class IncrementalCleaner:
 
     def _stage(self, name: str, raw: DataFrame) -> None:
         dated = cleaning.normalize_dates(cleaning.nan_to_null(raw))
-        rows = cleaning.screen(dated).withColumn("period", dates.period("appointment_date"))
         tests = cleaning.defect_tests()
+        is_damaged = (tests["negative_fees"] | tests["missing_names"]).eqNullSafe(True)
+        placed = {"is_sound": ~is_damaged, "period": dates.period("appointment_date")}
+        distinct = _with_digest(cleaning.screen(dated).distinct()).withColumns(placed)
+        rows = write_table(distinct, self._path("rows", name), list(placed))
         needs = rows.select(
             "period",
             F.when(tests["negative_fees"], F.col("appointment_type")).alias("appointment_type"),
@@ -101,8 +131,7 @@ class IncrementalCleaner:
             "needs": needs.distinct(),
             DATE_QUARANTINE: cleaning.unreadable_dates(raw),
         }
-        writes = [partial(write_table, rows, self._path("rows", name), ["period"])]
-        writes += [partial(write_table, t, self._path(part, name)) for part, t in summaries.items()]
+        writes = [partial(write_table, t, self._path(part, name)) for part, t in summaries.items()]
         concurrently(self.spark, writes)
         self._mark(name, _STAGED)
 
@@ -116,30 +145,44 @@ class IncrementalCleaner:
         ]
 
     def _stale_periods(
-        self, done: Sequence[str], waiting: Sequence[str], lookups: Sequence[DataFrame]
+        self, done: Sequence[str], delivery: str, lookups: Sequence[DataFrame]
     ) -> list[int]:
-        """The months to rewrite. The calendar bounds this list, whatever the data's size."""
-        stale = [self._part("needs", waiting)]
-        if done and len(waiting) > 1:
-            # A stopped run may have left repairs from lookups that were never recorded.
-            stale.append(self._part("needs", done))
-        elif done:
-            for now, before in zip(lookups, self._lookups(done), strict=True):
-                key = now.columns[0]
-                stale.append(self._part("needs", done).join(now.subtract(before), key, "left_semi"))
+        """The months that change. The calendar bounds this list, whatever the data's size."""
+        stale = [self._part("needs", [delivery])]
+        for now, before in zip(lookups, self._lookups(done) if done else []):
+            key = now.columns[0]
+            stale.append(self._part("needs", done).join(now.subtract(before), key, "left_semi"))
         return sorted(row.period for row in union_all(stale).select("period").distinct().collect())
 
-    def _rewrite(self, done: Sequence[str], waiting: Sequence[str]) -> list[int]:
-        deliveries = [*done, *waiting]
-        lookups = concurrently(
-            self.spark, [partial(storage.materialize, t) for t in self._lookups(deliveries)]
-        )
-        periods = self._stale_periods(done, waiting, lookups)
-        rows = self._part("rows", deliveries).filter(F.col("period").isin(periods))
-        write_table(
-            cleaning.repair(rows, *lookups),
-            f"{self.folder}/{CLEANED_TABLE}",
-            partition_by=["year", "month_num"],
-            keep_other_partitions=bool(done),
-        )
+    def _rewrite(self, done: Sequence[str], delivery: str) -> list[int]:
+        deliveries = [*done, delivery]
+        with storage.Scratch() as scratch:
+            writes = [partial(scratch.write, table) for table in self._lookups(deliveries)]
+            lookups = concurrently(self.spark, writes)
+            periods = self._stale_periods(done, delivery, lookups)
+
+            def rows(names: Sequence[str], is_sound: bool) -> DataFrame:
+                wanted = (F.col("is_sound") == is_sound) & F.col("period").isin(periods)
+                return self._part("rows", names).filter(wanted)
+
+            added = add_reporting_columns(rows([delivery], True))
+            if done:
+                added = _not_among(added, rows(done, True))
+            mended = scratch.write(_with_digest(cleaning.repair(rows(deliveries, False), *lookups)))
+            repaired = scratch.write(_not_among(mended, rows(deliveries, True)))
+            parts = [
+                table.select(*schemas.CLINIC_DATA.names, F.lit(part).alias("part"))
+                for part, table in {f"from-{delivery}": added, _REPAIRED: repaired}.items()
+            ]
+            write_table(union_all(parts), self._table, _LAYOUT, keep_other_partitions=bool(done))
+            if done:
+                self._empty_stale_repairs(periods, repaired)
         return periods
+
+    def _empty_stale_repairs(self, periods: Sequence[int], repaired: DataFrame) -> None:
+        """Writing replaces only the parts that have rows, but sound rows may have ousted all."""
+        filled = repaired.select(dates.period("appointment_date")).distinct().collect()
+        for period in set(periods) - {period for (period,) in filled}:
+            path = f"{self._table}/year={period // 100}/month_num={period % 100}/part={_REPAIRED}"
+            if storage.exists(self.spark, path):
+                write_table(repaired.drop(*_LAYOUT).filter(F.lit(False)), path)

@@ -150,16 +150,15 @@ class Refresh:
         if stage == "clean":
             raw = intake.load_intake(spark, folder).accepted
             cleaned = cleaning.run_cleaning(raw, folder, self.strict, name_order=LINE_KEY)
-            return {cleaning.CLEANED_TABLE: cleaned}
+            undated = read_stored(spark, f"{folder}/{cleaning.DATE_QUARANTINE}", raw.schema)
+            return {cleaning.CLEANED_TABLE: cleaned, cleaning.DATE_QUARANTINE: undated}
         if stage == "audit":
             raw = intake.load_intake(spark, folder).accepted
             audit = cleaning_audit(raw, cleaning.load_cleaned(spark, folder))
             return {AUDIT_TABLE: write_table(audit, f"{folder}/{AUDIT_TABLE}")}
         if stage == "export":
             cleaned = cleaning.load_cleaned(spark, folder)
-            exports.export_flat(cleaned, folder)
-            # The export has a row for each cleaned row, and those are far cheaper to count.
-            return {exports.FLAT_EXPORT: cleaned}
+            return {exports.FLAT_EXPORT: exports.export_flat(cleaned, folder)}
         if stage == "workbook":
             return reports.management_workbook(spark, folder, self.years, with_detail=False)
         return {reports.INSIGHT_TABLE: reports.insight_report(spark, folder)}

@@ -1,8 +1,12 @@
 """The incrementally cleaned table stays equal to a full rebuild."""
 
+from pathlib import Path
+
 import pytest
 
+from tallyward.errors import StorageError
 from tallyward.operators.cleaning import clean_appointments
+from tallyward.plans.cleaning import CLEANED_TABLE, load_cleaned, run_cleaning
 from tallyward.plans.incremental import IncrementalCleaner
 from tests.support import assert_same_rows, raw_frame
 
@@ -48,3 +52,35 @@ def test_a_stopped_delivery_is_finished_by_the_next_one(spark, folder, monkeypat
     restarted = IncrementalCleaner(spark, folder)
     restarted.apply("cheap", raw_frame(spark, cheap))
     assert_same_rows(restarted.read(), clean_appointments(raw_frame(spark, *HISTORY, dear, cheap)))
+
+
+def test_a_moved_median_leaves_the_files_of_sound_rows_alone(spark, folder):
+    def sound_files():
+        files = Path(folder, CLEANED_TABLE).glob("*/*/part=from-history/*.parquet")
+        return {file: file.stat().st_mtime_ns for file in files}
+
+    cleaner, rows = IncrementalCleaner(spark, folder), []
+    # The repaired fee is 200, then equal to a sound row's 300, and then 400.
+    for name, fees in {"history": [-1, 100, 300], "equal": [500], "apart": [500]}.items():
+        before = sound_files()
+        delivery = [{"session_fee": fee} for fee in fees]
+        rows += delivery
+        cleaner.apply(name, raw_frame(spark, *delivery))
+        assert_same_rows(cleaner.read(), clean_appointments(raw_frame(spark, *rows)))
+        assert sound_files() and before in ({}, sound_files())
+
+
+def test_a_full_clean_and_deliveries_never_destroy_each_other(spark, tmp_path):
+    history, late = raw_frame(spark, *HISTORY), raw_frame(spark, {})
+    cleaned, delivered = str(tmp_path / "cleaned"), str(tmp_path / "delivered")
+
+    run_cleaning(history, cleaned, with_csv=False)
+    with pytest.raises(StorageError, match="not built from deliveries"):
+        IncrementalCleaner(spark, cleaned).apply("late", late)
+
+    IncrementalCleaner(spark, delivered).apply("history", history)
+    with pytest.raises(StorageError, match="kept by deliveries"):
+        run_cleaning(late, delivered)
+
+    assert load_cleaned(spark, cleaned).count() == len(HISTORY)
+    assert_same_rows(load_cleaned(spark, delivered), load_cleaned(spark, cleaned))

@@ -36,6 +36,7 @@ def test_refresh_resumes_after_a_failure(spark, tmp_path, folder, monkeypatch, c
     outcomes = {outcome.stage: outcome for outcome in refresh.from_files(str(uploads))}
     assert (outcomes["clean"].status, outcomes["workbook"].status) == ("skipped", "done")
     assert outcomes["ingest"].row_counts == {"accepted": 4, "quarantined": 1}
+    assert outcomes["clean"].row_counts == {"clean_appointments": 3, "unreadable_dates": 1}
     tables = refresh.tables()
     assert len(tables) == 12
     assert_same_rows(
