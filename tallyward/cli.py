@@ -17,7 +17,7 @@ from tallyward.plans.refresh import STAGES, Refresh
 from tallyward.queries.listing import all_queries
 from tallyward.session import get_session
 from tallyward.sources import storage, tables
-from tallyward.sources.csv import write_csv
+from tallyward.sources.csv import read_csv, write_csv
 from tallyward.streaming import balances, feeds, intake, kpis, unbilled
 
 Arguments = argparse.Namespace
@@ -75,18 +75,25 @@ def _refresh(args: Arguments) -> None:
         print(f"{outcome.stage:9}{outcome.status:8}{outcome.seconds:7.1f}s  {counts}")
 
 
+def _raw(args: Arguments) -> DataFrame:
+    spark = get_session()
+    guessed = "csv" if args.raw.rstrip("/").lower().endswith(".csv") else "parquet"
+    if (args.raw_format or guessed) == "parquet":
+        return tables.read_parquet(spark, args.raw, "clinic_raw")
+    # Parsed once, so that a mistyped value stops the job before any table is replaced.
+    return storage.materialize(read_csv(spark, args.raw, schemas.CLINIC_RAW))
+
+
 def _clean(args: Arguments) -> None:
-    """Clean a Parquet table of raw appointments, replacing the cleaned table."""
-    raw = tables.read_parquet(get_session(), args.raw, "clinic_raw")
-    cleaned = cleaning.run_cleaning(raw, args.folder, args.strict, with_csv=not args.no_csv)
+    """Clean a Parquet or headed CSV table of raw appointments, replacing the cleaned table."""
+    cleaned = cleaning.run_cleaning(_raw(args), args.folder, args.strict, with_csv=not args.no_csv)
     print(f"{cleaned.count()} cleaned appointments")
 
 
 def _add_delivery(args: Arguments) -> None:
     """Merge a delivery of raw appointments into the incrementally cleaned table."""
-    spark = get_session()
-    raw = tables.read_parquet(spark, args.raw, "clinic_raw")
-    print(f"Months rewritten: {IncrementalCleaner(spark, args.folder).apply(args.name, raw)}")
+    cleaner = IncrementalCleaner(get_session(), args.folder)
+    print(f"Months changed: {cleaner.apply(args.name, _raw(args))}")
 
 
 def _reports(args: Arguments) -> None:
@@ -157,7 +164,7 @@ _REQUIRED_OPTIONS = {
     "tables": "a folder of input tables, each named <table>.parquet",
     "uploads": "a CSV file, a folder of them or a pattern",
     "extracts": "a folder with patients.csv, clinicians.csv and the other extracts",
-    "raw": "Parquet files of raw appointments",
+    "raw": "Parquet or headed CSV files of raw appointments, with their columns in any order",
     "billing": "Parquet files of the opening invoices",
     "updates": "Parquet files of invoice changes",
     "name": "a name for this delivery or run; repeating a name changes nothing",
@@ -194,7 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     clean.add_argument("--no-csv", action="store_true", help="skip the CSV copy of the table")
     for options in (refresh, clean):
         options.add_argument("--strict", action="store_true", help="fail on an unreadable date")
-    command("add-delivery", _add_delivery, "raw", "name", "folder")
+    for options in (clean, command("add-delivery", _add_delivery, "raw", "name", "folder")):
+        options.add_argument("--raw-format", choices=_WRITERS, help="by default, as the path ends")
     dashboard = command("dashboard", _dashboard, "folder")
     for dimension, kind in {"years": _year, "cities": str, "departments": str}.items():
         dashboard.add_argument(f"--{dimension}", nargs="*", type=kind, default=())

@@ -1,7 +1,7 @@
 """Pricing appointments, ordering changes to invoices and ageing what is still owed."""
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,15 +68,15 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return updates.groupBy("invoice_id").agg(latest).select("invoice_id", "latest.*")
 
 
-def effective_updates(versions: DataFrame, updates: DataFrame) -> DataFrame:
-    """The :func:`latest_updates` that are newer than the stored version of their invoice."""
-    applied = versions.filter(F.col("changed_at").isNotNull()).select(
-        "invoice_id", F.struct("changed_at", "update_id").alias("applied")
-    )
-    is_newer = F.col("applied").isNull() | (F.struct("changed_at", "update_id") > F.col("applied"))
-    return (
-        latest_updates(updates).join(applied, "invoice_id", "left").filter(is_newer).drop("applied")
-    )
+def effective_updates(versions: Iterable[DataFrame], updates: DataFrame) -> DataFrame:
+    """The :func:`latest_updates` that are newer than their invoice in every part of a table."""
+    version = F.struct("changed_at", "update_id")
+    is_outdated = (F.col("invoice_id") == F.col("stored_id")) & (version <= F.col("stored"))
+    effective = latest_updates(updates)
+    for part in versions:
+        stored = part.filter(F.col("changed_at").isNotNull()).select("invoice_id", version)
+        effective = effective.join(stored.toDF("stored_id", "stored"), is_outdated, "left_anti")
+    return effective
 
 
 def pending(invoices: DataFrame) -> DataFrame:

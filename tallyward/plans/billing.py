@@ -27,10 +27,11 @@ def billing_run(
     billed by a later run once the rate card covers them.
     """
     priced = billing.derive_invoices(appointments, fee_adjustments, rates)
-    issued = UpsertTable(
-        priced.sparkSession, f"{folder}/{ISSUED_TABLE}", priced.schema, ["appointment_id"]
-    )
-    issued.commit(run_name, priced.join(issued.read(), "appointment_id", "left_anti"))
+    spark, path = priced.sparkSession, f"{folder}/{ISSUED_TABLE}"
+    issued = UpsertTable(spark, path, priced.schema, ["appointment_id"], bucketed=True)
+    for part in issued.parts():
+        priced = priced.join(part, "appointment_id", "left_anti")
+    issued.commit(run_name, priced)
     write_table(billing.unpriced_appointments(appointments, rates), f"{folder}/{RATE_QUARANTINE}")
     return issued.read()
 
@@ -47,9 +48,8 @@ class InvoiceTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.versions = UpsertTable(
-            spark, f"{folder}/{INVOICE_TABLE}", schemas.BILLING_UPDATES, ["invoice_id"]
-        )
+        path, schema = f"{folder}/{INVOICE_TABLE}", schemas.BILLING_UPDATES
+        self.versions = UpsertTable(spark, path, schema, ["invoice_id"], bucketed=True)
 
     def open(self, invoices: DataFrame) -> None:
         """Store the invoices as they were before any update. Later calls change nothing."""
@@ -58,12 +58,14 @@ class InvoiceTable:
             "changed_at": F.lit(None).cast(schemas.TIMESTAMP),
             "is_void": F.lit(False),
         }
+        if self.versions.has(OPENING):
+            return
         rows = invoices.distinct().withColumns(never_updated)
         self.versions.commit(OPENING, rows.join(self.versions.read(), "invoice_id", "left_anti"))
 
     def merge(self, delivery: str, updates: DataFrame) -> None:
         """Apply a named delivery wholly or not at all. Only the changed invoices are written."""
-        self.versions.commit(delivery, billing.effective_updates(self.versions.read(), updates))
+        self.versions.commit(delivery, billing.effective_updates(self.versions.parts(), updates))
 
     def read(self) -> DataFrame:
         """The current invoices."""

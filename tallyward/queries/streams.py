@@ -22,7 +22,7 @@ def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provisional monthly volume, revenue and attendance alerts per department."""
     folder = new_folder(spark, "stream-kpis")
     kpis.start_monthly_kpis(_feed(spark, data_dir, "clinic_raw"), folder).awaitTermination()
-    return kpis.kpi_table(spark, folder).read()
+    return kpis.KpiTable(spark, folder).read()
 
 
 def stream_invoice_balances(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,12 @@ def _matches(spark: SparkSession, pattern: str):
     return file_system.globStatus(location) or []
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether anything matches the path or glob pattern."""
     return len(_matches(spark, pattern)) > 0
@@ -95,6 +101,19 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+class WrittenFiles:
+    """The data files that a write has just produced, remembered so that it can take them back."""
+
+    def __init__(self, spark: SparkSession, table_path: str) -> None:
+        self._file_system, _ = _locate(spark, table_path)
+        self._files = _matches(spark, f"{table_path}/part-*")
+
+    def remove(self) -> None:
+        """Delete exactly those files. The folder and its markers stay."""
+        for status in self._files:
+            self._file_system.delete(status.getPath(), False)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -1,8 +1,10 @@
 """A keyed Parquet table that takes inserts, updates and deletes without being rewritten."""
 
+import operator
 import posixpath
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,21 +12,14 @@ from pyspark.sql import types as T
 
 from tallyward import schemas
 from tallyward.sources import storage
+from tallyward.sources.buckets import read_bucketed, write_bucketed
 from tallyward.sources.tables import is_complete, write_table
 
 DELETED = "is_deleted"
 
 
-def _unchanged(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    changed = changes.select([F.col(key).alias(f"changed_{key}") for key in keys])
-    same_key = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in keys]
-    return current.join(changed, same_key, "left_anti")
-
-
-def apply_changes(current: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``current`` with each key of ``changes`` replaced, added or, if so marked, removed."""
-    kept = changes.filter(~F.col(DELETED)) if DELETED in changes.columns else changes
-    return _unchanged(current, changes, keys).unionByName(kept.select(current.columns))
+def _generation(commit: str) -> int:
+    return int(posixpath.basename(posixpath.dirname(commit)))
 
 
 @dataclass(frozen=True)
@@ -36,6 +31,9 @@ class UpsertTable:
     is repeated under the same name is skipped. After ``compact_after`` change sets, the next
     commit starts a new generation with a full snapshot. Older generations are no longer read.
 
+    A table that grows with the data should be ``bucketed``. Its snapshot is then laid out by key,
+    and neither a read nor a join to its :meth:`parts` shuffles it. Its keys must not be null.
+
     One writer at a time is assumed.
     """
 
@@ -44,6 +42,8 @@ class UpsertTable:
     schema: T.StructType
     keys: Sequence[str]
     compact_after: int = 16
+    bucketed: bool = False
+    _written: dict[int, list[storage.WrittenFiles]] = field(default_factory=dict, init=False)
 
     def has(self, name: str) -> bool:
         """Whether a commit of this name has been completed."""
@@ -52,6 +52,10 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
+        return reduce(lambda a, b: a.unionByName(b), self.parts())
+
+    def parts(self) -> list[DataFrame]:
+        """The current rows in disjoint parts. Unlike their union, each keeps the layout by key."""
         return self._resolve(self._live_commits())
 
     def commit(self, name: str, changes: DataFrame) -> None:
@@ -66,16 +70,49 @@ class UpsertTable:
         if not commits:
             self._write(changes.filter(~F.col(DELETED)).drop(DELETED), 0, 0, name)
             return
-        generation = int(posixpath.basename(posixpath.dirname(commits[0])))
+        generation = _generation(commits[0])
         if len(commits) <= self.compact_after:
             self._write(changes, generation, len(commits), name)
         else:
             with storage.materialized(changes) as stored:
-                rows = apply_changes(self._resolve(commits), stored, self.keys)
-                self._write(rows, generation + 1, 0, name)
+                self._write(self.with_changes(stored), generation + 1, 0, name)
+            self.expire()
+
+    def with_changes(self, changes: DataFrame) -> DataFrame:
+        """The rows that the table would have after a commit of changes with ``is_deleted``."""
+        kept = changes.filter(~F.col(DELETED)).select(self.schema.names)
+        return self._unchanged(self.read(), changes).unionByName(kept)
+
+    def expire(self, keep: int = 1) -> None:
+        """Remove the data of superseded generations, except the last ``keep`` for their readers.
+
+        Only files that this very object wrote are removed. The markers stay, since they record
+        which commits were applied.
+        """
+        for generation in sorted(self._written):
+            if generation < _generation(self._live_commits()[0]) - keep:
+                for files in self._written.pop(generation):
+                    files.remove()
+
+    def _bucket_note(self, generation: int) -> str:
+        return f"{self.folder}/{generation:08d}/_buckets"
 
     def _write(self, rows: DataFrame, generation: int, position: int, name: str) -> None:
-        write_table(rows, f"{self.folder}/{generation:08d}/{position:04d}-{name}")
+        path = f"{self.folder}/{generation:08d}/{position:04d}-{name}"
+        if self.bucketed and position == 0:
+            buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+            storage.write_note(self.spark, self._bucket_note(generation), buckets)
+            write_bucketed(rows, path, self.keys, int(buckets))
+        else:
+            write_table(rows, path)
+        self._written.setdefault(generation, []).append(storage.WrittenFiles(self.spark, path))
+
+    def _unchanged(self, current: DataFrame, changes: DataFrame) -> DataFrame:
+        changed = changes.select([F.col(key).alias(f"changed_{key}") for key in self.keys])
+        # A null-safe comparison would hide from the planner that the join follows the buckets.
+        equal = operator.eq if self.bucketed else F.equal_null
+        same_key = [equal(F.col(key), F.col(f"changed_{key}")) for key in self.keys]
+        return current.join(changed, same_key, "left_anti")
 
     def _live_commits(self) -> list[str]:
         """The newest snapshot and the change sets after it, oldest first."""
@@ -86,20 +123,24 @@ class UpsertTable:
         markers = storage.find(self.spark, f"{generation}/*/{storage.SUCCESS_MARKER}")
         return [posixpath.dirname(marker) for marker in markers]
 
-    def _resolve(self, commits: list[str]) -> DataFrame:
-        snapshot = self.spark.read.schema(self.schema).parquet(*commits[:1])
-        if len(commits) <= 1:
+    def _resolve(self, commits: list[str]) -> list[DataFrame]:
+        plain = self.spark.read.schema(self.schema)
+        if not commits:
             # Stating that there are no rows lets the planner drop joins against a new table.
-            return snapshot if commits else snapshot.filter(F.lit(False))
+            return [plain.parquet().filter(F.lit(False))]
+        note = storage.read_note(self.spark, self._bucket_note(_generation(commits[0])))
+        if note:
+            snapshot = read_bucketed(self.spark, commits[0], self.schema, self.keys, int(note))
+        else:
+            snapshot = plain.parquet(commits[0])
+        if len(commits) == 1:
+            return [snapshot]
+
         reader = self.spark.read.schema(schemas.schema(self.schema, **{DELETED: schemas.FLAG}))
-        changes = reader.parquet(*commits[1:])
-        if len(commits) == 2:
-            return apply_changes(snapshot, changes, self.keys)
         # A commit's folder name starts with its position, and holds a key at most once.
         position = F.substring_index("_metadata.file_path", "/", -2).substr(1, 4)
+        changes = reader.parquet(*commits[1:]).withColumn("_position", position)
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_position"))
-        ranked = changes.withColumn("_position", position).withColumn(
-            "_rank", F.row_number().over(newest_first)
-        )
+        ranked = changes.withColumn("_rank", F.row_number().over(newest_first))
         latest = ranked.filter((F.col("_rank") == 1) & ~F.col(DELETED)).select(snapshot.columns)
-        return _unchanged(snapshot, changes, self.keys).unionByName(latest)
+        return [self._unchanged(snapshot, changes), latest]

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyward import schemas
+from tallyward.functions.measures import PENDING
 from tallyward.operators.billing import effective_updates, patient_balances, pending
-from tallyward.operators.joins import HotKeys
-from tallyward.plans.billing import OPENING, InvoiceTable, live_invoices
+from tallyward.operators.joins import skew_safe_join
+from tallyward.plans.billing import OPENING, InvoiceTable
 from tallyward.sources.storage import materialized
-from tallyward.sources.upserts import DELETED, UpsertTable, apply_changes
+from tallyward.sources.upserts import DELETED, UpsertTable
 from tallyward.streaming import feeds
 
 _SCHEMA = schemas.schema(
@@ -18,30 +19,41 @@ _SCHEMA = schemas.schema(
     pending_amount=schemas.MONEY_TOTAL,
     oldest_invoice_date=schemas.DATE,
 )
+_OWED = schemas.schema(
+    invoice_id=schemas.TEXT,
+    patient_id=schemas.TEXT,
+    final_amount=schemas.MONEY,
+    payment_status=schemas.TEXT,
+    invoice_date=schemas.DATE,
+)
 
 
 def balance_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The stored balances, one row per patient who owes something."""
-    return UpsertTable(spark, f"{folder}/balances", _SCHEMA, ["patient_id"])
-
+    return UpsertTable(spark, f"{folder}/balances", _SCHEMA, ["patient_id"], bucketed=True)
 
-def _owed(versions: DataFrame) -> DataFrame:
-    return pending(live_invoices(versions))
 
+def owed_changes(owed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes to invoices that were or become pending, with the ``former_patient``."""
+    touched = owed.join(changes, "invoice_id", "left_semi")
+    before = touched.select("invoice_id", F.col("patient_id").alias("former_patient"))
+    is_owed = ~F.col("is_void") & (F.col("payment_status") == PENDING) & F.isnotnull("patient_id")
+    return (
+        changes.join(before, "invoice_id", "left")
+        .filter(is_owed | F.isnotnull("former_patient"))
+        .select(*_OWED.names, "former_patient", (~is_owed.eqNullSafe(True)).alias(DELETED))
+    )
 
-def affected_patients(versions: DataFrame, changes: DataFrame) -> DataFrame:
-    """The patients for whom a changed invoice was or becomes pending."""
-    replaced = _owed(versions).join(changes, "invoice_id", "left_semi")
-    return replaced.unionByName(_owed(changes)).select("patient_id").dropna().distinct()
 
-
-def balance_changes(versions: DataFrame, changes: DataFrame, patients: DataFrame) -> DataFrame:
-    """The patients' balances after the changes. A patient with nothing left is marked deleted.
+def balance_changes(owed: UpsertTable, changes: DataFrame) -> DataFrame:
+    """The balances that :func:`owed_changes` alter. A patient with nothing left is deleted.
 
     They are recomputed from those patients' invoices, since an oldest date cannot be subtracted.
     """
-    owed = _owed(apply_changes(versions, changes, ["invoice_id"]))
-    theirs = HotKeys(versions, "patient_id").join(owed, patients, "left_semi")
+    either = F.explode(F.array("patient_id", "former_patient")).alias("patient_id")
+    patients = changes.select(either).dropna().distinct()
+    after = owed.with_changes(changes)
+    theirs = skew_safe_join(after, patients, "patient_id", "left_semi")
     balances = patients.join(patient_balances(theirs), "patient_id", "left")
     return balances.withColumn(DELETED, F.col("pending_invoices").isNull())
 
@@ -49,23 +61,31 @@ def balance_changes(versions: DataFrame, changes: DataFrame, patients: DataFrame
 def start_invoice_balances(
     billing: DataFrame, updates: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start from the invoices in ``billing`` and follow the stream of ``updates``."""
+    """Start from the invoices in ``billing`` and follow the stream of ``updates``.
+
+    A batch consults the invoice table once, for the versions of its own invoices. Balances come
+    from a narrow table that holds only the pending ones.
+    """
     spark = billing.sparkSession
     invoices, balances = InvoiceTable(spark, folder), balance_table(spark, folder)
-    invoices.open(billing)
-    balances.commit(OPENING, patient_balances(invoices.read()))
+    owed = UpsertTable(spark, f"{folder}/pending_invoices", _OWED, ["invoice_id"], bucketed=True)
+    if not balances.has(OPENING):
+        invoices.open(billing)
+        owed.commit(OPENING, pending(invoices.read()).dropna(subset="patient_id"))
+        balances.commit(OPENING, patient_balances(owed.read()))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         name = feeds.batch_name(batch_id)
         if invoices.versions.has(name):
             return
-        versions = invoices.versions.read()
         with (
-            materialized(effective_updates(versions, batch)) as changes,
-            materialized(affected_patients(versions, changes)) as patients,
+            materialized(effective_updates(invoices.versions.parts(), batch)) as changes,
+            materialized(owed_changes(owed.read(), changes)) as debts,
         ):
-            # Balances go first: until the invoices are committed, a replay finds the same changes.
-            balances.commit(name, balance_changes(versions, changes, patients))
+            # Each table is committed before those that it was derived from, so that a replay
+            # finds the same changes for whatever is still missing.
+            balances.commit(name, balance_changes(owed, debts))
+            owed.commit(name, debts)
             invoices.versions.commit(name, changes)
 
     writer = updates.writeStream.foreachBatch(apply_batch)

@@ -1,33 +1,37 @@
-"""A table to which a stream appends each distinct appointment row exactly once."""
+"""Passing on each distinct row of a stream once, and appending micro-batches to a table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyward import schemas
-from tallyward.functions import dates
-from tallyward.operators.joins import fits_broadcast
 from tallyward.sources import storage
+from tallyward.sources.tables import write_table
 
 
-def _period() -> Column:
-    return F.coalesce(dates.period(dates.parse_date(F.col("appointment_date"))), F.lit(0))
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each micro-batch that no earlier batch had. Needs the update mode.
+
+    A batch looks up its own rows in Spark's keyed state, so it never reads the history. There is no
+    watermark, since a repeat may come at any time. Unlike ``dropDuplicates``, an aggregation
+    reduces the copies of a row before the shuffle. The timestamp is that of the batch, which a
+    replay keeps, so a row is new exactly if it has been seen under a single one.
+    """
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(rows.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .filter("_is_new")
+        .drop("_is_new")
+    )
 
 
 @dataclass(frozen=True)
 class AppendOnceTable:
-    """Rows partitioned by the month of their appointment_date, then by micro-batch.
-
-    A repeat may come any time later, so no watermark could ever trim a state store, and a
-    streaming ``dropDuplicates`` sends all copies of a row to one task. Here the table itself is
-    the state. A batch is reduced to its distinct rows before the shuffle, and compared only
-    with the months that it touches. Rows without a readable date share period 0.
-
-    A batch is visible once its marker is written. A replay overwrites only its own folders.
-    """
+    """A folder per micro-batch, visible once its marker is written. A replay adds nothing."""
 
     spark: SparkSession
     folder: str
@@ -39,45 +43,18 @@ class AppendOnceTable:
         marker = storage.find_last(self.spark, f"{self.folder}/_batches/*")
         return int(marker.rpartition("/")[2]) if marker else -1
 
-    def periods_of(self, batch_id: int) -> list[int]:
-        """The months to which a batch added rows."""
-        paths = storage.find(self.spark, f"{self.folder}/period=*/batch={batch_id}")
-        return [int(path.split("/")[-2].removeprefix("period=")) for path in paths]
-
-    def read(self, periods: Sequence[int] | None = None) -> DataFrame:
-        """The rows of all complete batches, or only those of some months."""
-        wanted = "*" if periods is None else "{" + ",".join(map(str, periods)) + "}"
-        paths = storage.find(self.spark, f"{self.folder}/period={wanted}")
-        stored = schemas.schema(self.schema, period=schemas.INT, batch=schemas.LONG)
-        options = {"basePath": self.folder} if paths else {}
-        rows = self.spark.read.schema(stored).options(**options).parquet(*paths)
-        return rows.filter(F.col("batch") <= self.last_batch()).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        last = self.last_batch()
+        reader = self.spark.read.schema(schemas.schema(self.schema, batch=schemas.LONG))
+        rows = reader.parquet(self.folder) if last >= 0 else reader.parquet()
+        return rows.filter(F.col("batch") <= last).select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a micro-batch that the table does not hold yet."""
-        last = self.last_batch()
-        if batch_id <= last:
-            return
-        distinct = rows.select(*self.schema.names).distinct()
-        if last < 0:
-            self._commit(distinct, batch_id)
+        """Add the rows of a micro-batch."""
+        if batch_id <= self.last_batch():
+            # Spark saves a batch's state only as it runs, so run it even if it is stored already.
+            rows.write.format("noop").mode("append").save()
             return
-        with storage.materialized(distinct) as arriving:
-            months = arriving.select(_period()).distinct().collect()
-            known = self.read([month for (month,) in months])
-            self._commit(arriving.subtract(self._possible_repeats(known, arriving)), batch_id)
-
-    def _commit(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.withColumns({"period": _period(), "batch": F.lit(batch_id)}).write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.folder, mode="overwrite", partitionBy=["period", "batch", *self.partition_by]
-        )
+        write_table(rows, f"{self.folder}/batch={batch_id}", self.partition_by)
         storage.write_note(self.spark, f"{self.folder}/_batches/{batch_id:012d}")
-
-    def _possible_repeats(self, known: DataFrame, arriving: DataFrame) -> DataFrame:
-        """For a small batch, narrow the stored rows by hash so that they need no shuffle."""
-        if not fits_broadcast(arriving):
-            return known
-        row_hash = F.xxhash64(*self.schema.names)
-        hashes = arriving.select(row_hash.alias("arriving"))
-        return known.join(hashes, row_hash == F.col("arriving"), "left_semi")

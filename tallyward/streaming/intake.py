@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward.operators.intake import LINE_KEY, parse_lines
 from tallyward.plans.intake import INTAKE_SCHEMA, OUTCOME, QUARANTINED, Intake, with_outcome
 from tallyward.streaming import feeds
-from tallyward.streaming.distinct import AppendOnceTable
+from tallyward.streaming.distinct import AppendOnceTable, first_sightings
 
 
 def _table(spark: SparkSession, folder: str) -> AppendOnceTable:
@@ -24,7 +24,7 @@ def start_intake(lines: DataFrame, folder: str, interval: str | None = None) ->
     origin = {name: F.when(is_refused, F.col(name)) for name in LINE_KEY}
     rows = with_outcome(parse_lines(lines)).withColumns(origin)
     table = _table(lines.sparkSession, folder)
-    writer = rows.writeStream.foreachBatch(table.append)
+    writer = first_sightings(rows).writeStream.outputMode("update").foreachBatch(table.append)
     return feeds.start(lines.sparkSession, writer, table.folder, interval)
 
 

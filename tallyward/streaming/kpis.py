@@ -7,62 +7,80 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyward import schemas
 from tallyward.functions import dates
 from tallyward.functions import measures as M
+from tallyward.functions.digests import row_digest
 from tallyward.operators import cleaning
-from tallyward.operators.workbook import attendance_alert
+from tallyward.operators.workbook import ATTENDANCE_TARGET
+from tallyward.sources.storage import materialized
 from tallyward.sources.upserts import UpsertTable
 from tallyward.streaming import feeds
-from tallyward.streaming.distinct import AppendOnceTable
+from tallyward.streaming.distinct import first_sightings
 
-_SCHEMA = schemas.schema(
-    month=schemas.TEXT,
-    department=schemas.TEXT,
+_KEYS = schemas.schema(month=schemas.TEXT, department=schemas.TEXT)
+_COUNTERS = schemas.schema(
     appointments=schemas.LONG,
     revenue=schemas.DOUBLE,
     unpriced=schemas.LONG,
-    attendance_rate=schemas.DOUBLE,
-    is_alert=schemas.FLAG,
+    attended=schemas.LONG,
+    attendance_known=schemas.LONG,
 )
 
 
-def kpi_table(spark: SparkSession, folder: str) -> UpsertTable:
-    """The stored figures, one row per month and department."""
-    return UpsertTable(spark, f"{folder}/monthly_kpis", _SCHEMA, ["month", "department"])
+def _sums():
+    return [F.sum(name).alias(name) for name in _COUNTERS.names]
 
 
-def provisional_kpis(rows: DataFrame) -> DataFrame:
-    """Monthly figures of distinct raw rows.
+class KpiTable:
+    """Additive counters per month and department, from which the rates follow."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = schemas.schema(_KEYS, _COUNTERS)
+        self.counters = UpsertTable(spark, f"{folder}/monthly_kpis", schema, _KEYS.names)
+
+    def add(self, name: str, increments: DataFrame) -> None:
+        """Raise the counters, once per name. Only the groups that change are written."""
+        both = increments.withColumn("is_raised", F.lit(True)).unionByName(
+            self.counters.read(), allowMissingColumns=True
+        )
+        totals = both.groupBy(_KEYS.names).agg(*_sums(), F.bool_or("is_raised").alias("is_raised"))
+        self.counters.commit(name, totals.filter("is_raised"))
+
+    def read(self) -> DataFrame:
+        """The current figures."""
+        rate = F.try_divide("attended", "attendance_known")
+        rated = {"attendance_rate": rate, "is_alert": (rate < ATTENDANCE_TARGET).eqNullSafe(True)}
+        return self.counters.read().withColumns(rated).drop("attended", "attendance_known")
+
+
+def contributions(raw: DataFrame) -> DataFrame:
+    """What each raw row adds to the counters, with a digest that identifies the row.
+
+    Of the cleaning rules, only those on dates and ages apply, since they judge a row on its own.
     A negative fee has to wait for its type's median, so it counts as unpriced, not as revenue.
     """
+    rows = cleaning.nan_to_null(raw).withColumn("digest", row_digest(schemas.RAW_COLUMNS))
     fee = F.col("session_fee")
     is_collected = (F.col("payment_status") == M.PAID) & (fee >= 0)
-    return (
-        cleaning.normalize_dates(rows)
-        .groupBy(F.trunc("appointment_date", "month").alias("month"), "department")
-        .agg(
-            M.rows().alias("appointments"),
-            M.total(fee, where=is_collected).alias("revenue"),
-            F.count_if(fee < 0).alias("unpriced"),
-            M.attendance_rate().alias("attendance_rate"),
-            attendance_alert().alias("is_alert"),
-        )
-        .withColumn("month", dates.year_month("month"))
+    return cleaning.normalize_dates(cleaning.drop_invalid_ages(rows)).select(
+        "digest",
+        dates.year_month("appointment_date").alias("month"),
+        "department",
+        F.lit(1).alias("appointments"),
+        F.when(is_collected, fee).otherwise(0.0).alias("revenue"),
+        (fee < 0).eqNullSafe(True).cast("int").alias("unpriced"),
+        F.col("attended").eqNullSafe(True).cast("int").alias("attended"),
+        F.col("attended").isNotNull().cast("int").alias("attendance_known"),
     )
 
 
 def start_monthly_kpis(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Recompute the months to which each micro-batch adds rows, however late those are.
-
-    Of the cleaning rules, only those on dates and ages apply, since they judge a row on its own.
-    """
-    spark = raw.sparkSession
-    received = AppendOnceTable(spark, f"{folder}/received_appointments", schemas.CLINIC_RAW)
-    table = kpi_table(spark, folder)
+    """Add each row that has not been seen before to its own month, however late it comes."""
+    table = KpiTable(raw.sparkSession, folder)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        received.append(batch, batch_id)
-        months = received.read(received.periods_of(batch_id))
-        table.commit(feeds.batch_name(batch_id), provisional_kpis(months))
+        # Spark saves a batch's state only as it runs, so run it even if its commit is skipped.
+        with materialized(batch.groupBy(_KEYS.names).agg(*_sums())) as increments:
+            table.add(feeds.batch_name(batch_id), increments)
 
-    rows = cleaning.drop_invalid_ages(cleaning.nan_to_null(raw))
-    return feeds.start(spark, rows.writeStream.foreachBatch(apply_batch), table.folder, interval)
+    new_rows = first_sightings(contributions(raw))
+    writer = new_rows.writeStream.outputMode("update").foreachBatch(apply_batch)
+    return feeds.start(raw.sparkSession, writer, table.counters.folder, interval)

@@ -25,7 +25,8 @@ _SCHEMA = schemas.schema(
 
 def unbilled_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The stored list of sessions that have no timely invoice so far."""
-    return UpsertTable(spark, f"{folder}/unbilled_appointments", _SCHEMA, ["appointment_id"])
+    path = f"{folder}/unbilled_appointments"
+    return UpsertTable(spark, path, _SCHEMA, ["appointment_id"], bucketed=True)
 
 
 def billing_status(appointments: DataFrame, billing: DataFrame, grace_days: int) -> DataFrame:
@@ -69,7 +70,8 @@ def start_unbilled_appointments(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # Spark saves a batch's state only as it runs, so run it even if its commit is skipped.
         with materialized(batch.withColumnRenamed("is_invoiced", DELETED)) as updated:
-            struck_off = updated.filter(DELETED).join(table.read(), "appointment_id", "left_semi")
+            listed = table.read().join(updated.filter(DELETED), "appointment_id", "left_semi")
+            struck_off = listed.withColumn(DELETED, F.lit(True))
             overdue = updated.filter(~F.col(DELETED))
             table.commit(feeds.batch_name(batch_id), overdue.unionByName(struck_off))
 

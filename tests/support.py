@@ -10,6 +10,7 @@ from contextlib import contextmanager, redirect_stdout
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -59,6 +60,8 @@ def small_session() -> SparkSession:
 
 def supplied_tables(scale: str) -> str:
     """The folder of the supplied tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -166,3 +169,19 @@ def executed_plan(table: DataFrame) -> str:
     """Run the query and return the physical plan that it ended with."""
     table.collect()
     return explained(table, "formatted")
+
+
+def shuffled_inputs(table: DataFrame) -> set[str]:
+    """The files that the query's plan reads below a shuffle."""
+
+    def files(node, is_shuffled: bool) -> set[str]:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return files(node.executedPlan(), is_shuffled)
+        if kind == "FileSourceScanExec" and is_shuffled:
+            return set(node.relation().inputFiles())
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        below = is_shuffled or kind == "ShuffleExchangeExec"
+        return set().union(*(files(child, below) for child in children))
+
+    return files(table._jdf.queryExecution().executedPlan(), False)

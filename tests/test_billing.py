@@ -7,12 +7,12 @@ import pytest
 
 from tallyward import schemas
 from tallyward.errors import StorageError
-from tallyward.operators.billing import RATE_CARD
+from tallyward.operators.billing import RATE_CARD, effective_updates
 from tallyward.plans.billing import RATE_QUARANTINE, InvoiceTable, billing_run
 from tallyward.queries.statements import statement
 from tallyward.sources.tables import read_stored, read_table
 from tallyward.sources.upserts import UpsertTable
-from tests.support import assert_matches_sql, assert_same_rows, frame, values
+from tests.support import assert_matches_sql, assert_same_rows, frame, shuffled_inputs, values
 
 ENTRY = schemas.schema(key=schemas.TEXT, value=schemas.INT)
 CHANGE = schemas.schema(ENTRY, is_deleted=schemas.FLAG)
@@ -74,3 +74,34 @@ def test_an_unfinished_commit_is_invisible_and_can_be_repeated(spark, folder):
     assert_same_rows(table.read(), [("a", 2), ("b", 2)])
     with pytest.raises(StorageError):
         table.commit("../elsewhere", table.read())
+
+
+def test_reading_and_merging_do_not_shuffle_the_snapshot(spark, awkward_dir, folder, no_broadcast):
+    updates = read_table(spark, awkward_dir, "billing_updates")
+    invoices = InvoiceTable(spark, folder)
+    invoices.open(read_table(spark, awkward_dir, "billing"))
+    for parity in (0, 1):
+        invoices.merge(f"part{parity}", updates.filter(f"pmod(update_id, 2) = {parity}"))
+    assert_matches_sql(invoices.read(), statement("merge_billing_updates"), awkward_dir)
+
+    for table in (invoices.read(), effective_updates(invoices.versions.parts(), updates)):
+        shuffled = " ".join(shuffled_inputs(table))
+        assert "0001-part0" in shuffled and "0000-opening" not in shuffled
+    assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
+
+
+def test_a_writer_expires_only_its_own_superseded_generations(spark, folder):
+    def generations_with_data():
+        return sorted({int(file.parent.parent.name) for file in Path(folder).rglob("part-*")})
+
+    def table():
+        return UpsertTable(spark, folder, ENTRY, ["key"], compact_after=0, bucketed=True)
+
+    table().commit("earlier", frame(spark, ENTRY, [("a", 0)]))
+    writer = table()
+    for number in (1, 2, 3):
+        writer.commit(f"step{number}", frame(spark, ENTRY, [("b", number)]))
+    assert generations_with_data() == [0, 2, 3]
+    writer.expire(keep=0)
+    assert generations_with_data() == [0, 3] and writer.has("step1")
+    assert_same_rows(table().read(), [("a", 0), ("b", 3)])

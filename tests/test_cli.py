@@ -1,14 +1,16 @@
 """The commands other than the two refreshes, run as an operator would chain them."""
 
+import csv
 from pathlib import Path
 
 import pytest
 
 from tallyward import cli
+from tallyward.plans.cleaning import load_cleaned
 from tallyward.queries.statements import statement
 from tallyward.sources.tables import read_stored, table_path
-from tallyward.streaming.kpis import kpi_table
-from tests.support import assert_matches_sql, database
+from tallyward.streaming.kpis import KpiTable
+from tests.support import SOUND_ROW, assert_matches_sql, assert_same_rows, database
 
 
 @pytest.fixture
@@ -37,6 +39,19 @@ def test_cleaning_without_the_csv_copy(run, awkward_dir, folder):
     assert not list(Path(folder).rglob("*.csv"))
 
 
+def test_cleaning_a_headed_csv_with_reordered_and_extra_columns(run, spark, tmp_path, folder):
+    changes = [{"session_fee": -1, "referral_source": 'A "note",\nover two lines'}, {}, {}]
+    with open(tmp_path / "raw.csv", "w", newline="") as file:
+        writer = csv.DictWriter(file, ["remark", *reversed(SOUND_ROW)])
+        writer.writeheader()
+        writer.writerows(SOUND_ROW | change for change in changes)
+    run("clean", "--no-csv", raw=file.name, folder=folder)
+    assert_same_rows(
+        load_cleaned(spark, folder).select("patient_id", "session_fee", "referral_source"),
+        [("P1", 500, changes[0]["referral_source"]), ("P1", 500, "Family doctor")],
+    )
+
+
 def test_reports_read_an_incrementally_cleaned_table(run, awkward_dir, folder):
     run("add-delivery", raw=table_path(awkward_dir, "clinic_raw"), name="first", folder=folder)
     run("reports", folder=folder, format="csv")
@@ -56,7 +71,7 @@ def test_invoices_are_issued_and_merged(run, awkward_dir, folder):
 
 def test_a_stream_works_off_its_files_and_ends(run, spark, awkward_dir, folder):
     run("stream", "kpis", tables=awkward_dir, folder=folder)
-    assert kpi_table(spark, folder).read().count() == row_count(awkward_dir, "stream_monthly_kpis")
+    assert KpiTable(spark, folder).read().count() == row_count(awkward_dir, "stream_monthly_kpis")
 
 
 def test_mistakes_are_reported_in_a_line(run, folder):

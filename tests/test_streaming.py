@@ -9,7 +9,14 @@ from tallyward.errors import StorageError
 from tallyward.queries.statements import statement
 from tallyward.sources.tables import read_table, table_path
 from tallyward.streaming import balances, feeds, intake, kpis, unbilled
-from tests.support import assert_matches_sql, assert_same_rows, database, write_parquet
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    csv_line,
+    database,
+    values,
+    write_parquet,
+)
 
 DELIVERIES = 3
 
@@ -50,10 +57,29 @@ def test_intake(spark, run_in_deliveries, awkward_dir, folder):
 
 def test_monthly_kpis(spark, run_in_deliveries, awkward_dir, folder, no_broadcast):
     run_in_deliveries(["clinic_raw"], kpis.start_monthly_kpis, ["*/*/*-batch-1/_SUCCESS"])
-    result = kpis.kpi_table(spark, folder).read()
+    result = kpis.KpiTable(spark, folder).read()
     assert_matches_sql(result, statement("stream_monthly_kpis"), awkward_dir)
 
 
+def test_later_batches_never_read_the_stored_appointments(spark, tmp_path, folder):
+    def deliver(number, *patients):
+        lines = [(f"{number}.csv", 2, None, csv_line(patient_id=name)) for name in patients]
+        write_parquet(tmp_path / "in" / f"{number}.parquet", schemas.UPLOADED_LINES, lines)
+        feed = feeds.read_feed(spark, str(tmp_path / "in"), "clinic_csv_lines")
+        intake.start_intake(feed, folder).awaitTermination()
+
+    deliver(0, "P1", "P1", "P2")
+    stored = {file: file.read_bytes() for file in Path(folder).glob("*/batch=0/*/*.parquet")}
+    assert stored
+    # The files are damaged on purpose, so that any attempt to read them fails.
+    for file in stored:
+        file.write_bytes(b"unreadable")
+    deliver(1, "P2", "P3")
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert sorted(values(intake.appointments(spark, folder), "patient_id")) == ["P1", "P2", "P3"]
+
+
 def test_invoice_balances(spark, run_in_deliveries, awkward_dir, folder):
     def start(updates, folder):
         opening = read_table(spark, awkward_dir, "billing")
