@@ -62,6 +62,11 @@ def attendance_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return overview.attendance_breakdown(clinic_data(spark, data_dir))
 
 
+def department_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attended against missed appointments in each department."""
+    return overview.department_attendance(clinic_data(spark, data_dir))
+
+
 def appointments_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appointment types by frequency, with their shares."""
     return overview.appointments_by_type(clinic_data(spark, data_dir))
