@@ -8,8 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Bytes of text, or elements of lists, that a task works on at once.
-SLICE_SIZE = 1 << 20
+# Bytes of text, or elements of lists, that a task works on at once. Its arrays stay in the cache.
+SLICE_SIZE = 1 << 18
 
 
 def offsets(lengths) -> np.ndarray:
@@ -71,11 +71,13 @@ def slices(column: pa.Array, limit: int = SLICE_SIZE) -> Iterator[slice]:
     return map(slice, bounds[:-1], bounds[1:])
 
 
-def sliced_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def sliced_udf(
+    function: Callable[..., pa.Array], return_type: str, limit: int = SLICE_SIZE
+) -> Callable[..., Column]:
     """An Arrow function of columns that sees a bounded slice of the first one at a time."""
 
     def by_slices(*columns: pa.Array) -> pa.Array:
-        parts = list(slices(columns[0])) or [slice(0, 0)]
+        parts = list(slices(columns[0], limit)) or [slice(0, 0)]
         return pa.concat_arrays([function(*[each[part] for each in columns]) for part in parts])
 
     by_slices.__name__ = function.__name__
