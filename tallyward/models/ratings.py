@@ -55,13 +55,12 @@ def _initial_state(links: DataFrame, mean: float, penalty: float) -> DataFrame:
 
 def _with_product(state: DataFrame, by_therapist: HotKeys, by_patient: HotKeys) -> DataFrame:
     """Add ``product``: the system's matrix times the current search direction."""
-    links = by_patient.rows
-    sent = by_therapist.join(links, state.select("therapist_id", "direction"))
+    sent = by_therapist.join_again(state.select("therapist_id", "direction"))
     received = sent.groupBy("patient_id").agg(
         F.sum(F.col("sessions") * F.col("direction")).alias("received")
     )
     returned = (
-        by_patient.join(links, received)
+        by_patient.join_again(received)
         .groupBy("therapist_id")
         .agg(
             F.sum(F.col("pull") * F.col("received")).alias("returned"),

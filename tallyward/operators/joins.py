@@ -15,6 +15,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyward.sources.buckets import materialize_bucketed
 from tallyward.sources.storage import materialize
 
 # The sample only decides how work is divided. Every row is joined whatever it finds.
@@ -83,6 +84,16 @@ class HotKeys:
             return facts.join(other, keys, how)
         return self.split(facts).join(self.repeat(other), [*keys, _PIECE], how).drop(_PIECE)
 
+    @cached_property
+    def _laid_out(self) -> DataFrame:
+        return materialize_bucketed(self.split(self.rows), [self.key, _PIECE])
+
+    def join_again(self, other: DataFrame) -> DataFrame:
+        """Inner join of ``rows``, which are shuffled at most once however often this is called."""
+        if fits_broadcast(other):
+            return self.rows.join(other, self.key)
+        return self._laid_out.join(self.repeat(other), [self.key, _PIECE]).drop(_PIECE)
+
 
 def skew_safe_join(facts: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """``facts.join(other, key, how)`` for a key that may be hot in ``facts``."""

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tallyward.sources.storage import absolute
+from tallyward.sources.storage import absolute, scratch_path
 from tallyward.sources.tables import replacing_writer
 
 
@@ -44,3 +44,12 @@ def read_bucketed(
             f"SORTED BY ({columns}) INTO {buckets} BUCKETS LOCATION '{location}'"
         )
         return spark.table(name)
+
+
+def materialize_bucketed(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A scratch copy for a frame that will be joined on the same keys again and again."""
+    spark = frame.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    with scratch_path(spark) as path:
+        write_bucketed(frame, path, keys, buckets)
+    return read_bucketed(spark, path, frame.schema.toNullable(), keys, buckets)

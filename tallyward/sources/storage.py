@@ -146,6 +146,16 @@ def _without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+@contextmanager
+def scratch_path(spark: SparkSession) -> Iterator[str]:
+    """A new shared folder for the block to write. It is removed when the application ends."""
+    path = new_folder(spark, "scratch")
+    with _without_leftover_shuffles(spark):
+        yield path
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into a new shared folder and continue from the written copy.
 
@@ -153,11 +163,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     It is removed by :func:`release`, or else when the application ends.
     """
     spark = frame.sparkSession
-    path = new_folder(spark, "scratch")
-    with _without_leftover_shuffles(spark):
+    with scratch_path(spark) as path:
         frame.write.parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
     copy = spark.read.schema(frame.schema).parquet(path)
     _scratch_folders[copy] = path
     return copy

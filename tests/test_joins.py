@@ -11,7 +11,7 @@ from tallyward.operators.totals import number_in_order
 from tallyward.queries.inputs import MASTER_SOURCES
 from tallyward.sources.storage import materialize
 from tallyward.sources.tables import read_tables
-from tests.support import executed_plan, explained, settings
+from tests.support import executed_plan, explained, settings, shuffled_inputs
 
 ROWS = 60_000
 
@@ -79,6 +79,14 @@ def test_pieces_without_children_leave_no_surplus_parents(facts, dimension, unai
     assert digest_and_largest_share(join_children(dimension, copies, "key"))[0] == expected
 
 
+def test_rows_that_are_joined_again_are_not_shuffled_again(facts, dimension, unaided):
+    expected, plain_share = digest_and_largest_share(facts.join(dimension, "key"))
+    joined = HotKeys(facts, "key").join_again(dimension)
+    digest, share = digest_and_largest_share(joined)
+    assert digest == expected and share < 0.6 * plain_share
+    assert joined.inputFiles() and not shuffled_inputs(joined)
+
+
 def test_only_frequent_keys_are_split(facts):
     assert set(HotKeys(facts, "key").pieces) == {"hot", None}
     assert HotKeys(facts, "id").pieces == {}
@@ -107,7 +115,8 @@ def test_split_joins_read_only_the_columns_that_a_report_needs(spark, supplied_d
     is_hot = F.hash("appointment_id") % 2 == 0
     hot = {key: F.when(is_hot, "hot").otherwise(F.col(key)) for key in appointments.columns[1:3]}
     joined = master.build_master(materialize(appointments.withColumns(hot)), *others)
-    amount = "final_amount"
+    # A count of distinct patients does not even need the join to the clinicians.
+    amount = "clinician_id final_amount"
     reports = [
         (master.star_summary(joined, feedback), f"{amount} appointment_status satisfaction_score"),
         (master.star_monthly_revenue(joined), f"{amount} appointment_date"),
@@ -119,4 +128,4 @@ def test_split_joins_read_only_the_columns_that_a_report_needs(spark, supplied_d
         plan = explained(report, "formatted")
         read = set(re.findall(r"(\w+):", " ".join(re.findall("ReadSchema: (.*)", plan))))
         assert "_piece" in plan
-        assert read == {"appointment_id", "patient_id", "clinician_id", *needed.split()}
+        assert read == {"appointment_id", "patient_id", *needed.split()}
