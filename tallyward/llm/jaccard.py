@@ -84,6 +84,8 @@ class _ShingleJoin:
         """A row of :data:`_SETS` per document. Only a block's first copy of a set lists it."""
         distinct, rows, slots = self._shingles(block)
         levels = flat(answers.sort_by("bucket")["levels"]).astype(np.int64)
+        if len(levels) != len(distinct):
+            raise ValueError("The documents changed between two readings; store them first")
         n_shingles = np.bincount(rows, minlength=len(block))
 
         digests = np.zeros((len(block), 2), np.uint64)
@@ -140,7 +142,9 @@ def _shingle_sets(docs: DataFrame, join: _ShingleJoin) -> DataFrame:
     texts = docs.select(
         F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("text_hash")
     )
-    block = F.pmod(F.xxhash64("id", "text_hash"), F.lit(join.groups)).cast("int")
+    # The partition is part of the draw so that even wholly repeated rows are spread.
+    draw = F.xxhash64(F.spark_partition_id(), "id", "text_hash")
+    block = F.pmod(draw, F.lit(join.groups)).cast("int")
     blocks = texts.withColumn("block", block).groupBy("block")
     answers = (
         blocks.applyInArrow(

@@ -165,7 +165,7 @@ class _KnockOut:
     tells_smallest: bool
 
     def _play(self, claims: _Claims) -> tuple[_Claims, _Claims]:
-        """One claim per key for its smallest document, and the claims of the other documents."""
+        """One claim per key for its smallest document, and one for each of its other documents."""
         claims = claims.take(np.argsort(claims.keys))
         bounds = run_bounds(claims.keys)
         smallest = np.minimum.reduceat(claims.docs, bounds[:-1])
@@ -173,7 +173,9 @@ class _KnockOut:
         evidence = np.where(lost, self.tells_smallest, claims.shared)
         shared = np.logical_or.reduceat(evidence, bounds[:-1])
         winners = _Claims(claims.keys[bounds[:-1]], smallest, shared)
-        return winners, claims._replace(shared=lost).take(lost)
+        losers = claims._replace(shared=lost).take(lost)
+        identities = mix(losers.keys) + losers.docs.astype(np.uint64)
+        return winners, losers.take(np.unique(identities, return_index=True)[1])
 
     def _home(self, docs: np.ndarray) -> np.ndarray:
         return bucket_of(mix(docs), self.buckets)

@@ -1,6 +1,7 @@
 """DivideSkip against plain counting, and the join against a comparison of all pairs."""
 
 import string
+from collections import Counter
 from fractions import Fraction
 from random import Random
 
@@ -9,7 +10,7 @@ import pytest
 
 from tallyward.llm import divide_skip, jaccard
 from tests.llm import corpus
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, executed_plan
 
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -73,6 +74,13 @@ def test_classes_match_all_pairs(spark, no_broadcast, width, threshold, tile):
     assert_same_rows(found.drop("text_hash"), plain_classes(rows, width, Fraction(threshold)))
 
 
+def test_texts_are_shuffled_once_and_repeated_rows_are_spread(spark):
+    copies = spark.range(400, numPartitions=16).selectExpr("id DIV 400 AS doc_id", "'a b' AS text")
+    sets = jaccard._shingle_sets(copies, jaccard._ShingleJoin(3, Fraction(1), groups=8))
+    assert "ReusedExchange" in executed_plan(sets)
+    assert max(Counter(row.node >> 32 for row in sets.collect()).values()) < 200
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = corpus.text_of(1, 200), corpus.text_of(2, 200)
     rows = [(5, text), *[(3, text + " more")] * 2, (None, text), (5, other), (6, None)]
