@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyward.llm.arrays import flat, gathered, list_array, offsets, sizes, sliced_udf
+from tallyward.llm.arrays import flat, list_array, offsets, owners, sizes, sliced_udf, slices
 from tallyward.llm.words import split_words
 from tallyward.sources.storage import Scratch, materialize, release
 
@@ -26,7 +26,9 @@ MAX_COMMON_WORD_BYTES = 32
 
 _RARE = -1
 _ROW_KEYS = ["id_key", "text_key"]
-_DECODE_BYTES = 4 << 20
+# Both steps go through all common words for each slice, so their slices are large.
+_LOOKUP_BYTES = 8 << 20
+_SPLICE_WORDS = 1 << 20
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -73,43 +75,59 @@ def _is_common(table: DataFrame, limit: int) -> Column:
     return grade > -1
 
 
-def _rare_occurrences(split: DataFrame, common: Broadcast) -> DataFrame:
+def _broadcast_words(common: DataFrame) -> Broadcast:
+    """The most frequent first, after the empty word that splitting leaves at a text's ends."""
+    words = common.toArrow().sort_by([("count", "descending")]).select(["word", "ids"])
+    empty = pa.table({"word": [""], "ids": [[]]}, words.schema)
+    table = pa.concat_tables([empty, words]).combine_chunks()
+    return common.sparkSession.sparkContext.broadcast(table)
+
+
+def _look_up(texts: pa.Array, common: Broadcast) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of some texts, their numbers among the common words, and where each text starts."""
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    numbers = pc.index_in(lists.flatten(), common.value["word"]).fill_null(_RARE)
+    return lists.flatten(), numbers.to_numpy(), offsets(sizes(lists))
+
+
+def _rare_occurrences(texts: DataFrame, common: Broadcast) -> DataFrame:
     """The row keys, position and word of every occurrence of a word that is not common."""
 
     def list_rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, bounds = batch["words"].flatten(), offsets(sizes(batch["words"]))
-            is_common = pc.is_in(words, common.value["word"]).to_numpy(zero_copy_only=False)
-            at = np.flatnonzero(~is_common)
-            rows = np.searchsorted(bounds, at, side="right") - 1
-            keys = {name: batch[name].take(rows) for name in _ROW_KEYS}
-            position = (at - bounds[rows]).astype(np.int32)
-            yield pa.record_batch({**keys, "position": position, "word": words.take(at)})
-
-    return split.select(*_ROW_KEYS, "words").mapInArrow(
+            for part in slices(batch["text"], _LOOKUP_BYTES):
+                words, numbers, bounds = _look_up(batch["text"][part], common)
+                at = np.flatnonzero(numbers == _RARE)
+                rows = np.searchsorted(bounds, at, side="right") - 1
+                keys = {name: batch[name][part].take(rows) for name in _ROW_KEYS}
+                position = (at - bounds[rows]).astype(np.int32)
+                yield pa.record_batch({**keys, "position": position, "word": words.take(at)})
+
+    return texts.select(*_ROW_KEYS, "text").mapInArrow(
         list_rare_words, "id_key int, text_key long, position int, word string"
     )
 
 
-def _join_back(split: DataFrame, rare_ids: DataFrame, common: Broadcast) -> DataFrame:
+def _join_back(texts: DataFrame, rare: DataFrame, common: Broadcast) -> DataFrame:
     """A document crosses the shuffle as one small number per word, not as text or ids."""
 
-    @F.arrow_udf("array<int>")
-    def number_words(words: pa.Array) -> pa.Array:
-        numbers = pc.index_in(words.flatten(), common.value["word"]).fill_null(_RARE)
-        return list_array(numbers, offsets(sizes(words)))
+    def number_words(texts: pa.Array) -> pa.Array:
+        return list_array(*_look_up(texts, common)[1:])
 
     def splice_ids(numbers: pa.Array, rare: pa.Array) -> pa.Array:
-        known = common.value["ids"]
-        entries = pa.chunked_array([*known.chunks, rare.flatten().cast(known.type)], known.type)
+        known, bounds = common.value["ids"], offsets(sizes(numbers))
+        position, rare_ids = rare.flatten().flatten()
+        entries = pa.concat_arrays([*known.chunks, rare_ids.cast(known.type)])
         wanted = flat(numbers).copy()
-        wanted[wanted == _RARE] = np.arange(len(known), len(entries))
+        places = bounds[owners(sizes(rare))] + position.to_numpy()
+        wanted[places] = np.arange(len(known), len(entries))
         ids = entries.take(wanted)
-        return list_array(flat(ids), offsets(sizes(ids))[offsets(sizes(numbers))])
+        return list_array(ids.flatten(), offsets(sizes(ids))[bounds])
 
-    numbered = split.select("doc_id", *_ROW_KEYS, number_words("words").alias("numbers"))
-    ids = sliced_udf(splice_ids, "array<int>")("numbers", "rare")
-    return numbered.join(rare_ids, _ROW_KEYS, "left").select("doc_id", ids.alias("ids"))
+    numbers = sliced_udf(number_words, "array<int>", _LOOKUP_BYTES)("text")
+    numbered = texts.select("doc_id", *_ROW_KEYS, numbers.alias("numbers"))
+    ids = sliced_udf(splice_ids, "array<int>", _SPLICE_WORDS)("numbers", "rare")
+    return numbered.join(rare, _ROW_KEYS, "left").select("doc_id", ids.alias("ids"))
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 1 << 19) -> DataFrame:
@@ -120,68 +138,41 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 1 <<
     ignored, and an empty table gives an empty result. ``common_words`` bounds the broadcast and
     does not affect results.
     """
-    split = docs.select(
-        "doc_id",
-        F.hash("doc_id").alias("id_key"),
-        F.xxhash64("text").alias("text_key"),
-        split_words("text").alias("words"),
-    )
+    keys = dict(zip(_ROW_KEYS, [F.hash("doc_id"), F.xxhash64("text")]))
+    texts = docs.select("doc_id", "text").withColumns(keys)
     with Scratch() as scratch:
         table = scratch.write(word_table(docs, tokenizer))
         is_common = _is_common(table, common_words)
-        by_frequency = table.filter(is_common).toArrow().sort_by([("count", "descending")])
-        common = docs.sparkSession.sparkContext.broadcast(by_frequency.select(["word", "ids"]))
+        common = _broadcast_words(table.filter(is_common))
 
         rest = table.filter(~is_common).select("word", "ids")
-        placed = scratch.write(_rare_occurrences(split, common).join(rest, "word").drop("word"))
+        placed = scratch.write(_rare_occurrences(texts, common).join(rest, "word").drop("word"))
         release(table)
-        in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-        rare_ids = materialize(
-            placed.repartition(*_ROW_KEYS).groupBy(*_ROW_KEYS).agg(in_order.alias("rare"))
-        )
-    return _join_back(split, rare_ids, common)
+        by_row = placed.repartition(*_ROW_KEYS).groupBy(*_ROW_KEYS)
+        rare = materialize(by_row.agg(F.collect_list(F.struct("position", "ids")).alias("rare")))
+    return _join_back(texts, rare, common)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``: the ``ids`` of each row as the tokenizer would decode them.
 
-    Each id is joined to its piece. The vocabulary is broadcast, so the tokens of a row stay
-    together and in order, and are put together again without a shuffle.
+    The table of pieces has the fixed size of the vocabulary, so it is broadcast and each task
+    hash-joins its ids to it. The ids stay in their lists, and so need no regrouping.
 
     Special tokens are kept, null and unknown ids are skipped, and a null list decodes to the empty
     text. Every row and column passes through; an earlier column ``decoded`` is replaced.
     """
     vocabulary, decoder = tokenizer.get_vocab(), tokenizer.decoder
-    pieces = encoded.sparkSession.createDataFrame(
-        pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    table = encoded.sparkSession.sparkContext.broadcast(
+        pa.record_batch({"id": list(vocabulary.values()), "piece": list(vocabulary)})
     )
 
-    def assembled(tokens: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-        is_known = tokens["piece"].is_valid().to_numpy()
-        known = list_array(tokens["piece"].drop_null().combine_chunks(), offsets(is_known)[bounds])
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        matches = pc.index_in(ids.flatten().cast(pa.int64()), table.value["id"])
+        bounds = offsets(matches.is_valid().to_numpy(zero_copy_only=False))[offsets(sizes(ids))]
+        pieces = list_array(table.value["piece"].take(matches.drop_null()), bounds)
         if decoder is None:
-            texts = pc.binary_join(known, pa.scalar(" ", known.type.value_type))
-        else:
-            texts = pa.array(map(decoder.decode, known.to_pylist()), pa.string())
-        rows = pa.RecordBatch.from_struct_array(tokens["row"].drop_null().combine_chunks())
-        return rows[: len(texts)].append_column("decoded", texts)
-
-    def join_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unfinished = []
-        for table in gathered(batches, _DECODE_BYTES):
-            tokens = pa.concat_tables([*unfinished, table])
-            starts = np.flatnonzero(tokens["row"].is_valid().to_numpy())
-            yield assembled(tokens, starts)
-            unfinished = [tokens[int(starts[-1]) :]]
-        for tokens in unfinished:
-            yield assembled(tokens, np.array([0, len(tokens)]))
-
-    rows = encoded.drop("decoded")
-    each_id = F.posexplode_outer("ids").alias("position", "id")
-    tokens = rows.select(F.struct("*").alias("row"), each_id)
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    return (
-        tokens.join(F.broadcast(pieces), "id", "left")
-        .select(F.when(is_first, F.col("row")).alias("row"), "piece")
-        .mapInArrow(join_pieces, rows.withColumn("decoded", F.lit(None).cast("string")).schema)
-    )
+            return pc.binary_join(pieces, " ")
+        return pa.array(map(decoder.decode, pieces.to_pylist()), pa.string())
+
+    return encoded.withColumn("decoded", sliced_udf(join_pieces, "string")("ids"))

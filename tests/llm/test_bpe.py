@@ -37,12 +37,9 @@ def expected_rows(tokenizer, rows):
 
 
 @pytest.mark.parametrize("common_words", [0, 200])
-def test_round_trip_through_the_shuffle_join(
-    spark, no_broadcast, monkeypatch, tokenizer, rows, common_words
-):
-    monkeypatch.setattr(bpe, "_DECODE_BYTES", 1)
+def test_round_trip_through_the_shuffle_join(spark, no_broadcast, tokenizer, rows, common_words):
     docs = corpus.with_extras(corpus.documents(spark, rows), "words", "ids")
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         found = bpe.decode_ids(bpe.encode_texts(docs, tokenizer, common_words), tokenizer).collect()
     comparable = [(doc_id, tuple(ids), text) for doc_id, ids, text in found]
     assert_same_rows(comparable, expected_rows(tokenizer, rows))
