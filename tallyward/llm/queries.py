@@ -47,6 +47,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each policy and rule, the documents and words that dropping the rule would regain."""
+    return quality.ablations(quality.build_ledger(read_corpus_table(spark, data_dir, "documents")))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pattern findings, counted and digested, and the spans of all findings."""
 

@@ -56,7 +56,7 @@ DIFFERENCE_COVERS = {
 COUNTS = ("n_words", "n_removed")
 
 _SLICE_BYTES = 4 << 20
-_ROUND_BYTES = 32 << 20
+_GATHERED_BYTES = 32 << 20
 
 
 class _Found(NamedTuple):
@@ -201,7 +201,7 @@ class _KnockOut:
     def play_in_bucket(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Holds one claim per key, however many arrive, and sends the shared ones home."""
         winners = None
-        for table in gathered(batches, _ROUND_BYTES):
+        for table in gathered(batches, _GATHERED_BYTES):
             claims = _Claims(*(flat(table[name]) for name in _Claims._fields))
             winners, losers = self._play(winners.plus(claims) if winners else claims)
             yield self._sent_home(losers)

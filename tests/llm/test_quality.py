@@ -86,6 +86,14 @@ def test_policies_and_ablations_need_only_the_bits(spark):
     )
 
 
+def test_an_ablation_predicts_the_policy_without_the_rule(spark, supplied_dir):
+    found = {row[:2]: row for row in queries.quality_rule_ablations(spark, supplied_dir).collect()}
+    ablation = found[quality.STANDARD.version, "symbol_heavy"]
+    laxer = quality.Policy("laxer-1", tuple(set(quality.STANDARD.rules) - {"symbol_heavy"}))
+    verdicts = quality.apply_policy(queries.quality_verdicts(spark, supplied_dir), laxer)
+    assert verdicts.filter("kept").count() - ablation.docs_kept == ablation.docs_regained > 0
+
+
 def test_mistaken_policies_and_rules_are_refused(spark):
     with pytest.raises(ValueError, match="unknown rules"):
         quality.Policy("typo-1", ("to_short",)).bits()

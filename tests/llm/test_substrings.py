@@ -61,7 +61,7 @@ def test_patchwork_and_odd_rows(spark, no_broadcast, monkeypatch, window):
     rows = list(enumerate([*corpus.ODD_TEXTS, *joined], -20))
     rows += [rows[20], (rows[30][0], joined[0]), (None, joined[1]), (None, joined[1])]
 
-    monkeypatch.setattr(substrings, "_ROUND_BYTES", 1)
+    monkeypatch.setattr(substrings, "_GATHERED_BYTES", 1)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         actual = removal(spark, rows, window, bucket_bytes=40_000)
     assert_same_rows(actual, plain_removal(rows, window))
