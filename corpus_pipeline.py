@@ -3,11 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of their input.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyward.llm import jaccard, packing, quality, secret_scan, substrings
 from tallyward.llm.frames import read_corpus_table, unused_name
+from tallyward.session import get_session
 from tallyward.sources.storage import materialize, release
 
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if number:
             release(previous)
     return docs
+
+
+def main() -> None:
+    """Turn a table of documents into a table of training batches."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the batches")
+    args = parser.parse_args()
+    run(get_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
