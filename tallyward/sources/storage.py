@@ -137,7 +137,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 @contextmanager
 def _without_leftover_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop an action's shuffle files when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
