@@ -78,14 +78,17 @@ def sliced_udf(
 
     def by_slices(*columns: pa.Array) -> pa.Array:
         parts = list(slices(columns[0], limit)) or [slice(0, 0)]
-        return pa.concat_arrays([function(*[each[part] for each in columns]) for part in parts])
+        results = [function(*[each[part] for each in columns]) for part in parts]
+        # Workers are reused, and Arrow would keep for each of them the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
     by_slices.__name__ = function.__name__
     return F.arrow_udf(by_slices, return_type)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], least_bytes: int) -> Iterator[pa.Table]:
-    """Consecutive batches, put together until they are worth a round of array operations."""
+    """Consecutive batches, put together until they are large enough for array operations."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tallyward.llm.arrays import flat, list_array, offsets, owners, sizes, sliced_udf, slices
+from tallyward.llm.arrays import list_array, offsets, owners, positions, sizes, sliced_udf, slices
 from tallyward.llm.words import split_words
 from tallyward.sources.storage import Scratch, materialize, release
 
@@ -27,8 +27,8 @@ MAX_COMMON_WORD_BYTES = 32
 _RARE = -1
 _ROW_KEYS = ["id_key", "text_key"]
 # Both steps go through all common words for each slice, so their slices are large.
-_LOOKUP_BYTES = 8 << 20
-_SPLICE_WORDS = 1 << 20
+_LOOKUP_BYTES = 4 << 20
+_SPLICE_BYTES = 1 << 19
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -108,25 +108,44 @@ def _rare_occurrences(texts: DataFrame, common: Broadcast) -> DataFrame:
     )
 
 
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of numbers as bytes: seven bits to a byte, and the eighth set where a number starts."""
+    widths = 1 + np.searchsorted(1 << 7 * np.arange(1, 5), numbers, side="right")
+    shifts = (7 * positions(widths)).astype(np.uint8)
+    data = (np.repeat(numbers, widths) >> shifts).astype(np.uint8) & 0x7F
+    data[shifts == 0] |= 0x80
+    runs = np.split(data, offsets(widths)[bounds])[1:-1]
+    return pa.array([run.tobytes() for run in runs], pa.binary())
+
+
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    starts = np.flatnonzero(data >= 0x80)
+    shifts = 7 * positions(np.diff(starts, append=len(data)))
+    numbers = np.add.reduceat((data & 0x7F) << shifts, starts)
+    return numbers, np.searchsorted(starts, offsets(sizes(packed)))
+
+
 def _join_back(texts: DataFrame, rare: DataFrame, common: Broadcast) -> DataFrame:
-    """A document crosses the shuffle as one small number per word, not as text or ids."""
+    """A document crosses the shuffle as about two bytes per word, not as text or ids."""
 
     def number_words(texts: pa.Array) -> pa.Array:
-        return list_array(*_look_up(texts, common)[1:])
+        _, numbers, bounds = _look_up(texts, common)
+        return _pack(np.maximum(numbers, 0), bounds)
 
     def splice_ids(numbers: pa.Array, rare: pa.Array) -> pa.Array:
-        known, bounds = common.value["ids"], offsets(sizes(numbers))
+        known = common.value["ids"]
         position, rare_ids = rare.flatten().flatten()
         entries = pa.concat_arrays([*known.chunks, rare_ids.cast(known.type)])
-        wanted = flat(numbers).copy()
+        wanted, bounds = _unpack(numbers)
         places = bounds[owners(sizes(rare))] + position.to_numpy()
         wanted[places] = np.arange(len(known), len(entries))
         ids = entries.take(wanted)
         return list_array(ids.flatten(), offsets(sizes(ids))[bounds])
 
-    numbers = sliced_udf(number_words, "array<int>", _LOOKUP_BYTES)("text")
+    numbers = sliced_udf(number_words, "binary", _LOOKUP_BYTES)("text")
     numbered = texts.select("doc_id", *_ROW_KEYS, numbers.alias("numbers"))
-    ids = sliced_udf(splice_ids, "array<int>", _SPLICE_WORDS)("numbers", "rare")
+    ids = sliced_udf(splice_ids, "array<int>", _SPLICE_BYTES)("numbers", "rare")
     return numbered.join(rare, _ROW_KEYS, "left").select("doc_id", ids.alias("ids"))
 
 

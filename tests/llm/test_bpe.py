@@ -3,6 +3,7 @@
 import os
 from random import Random
 
+import numpy as np
 import pytest
 from tokenizers import decoders
 
@@ -45,6 +46,13 @@ def test_round_trip_through_the_shuffle_join(spark, no_broadcast, tokenizer, row
     assert_same_rows(comparable, expected_rows(tokenizer, rows))
 
 
+def test_word_numbers_of_every_width_survive_packing():
+    numbers = np.array([(1 << bits) - less for bits in range(31) for less in (1, 0)], np.int32)
+    bounds = np.array([0, 0, 5, 5, len(numbers), len(numbers)])
+    found = bpe._unpack(bpe._pack(numbers, bounds))
+    assert (found[0].tolist(), found[1].tolist()) == (numbers.tolist(), bounds.tolist())
+
+
 def test_digests(spark, tmp_path, tokenizer, rows):
     assert_same_rows(
         queries.token_round_trip(spark, corpus.folder_with(tmp_path, "documents", rows)),
