@@ -157,8 +157,9 @@ def near_duplicate_vectors(
         search = partial(_rerank, radius=quantiser.radius, threshold=threshold)
         links = find_links(coded, postings, search, tile_vectors)
         kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False))
+        members = rows.select("id", "digest", F.lit(True).alias("is_mutual"))
         classes = materialize(
-            label_members(rows.select("id", "digest"), nodes, links).select(
+            label_members(members, nodes, links).select(
                 F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept")
             )
         )

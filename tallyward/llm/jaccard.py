@@ -5,13 +5,17 @@ them, and that one must hold one of its n - T + 1 rarest.
 
 1. Documents are dealt into blocks. Each block counts its own shingles, and learns from one
    exchange how many documents of the whole corpus have each of them.
-2. Documents with equal sets become one node. A node whose rarest shingles are all unique is done.
-3. The rest are routed by their rarest shingles to tiles, where DivideSkip finds in an inverted
+2. A document whose rarest shingles are all unique is done. Of the others, those that have the same
+   size and differ only in unique shingles are alike to every partner, and become one node. So do
+   exact copies, and the pages of a template that each carry their own serial number.
+3. The nodes are routed by their rarest shingles to tiles, where DivideSkip finds in an inverted
    index the documents that reach the required overlap.
 
 Shingles are compared by 64-bit hashes, and whole sets by 128-bit ones.
 """
 
+import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -38,8 +42,8 @@ from tallyward.llm.words import Words, bucket_of, mix
 from tallyward.sources.storage import Scratch, materialize, release
 
 _SETS = (
-    "id long, node long, text_hash long, digest string, n_shingles long, "
-    "rarest array<long>, shingles array<long>"
+    "id long, node long, text_hash long, digest string, is_mutual boolean, "
+    "n_shingles long, rarest array<long>, shingles array<long>"
 )
 _SLOT_MASK = (1 << 32) - 1
 
@@ -81,27 +85,33 @@ class _ShingleJoin:
         return pa.table(sent).append_column("block", pa.repeat(block["block"][0], len(sent)))
 
     def describe_sets(self, block: pa.Table, answers: pa.Table) -> pa.Table:
-        """A row of :data:`_SETS` per document. Only a block's first copy of a set lists it."""
+        """A row of :data:`_SETS` per document. Only a block's first row of a node lists shingles.
+
+        ``is_mutual`` says whether the documents of the node are also similar to each other.
+        """
         distinct, rows, slots = self._shingles(block)
         levels = flat(answers.sort_by("bucket")["levels"]).astype(np.int64)
         if len(levels) != len(distinct):
             raise ValueError("The documents changed between two readings; store them first")
-        n_shingles = np.bincount(rows, minlength=len(block))
 
-        digests = np.zeros((len(block), 2), np.uint64)
-        np.add.at(digests[:, 0], rows, distinct[slots])
-        np.add.at(digests[:, 1], rows, mix(distinct)[slots])
-        is_first = np.zeros(len(block), bool)
-        is_first[np.unique(digests, axis=0, return_index=True)[1]] = True
+        def count(chosen: np.ndarray | slice) -> np.ndarray:
+            return np.bincount(rows[chosen], minlength=len(block))
 
+        n_shingles, is_shared = count(slice(None)), levels[slots] > 0
         by_rarity = np.sort(rows << 40 | levels[slots] << 32 | slots) & _SLOT_MASK
-        wanted = (n_shingles - self._required(n_shingles) + 1) * is_first
+        wanted = n_shingles - self._required(n_shingles) + 1
         is_rarest = (positions(n_shingles) < wanted[rows]) & (levels[by_rarity] > 0)
-        may_link = np.bincount(rows[is_rarest], minlength=len(block)) > 0
+        may_link, n_shared = count(is_rarest) > 0, count(is_shared)
+
+        digests = np.stack([mix(n_shingles)] * 2, axis=1)
+        np.add.at(digests[:, 0], rows[is_shared], distinct[slots[is_shared]])
+        np.add.at(digests[:, 1], rows[is_shared], mix(distinct[slots[is_shared]]))
+        is_listed = np.zeros(len(block), bool)
+        is_listed[np.unique(digests, axis=0, return_index=True)[1]] = True
 
         def listed(order: np.ndarray, chosen: np.ndarray) -> pa.Array:
-            lengths = np.bincount(rows[chosen], minlength=len(block))
-            return list_array(distinct[order[chosen]].view(np.int64), offsets(lengths))
+            chosen = chosen & (is_listed & may_link)[rows]
+            return list_array(distinct[order[chosen]].view(np.int64), offsets(count(chosen)))
 
         names = [digest.tobytes().hex() for digest in digests]
         return pa.table(
@@ -109,10 +119,11 @@ class _ShingleJoin:
                 "id": block["id"],
                 "node": (block["block"][0].as_py() << 32) + np.arange(len(block)),
                 "text_hash": block["text_hash"],
-                "digest": pa.array(names, pa.string(), mask=n_shingles == 0),
+                "digest": pa.array(names, pa.string(), mask=~may_link),
+                "is_mutual": n_shared >= self._required(2 * n_shingles - n_shared),
                 "n_shingles": n_shingles,
                 "rarest": listed(by_rarity, is_rarest),
-                "shingles": listed(slots, may_link[rows] & (levels[slots] > 0)),
+                "shingles": listed(slots, is_shared),
             }
         )
 
@@ -121,11 +132,16 @@ class _ShingleJoin:
         shingles, listed = flat(tile.rows["shingles"]), sizes(tile.rows["shingles"])
         bounds, n_shingles = offsets(listed), tile.rows["n_shingles"].to_numpy()
         index = InvertedIndex(shingles[: bounds[tile.residents]], listed[: tile.residents])
-        for row in tile.askers.tolist():
-            query = shingles[bounds[row] : bounds[row + 1]]
-            others, overlaps = index.search(query, self._required(int(n_shingles[row])), below=row)
-            unions = n_shingles[row] + n_shingles[others] - overlaps
-            linked = others[overlaps >= self._required(unions)]
+        indexed_sizes = sorted(n_shingles[: tile.residents].tolist())
+        share_of_both = self.threshold / (1 + self.threshold)
+        for row, size in zip(tile.askers.tolist(), n_shingles[tile.askers].tolist()):
+            # The smallest set that could be similar needs the least overlap.
+            at = bisect_left(indexed_sizes, self._required(size))
+            if at == len(indexed_sizes):
+                continue
+            least = math.ceil(share_of_both * (size + indexed_sizes[at]))
+            others, overlaps = index.search(shingles[bounds[row] : bounds[row + 1]], least, row)
+            linked = others[overlaps >= self._required(size + n_shingles[others] - overlaps)]
             yield np.full(len(linked), row), linked
 
 
@@ -190,7 +206,7 @@ def similarity_classes(
         postings = scratch.write(suspects.select("node", weight, token))
         searched = suspects.select(*nodes.columns, "n_shingles", "shingles")
         links = find_links(searched, postings, join.search, tile_shingles)
-        members = sets.select("id", "digest", "n_shingles", "text_hash")
+        members = sets.select("id", "digest", "is_mutual", "n_shingles", "text_hash")
         labelled = label_members(members, nodes, links)
         classes = materialize(
             labelled.select(

@@ -142,9 +142,7 @@ def _search_tiles(seated: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def find_links(
-    nodes: DataFrame, postings: DataFrame, search: Search, capacity: int
-) -> DataFrame:
+def find_links(nodes: DataFrame, postings: DataFrame, search: Search, capacity: int) -> DataFrame:
     """(node, links, component_id) for each node that is linked to another one.
 
     ``nodes`` has the columns of :func:`distinct_nodes` and those that ``search`` reads.
@@ -167,15 +165,16 @@ def find_links(
 
 
 def label_members(members: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``n_links`` and ``component_id``. Copies are linked; a null digest links to nothing."""
-    labels = nodes.join(links, "node", "left").select(
-        "digest",
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "first_id").alias("component_id"),
-    )
-    return skew_safe_join(members, labels, "digest", "left").withColumns(
-        {
-            "n_links": F.coalesce("n_links", F.lit(0)),
-            "component_id": F.coalesce("component_id", "id"),
-        }
-    )
+    """Add ``n_links`` and ``component_id`` to (id, digest, is_mutual) rows.
+
+    The rows of a node have all its links, and are linked to each other if ``is_mutual``. A row
+    with a null digest links to nothing, and is not shuffled.
+    """
+    digest, is_mutual = F.col("digest"), F.col("is_mutual")
+    labels = nodes.join(links, "node", "left")
+    known = skew_safe_join(members.filter(digest.isNotNull()), labels, "digest")
+    everyone = known.unionByName(members.filter(digest.isNull()), allowMissingColumns=True)
+    n_links = F.zeroifnull("links") + F.zeroifnull(F.when(is_mutual, F.col("copies") - 1))
+    component = F.coalesce("component_id", F.when(is_mutual, F.col("first_id")), "id")
+    labelled = {"n_links": n_links, "component_id": component}
+    return everyone.withColumns(labelled).select(*members.columns, *labelled)

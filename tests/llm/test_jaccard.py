@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyward.llm import divide_skip, jaccard
 from tests.llm import corpus
@@ -58,6 +59,11 @@ def test_classes_match_all_pairs(spark, no_broadcast, width, threshold, tile):
     texts += [chain[start : start + 100] for start in range(0, 160, 4)]
     exactly = [f"w{at}" for at in range(19 + width)]
     texts += [exactly, exactly[2:], exactly[4:], exactly[:-5]]
+    # Pages with words of their own, which link directly, only through their template, or not.
+    for seed, own in enumerate([1, 8, 8, 20, 20], 30):
+        template = corpus.prose(seed, 100)
+        texts += [template + [f"own{seed}-{page}-{at}" for at in range(own)] for page in range(3)]
+        texts += [template] * (seed % 2)
     long = corpus.prose(21, 20_000)
     texts = [" ".join(text) for text in [*texts, long, long[100:]]] + corpus.ODD_TEXTS * 2
     random.shuffle(texts)
@@ -81,6 +87,13 @@ def test_texts_are_shuffled_once_and_repeated_rows_are_spread(spark):
     assert max(Counter(row.node >> 32 for row in sets.collect()).values()) < 200
 
 
+def test_a_huge_family_of_numbered_pages_needs_no_search(spark):
+    text = F.concat(F.lit(corpus.text_of(0, 100) + " page"), F.col("id").cast("string"))
+    pages = spark.range(50_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    found = jaccard.similarity_classes(pages).groupBy("component_id", "n_links").count()
+    assert_same_rows(found, [(0, 49_999, 50_000)])
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = corpus.text_of(1, 200), corpus.text_of(2, 200)
     rows = [(5, text), *[(3, text + " more")] * 2, (None, text), (5, other), (6, None)]
