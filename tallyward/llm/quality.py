@@ -181,16 +181,19 @@ def failure_bits(measured: Column, rules: Sequence[Rule] = RULES) -> Column:
 
 
 def build_ledger(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, insults: Sequence[str] = INSULTS
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    insults: Sequence[str] = INSULTS,
+    key: str = "doc_id",
 ) -> DataFrame:
-    """``doc_id``, the measurements and ``failures`` for each row, without any shuffle.
+    """The ``key``, the measurements and ``failures`` for each row, without any shuffle.
 
     A null text measures as an empty one. Null and repeated ids are passed on as they are, other
     columns are ignored, and an empty table gives an empty ledger.
     """
-    measured = docs.select("doc_id", measurements("text", insults).alias("measured"))
+    measured = docs.select(key, measurements("text", insults).alias("measured"))
     failures = failure_bits(F.col("measured"), rules)
-    return measured.select("doc_id", "measured.*", failures.alias("failures"))
+    return measured.select(key, "measured.*", failures.alias("failures"))
 
 
 def apply_policy(

@@ -120,9 +120,9 @@ def token_round_trip(
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page. A page is labelled bad if its text fails the quality rules."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    texts = pages.select(F.col("url").alias("doc_id"), visible_text("html").alias("text"))
-    verdicts = quality.apply_policy(quality.build_ledger(texts))
-    outcomes = verdicts.select(F.col("doc_id").alias("url"), (~F.col("kept")).alias("is_bad"))
+    texts = pages.select("url", visible_text("html").alias("text"))
+    verdicts = quality.apply_policy(quality.build_ledger(texts, key="url"))
+    outcomes = verdicts.select("url", (~F.col("kept")).alias("is_bad"))
     return filter_urls(pages, outcomes, URL_RULES)
 
 
