@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyward.operators.cleaning import clean_appointments
 from tallyward.queries import inputs
@@ -12,19 +13,37 @@ from tallyward.session import concurrently
 from tests.support import assert_matches_sql, explained
 
 QUERIES = all_queries()
+JOB_GROUP = "spark.jobGroup.id"
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all tables that are written by jobs of the group ``watched``."""
+    plans, writer_of = [], DataFrame.write.fget
+
+    def write(table):
+        if table.sparkSession.sparkContext.getLocalProperty(JOB_GROUP) == "watched":
+            plans.append(explained(table, "simple"))
+        return writer_of(table)
+
+    monkeypatch.setattr(DataFrame, "write", property(write))
+    return plans
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(spark, name, supplied_dir, awkward_dir, empty_dir):
+def test_query_matches_its_statement(
+    spark, name, supplied_dir, awkward_dir, empty_dir, written_plans
+):
     def check(data_dir):
+        spark.sparkContext.setLocalProperty(JOB_GROUP, "watched" if data_dir == awkward_dir else "")
         result = QUERIES[name](spark, data_dir)
         assert_matches_sql(result, statement(name), data_dir)
-        plan = explained(result, "simple")
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        return explained(result, "simple")
 
     folders = (awkward_dir, supplied_dir, empty_dir)
-    concurrently(spark, [partial(check, folder) for folder in folders])
+    plans = concurrently(spark, [partial(check, folder) for folder in folders]) + written_plans
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
 
 
 def test_flat_queries_straight_from_the_raw_table(spark, awkward_dir, monkeypatch):
