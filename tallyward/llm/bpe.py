@@ -29,6 +29,8 @@ _ROW_KEYS = ["id_key", "text_key"]
 # Both steps go through all common words for each slice, so their slices are large.
 _LOOKUP_BYTES = 4 << 20
 _SPLICE_BYTES = 1 << 19
+# Packed words grow tenfold into ids and pieces, which Spark cannot know when it sizes tasks.
+_WORDS_PER_TASK = 1 << 19
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -46,15 +48,14 @@ def load_tokenizer(path: str) -> Tokenizer:
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """(word, count, ids) for each distinct word of ``text``."""
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     @F.arrow_udf("array<int>")
-    def encode_words(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = Tokenizer.from_str(definition.value).encode
-        for words in batches:
-            encoding = encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-            yield list_array(np.array(encoding.ids, np.int32), offsets(lengths))
+    def encode_words(words: pa.Array) -> pa.Array:
+        encode = shared.value.encode
+        encoding = encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
+        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        return list_array(np.array(encoding.ids, np.int32), offsets(lengths))
 
     counts = docs.select(F.explode(split_words("text")).alias("word")).groupBy("word").count()
     return counts.withColumn("ids", encode_words("word"))
@@ -102,6 +103,7 @@ def _rare_occurrences(texts: DataFrame, common: Broadcast) -> DataFrame:
                 keys = {name: batch[name][part].take(rows) for name in _ROW_KEYS}
                 position = (at - bounds[rows]).astype(np.int32)
                 yield pa.record_batch({**keys, "position": position, "word": words.take(at)})
+        pa.default_memory_pool().release_unused()
 
     return texts.select(*_ROW_KEYS, "text").mapInArrow(
         list_rare_words, "id_key int, text_key long, position int, word string"
@@ -126,7 +128,7 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(starts, offsets(sizes(packed)))
 
 
-def _join_back(texts: DataFrame, rare: DataFrame, common: Broadcast) -> DataFrame:
+def _join_back(texts: DataFrame, rare: DataFrame, common: Broadcast, words: int) -> DataFrame:
     """A document crosses the shuffle as about two bytes per word, not as text or ids."""
 
     def number_words(texts: pa.Array) -> pa.Array:
@@ -146,7 +148,11 @@ def _join_back(texts: DataFrame, rare: DataFrame, common: Broadcast) -> DataFram
     numbers = sliced_udf(number_words, "binary", _LOOKUP_BYTES)("text")
     numbered = texts.select("doc_id", *_ROW_KEYS, numbers.alias("numbers"))
     ids = sliced_udf(splice_ids, "array<int>", _SPLICE_BYTES)("numbers", "rare")
-    return numbered.join(rare, _ROW_KEYS, "left").select("doc_id", ids.alias("ids"))
+    tasks = words // _WORDS_PER_TASK + 1
+    joined = numbered.repartition(tasks, *_ROW_KEYS).join(
+        rare.repartition(tasks, *_ROW_KEYS), _ROW_KEYS, "left"
+    )
+    return joined.select("doc_id", ids.alias("ids"))
 
 
 def encode_texts(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 1 << 19) -> DataFrame:
@@ -161,6 +167,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 1 <<
     texts = docs.select("doc_id", "text").withColumns(keys)
     with Scratch() as scratch:
         table = scratch.write(word_table(docs, tokenizer))
+        words = table.agg(F.sum("count")).first()[0] or 0
         is_common = _is_common(table, common_words)
         common = _broadcast_words(table.filter(is_common))
 
@@ -169,7 +176,7 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer, common_words: int = 1 <<
         release(table)
         by_row = placed.repartition(*_ROW_KEYS).groupBy(*_ROW_KEYS)
         rare = materialize(by_row.agg(F.collect_list(F.struct("position", "ids")).alias("rare")))
-    return _join_back(texts, rare, common)
+    return _join_back(texts, rare, common, words)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
