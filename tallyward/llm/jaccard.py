@@ -181,6 +181,7 @@ def similarity_classes(
     threshold: float = 0.8,
     block_bytes: int = 4 << 20,
     tile_shingles: int = 1 << 18,
+    count_links: bool = True,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links, text_hash) for each row of (doc_id, text).
 
@@ -191,7 +192,10 @@ def similarity_classes(
 
     A null or wordless text links with nothing. A row with a null id links like any other, but
     cannot name a component. Other columns are ignored, and an empty table gives an empty result.
-    The last two arguments size the work of a task and do not affect results.
+    ``block_bytes`` and ``tile_shingles`` size the work of a task and do not affect results.
+
+    Without ``count_links`` there is no ``n_links``. The components are the same, and a large family
+    of near copies is connected through a few of its members instead of pair by pair.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and a threshold above 0 and up to 1")
@@ -205,7 +209,7 @@ def similarity_classes(
         token = F.explode("rarest").alias("token")
         postings = scratch.write(suspects.select("node", weight, token))
         searched = suspects.select(*nodes.columns, "n_shingles", "shingles")
-        links = find_links(searched, postings, join.search, tile_shingles)
+        links = find_links(searched, postings, join.search, tile_shingles, count_links)
         members = sets.select("id", "digest", "is_mutual", "n_shingles", "text_hash")
         labelled = label_members(members, nodes, links)
         classes = materialize(
@@ -214,7 +218,7 @@ def similarity_classes(
             )
         )
     release(links)
-    return classes
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -223,7 +227,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     All columns pass through, whatever their names. Rows that repeat both id and text count as one.
     Different texts that tie for the smallest id all stay, as do those of a component without ids.
     """
-    classes = similarity_classes(docs, width, threshold)
+    classes = similarity_classes(docs, width, threshold, count_links=False)
     keys = [unused_name(docs, name) for name in ("id_key", "text_key")]
     id_key = F.xxhash64(F.col("doc_id").cast("long"))
     kept = classes.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -9,11 +9,16 @@ that shares a token meets in exactly one tile of about fixed size.
 
 Pairs never leave their tile. It returns one row per linked node: its number of links there and
 the root of its local component.
+
+Counting a family's links takes time quadratic in its size, but finding its components need not.
+For those, a large family is first searched against a few *pivots*. The nodes that this connects
+form a *settled* family, whose members still meet all other nodes but no longer each other.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +29,9 @@ from tallyward.operators.joins import skew_safe_join
 from tallyward.operators.networks import connected_components
 from tallyward.sources.storage import Scratch, materialize
 
+# About how many members of a large family all its members are first compared with.
+PIVOTS = 16
+
 
 @dataclass(frozen=True)
 class Tile:
@@ -68,8 +76,31 @@ def _homes(postings: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
+def _pivot_visits(homes: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
+    """Like :func:`_visits`, with one shard of pivots for each family that exceeds the capacity."""
+    families = homes.groupBy("home").agg(F.count("*").alias("n"), _pieces(capacity).alias("parts"))
+    large = scratch.write(families.filter(F.col("parts") > 1))
+    pivots = F.least(F.lit(PIVOTS), F.col("n") / F.col("parts"))
+    is_pivot = (F.pmod(F.xxhash64("node"), "n") < pivots) | (F.col("node") == F.col("home"))
+    return scratch.write(
+        skew_safe_join(homes, large, "home").select(
+            "node",
+            "weight",
+            F.col("home").alias("shard"),
+            is_pivot.alias("resident"),
+            F.lit(True).alias("asks"),
+        )
+    )
+
+
+def _settled(homes: DataFrame, linked: DataFrame) -> DataFrame:
+    """Move each known component to a home of its own. Only such homes have negative numbers."""
+    moved = homes.join(linked.select("node", "component"), "node", "left")
+    return moved.withColumn("home", F.coalesce(-1 - F.col("component"), "home")).drop("component")
+
+
 def _visits(homes: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
-    """(node, weight, shard, resident): the shards in which each node asks, its own among them."""
+    """(node, weight, shard, resident, asks): each node's own shard, and those where it asks."""
     families = scratch.write(
         homes.groupBy("home").agg(_pieces(capacity).alias("parts"), F.sum("weight").alias("load"))
     )
@@ -86,31 +117,36 @@ def _visits(homes: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     placed = skew_safe_join(homes, families, "home").select(
         "node",
         "weight",
+        "home",
         family.alias("family"),
         shard_of(family, F.pmod(F.xxhash64("node"), "parts")).alias("own"),
         F.explode("tokens").alias("token"),
     )
     directory = scratch.write(placed.select("token", "family").distinct())
+    asks = (F.col("home") >= 0) | (F.col("home") != F.col("family.home"))
+    met = F.when(asks, shards_of(F.col("family"))).otherwise(F.array("own"))
     return scratch.write(
         skew_safe_join(placed.drop("family"), directory, "token")
-        .select("node", "weight", "own", "family")
+        .select("node", "weight", "home", "own", "family")
         .distinct()
-        .select("node", "weight", "own", F.explode(shards_of(F.col("family"))).alias("shard"))
+        .select("node", "weight", "own", asks.alias("asks"), F.explode(met).alias("shard"))
         .filter(F.col("shard") <= F.col("own"))
-        .select("node", "weight", "shard", (F.col("shard") == F.col("own")).alias("resident"))
-        .distinct()
+        .groupBy("node", "weight", "shard", (F.col("shard") == F.col("own")).alias("resident"))
+        .agg(F.bool_or("asks").alias("asks"))
     )
 
 
 def _seats(visits: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     """Divide each shard's askers among tiles. Its residents are present in all of them."""
-    crowds = scratch.write(visits.groupBy("shard").agg(_pieces(2 * capacity).alias("tiles")))
+    askers = visits.filter("asks")
+    crowds = scratch.write(askers.groupBy("shard").agg(_pieces(2 * capacity).alias("tiles")))
     chosen = F.pmod(F.hash("node"), "tiles")
     attended = F.when(F.col("resident"), F.sequence(F.lit(0), F.col("tiles") - 1))
     return (
         skew_safe_join(visits, crowds, "shard")
         .withColumn("tile", F.explode(attended.otherwise(F.array(chosen))))
-        .select("node", "shard", "tile", "resident", (F.col("tile") == chosen).alias("asks"))
+        .withColumn("asks", F.col("asks") & (F.col("tile") == chosen))
+        .select("node", "shard", "tile", "resident", "asks")
     )
 
 
@@ -142,23 +178,38 @@ def _search_tiles(seated: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def find_links(nodes: DataFrame, postings: DataFrame, search: Search, capacity: int) -> DataFrame:
+def _linked(found: DataFrame) -> DataFrame:
+    """(node, first_id, links, component): what the tiles found, put together."""
+    return (
+        found.groupBy("node")
+        .agg(F.min("first_id").alias("first_id"), F.sum("links").alias("links"))
+        .join(connected_components(found.select("node", "root")), "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+
+
+def find_links(
+    nodes: DataFrame, postings: DataFrame, search: Search, capacity: int, count_links: bool = True
+) -> DataFrame:
     """(node, links, component_id) for each node that is linked to another one.
 
     ``nodes`` has the columns of :func:`distinct_nodes` and those that ``search`` reads.
     ``postings`` is a stored table of (node, weight, token). The residents of a shard weigh about
-    ``capacity``.
+    ``capacity``. Without ``count_links``, pairs that are known to be connected are skipped: the
+    components are the same, but ``links`` has no meaning.
     """
-    with Scratch() as scratch:
-        visits = _visits(_homes(postings, scratch), capacity, scratch)
+
+    def searched(visits: DataFrame) -> DataFrame:
         seated = _seats(visits, capacity, scratch).join(nodes.drop("digest"), "node")
-        found = scratch.write(_search_tiles(seated, search))
-        linked = scratch.write(
-            found.groupBy("node")
-            .agg(F.min("first_id").alias("first_id"), F.sum("links").alias("links"))
-            .join(connected_components(found.select("node", "root")), "node", "left")
-            .withColumn("component", F.coalesce("component", "node"))
-        )
+        return scratch.write(_search_tiles(seated, search))
+
+    with Scratch() as scratch:
+        homes, findings = _homes(postings, scratch), []
+        if not count_links and not (trials := _pivot_visits(homes, capacity, scratch)).isEmpty():
+            findings.append(searched(trials))
+            homes = scratch.write(_settled(homes, _linked(findings[0])))
+        findings.append(searched(_visits(homes, capacity, scratch)))
+        linked = scratch.write(_linked(reduce(DataFrame.union, findings)))
         names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
         named = skew_safe_join(linked, names, "component")
         return materialize(named.select("node", "links", "component_id"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyward.llm import divide_skip, jaccard
+from tallyward.llm import divide_skip, jaccard, tiles
 from tests.llm import corpus
 from tests.support import assert_same_rows, executed_plan
 
@@ -80,6 +80,41 @@ def test_classes_match_all_pairs(spark, no_broadcast, width, threshold, tile):
     assert_same_rows(found.drop("text_hash"), plain_classes(rows, width, Fraction(threshold)))
 
 
+def test_components_match_all_pairs_when_connected_pairs_are_skipped(spark, no_broadcast):
+    random = Random(0)
+    original, chain = corpus.prose(1, 140), corpus.prose(2, 500)
+    texts = [corpus.edited(original, random.randint(1, 6), random) for _ in range(250)]
+    texts += [chain[start : start + 100] for start in range(0, 400, 8)]
+    # Two further families, which only the whole length of the chain connects.
+    for end in (chain[:100], chain[392:492]):
+        texts += [corpus.edited(end, random.randint(1, 2), random) for _ in range(60)]
+    random.shuffle(texts)
+    rows = list(enumerate([*map(" ".join, texts), *corpus.ODD_TEXTS]))
+    rows += [rows[0], (None, rows[1][1])]
+
+    docs = corpus.documents(spark, rows)
+    found = jaccard.similarity_classes(docs, tile_shingles=6000, count_links=False)
+    expected = [row[:3] for row in plain_classes(rows, 5, Fraction("0.8"))]
+    assert_same_rows(found.drop("text_hash"), expected)
+
+
+def test_a_large_family_is_connected_by_a_linear_number_of_comparisons(spark):
+    members, compared = 3000, spark.sparkContext.accumulator(0)
+
+    def link_all(tile):
+        for asker in tile.askers:
+            others = np.arange(min(asker, tile.residents))
+            compared.add(len(others))
+            yield np.full(len(others), asker), others
+
+    ids = spark.range(members)
+    nodes = ids.selectExpr("'' AS digest", "id AS node", "id AS first_id", "1L AS copies")
+    postings = ids.selectExpr("id AS node", "1 AS weight", "0L AS token")
+    found = tiles.find_links(nodes, postings, link_all, capacity=200, count_links=False)
+    assert_same_rows(found.groupBy("component_id").count(), [(0, members)])
+    assert members <= compared.value <= 2 * tiles.PIVOTS * members
+
+
 def test_texts_are_shuffled_once_and_repeated_rows_are_spread(spark):
     copies = spark.range(400, numPartitions=16).selectExpr("id DIV 400 AS doc_id", "'a b' AS text")
     sets = jaccard._shingle_sets(copies, jaccard._ShingleJoin(3, Fraction(1), groups=8))
