@@ -11,6 +11,7 @@ from tallyward.sources.tables import require_columns, table_path
 
 TABLES = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "labels": "doc_id long, toxic long",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
     "embeddings": "vec_id long, embedding array<float>",

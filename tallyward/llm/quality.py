@@ -6,7 +6,6 @@ applying another policy, or asking what each rule removes, never reads a text ag
 """
 
 import operator
-import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,12 +13,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyward.llm.arrays import covered, run_bounds, sliced_udf
 from tallyward.llm.frames import unused_name
+from tallyward.llm.insults import INSULTS, count_insults, spellings
 from tallyward.llm.words import Words, hash_bytes, mix
 
 MEASUREMENTS = (
@@ -36,12 +35,6 @@ MEASUREMENTS = (
 )
 REPEAT_WINDOW = 3
 
-# Common English insults. Several have harmless uses, so the rule asks for more than one.
-INSULTS = (
-    "bastard", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile", "jerk", "loser",
-    "moron", "pathetic", "scum", "scumbag", "stupid", "trash", "worthless",
-)
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -149,7 +142,7 @@ def measurements(text: Column | str, insults: Sequence[str] = INSULTS) -> Column
 
     Characters are code points, and those beyond ASCII count as letters.
     """
-    insult = rf"\b(?:{'|'.join(map(re.escape, insults))})s?\b" if insults else r"\b\B"
+    wanted = spellings(insults)
 
     def measure(texts: pa.Array) -> pa.Array:
         words = Words(texts)
@@ -165,8 +158,7 @@ def measurements(text: Column | str, insults: Sequence[str] = INSULTS) -> Column
         found |= _count_lines(words)
         found["n_words"] = words.counts
         found["n_repeat_words"] = _count_repeated_words(words)
-        matches = pc.count_substring_regex(texts, insult, ignore_case=True)
-        found["n_insults"] = matches.fill_null(0).cast(pa.int64())
+        found["n_insults"] = count_insults(texts, wanted)
         return pa.StructArray.from_arrays([found[name] for name in MEASUREMENTS], MEASUREMENTS)
 
     return sliced_udf(measure, ", ".join(f"{name} long" for name in MEASUREMENTS))(text)

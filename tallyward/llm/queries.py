@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyward.llm import bpe, chat, packing, quality, secret_scan
 from tallyward.llm.embeddings import near_duplicate_vectors
 from tallyward.llm.frames import read_corpus_table
+from tallyward.llm.insults import corpus_insults
 from tallyward.llm.jaccard import similarity_classes
 from tallyward.llm.markup import visible_text
 from tallyward.llm.substrings import remove_repeated_passages
@@ -32,9 +33,14 @@ def _sha256_of(parts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(parts, separator), 256)
 
 
+def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return quality.build_ledger(documents, insults=corpus_insults(documents, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, and the standard policy's verdict."""
-    ledger = materialize(quality.build_ledger(read_corpus_table(spark, data_dir, "documents")))
+    ledger = materialize(_ledger(spark, data_dir))
     base_failed = quality.BASE.violations(F.col("failures")) != 0
     return quality.apply_policy(ledger).select(
         "doc_id",
@@ -49,7 +55,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each policy and rule, the documents and words that dropping the rule would regain."""
-    return quality.ablations(quality.build_ledger(read_corpus_table(spark, data_dir, "documents")))
+    return quality.ablations(_ledger(spark, data_dir))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
