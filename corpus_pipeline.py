@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyward.llm import jaccard, packing, quality, secret_scan, substrings
 from tallyward.llm.frames import read_corpus_table, unused_name
+from tallyward.llm.insults import corpus_insults
 from tallyward.session import get_session
 from tallyward.sources.storage import materialize, release
 
@@ -19,8 +20,11 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the standard quality policy rejects, null and empty texts included."""
-    return quality.keep_passing(docs, quality.STANDARD)
+    """Drop what the standard quality policy rejects, null and empty texts included.
+
+    If the folder has ``labels``, the rule against abuse also knows the insults learnt from them.
+    """
+    return quality.keep_passing(docs, quality.STANDARD, insults=corpus_insults(docs, sf_dir))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
