@@ -2,17 +2,19 @@
 
 This is DivideSkip of Li, Lu and Lu (2008). The query's short lists are merged on a heap that skips
 hopeless sets, and the survivors are looked up in the long lists by binary search. Near copies make
-most lists identical, so equal lists are stored once and count with a weight.
+most lists identical, so equal lists are stored once and count with a weight. They also make lists
+nearly complete, so a list is kept as the *edges* of its runs of consecutive sets: where the first
+run starts, where it has ended, where the second starts, and so on.
 """
 
 import heapq
 import math
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from tallyward.llm.arrays import owners, sorted_distinct
+from tallyward.llm.arrays import owners, positions, run_bounds, sorted_distinct
 from tallyward.llm.words import mix
 
 # The paper's coefficient: what a binary probe costs against a step of the heap. It is low here
@@ -20,29 +22,43 @@ from tallyward.llm.words import mix
 PROBE_COST = 0.002
 
 
+def _skip(
+    heap: list, lists: Sequence[Sequence[int]], weights: Sequence[int], threshold: int
+) -> None:
+    """Move the lists that weigh too little to matter on their own up to the next list's head."""
+    light = []
+    while heap and weights[heap[0][1]] < threshold:
+        light.append(heapq.heappop(heap)[1])
+        threshold -= weights[light[-1]]
+    target = heap[0][0] if heap else math.inf
+    for number in light:
+        edges = lists[number]
+        if edges[-1] > target:
+            run = bisect_right(edges, target) // 2
+            heapq.heappush(heap, (max(edges[2 * run], target), number, 2 * run))
+
+
 def merge_skip(
     lists: Sequence[Sequence[int]], weights: Sequence[int], threshold: int
-) -> Iterator[tuple[int, int]]:
-    """(value, weight) for each value whose ascending lists together reach the threshold."""
-    heap = [(values[0], number) for number, values in enumerate(lists) if values]
+) -> Iterator[tuple[int, int, int]]:
+    """(start, end, weight) for each run of sets whose lists together reach the threshold."""
+    heap = [(edges[0], number, 0) for number, edges in enumerate(lists) if edges]
     heapq.heapify(heap)
+    _skip(heap, lists, weights, threshold)
+    weight = 0
     while heap:
-        value, weight, popped = heap[0][0], 0, []
-        # Lists that weigh too little to matter on their own skip ahead to the next list's head.
-        while heap and (heap[0][0] == value or weight + weights[heap[0][1]] < threshold):
-            popped.append(heapq.heappop(heap)[1])
-            weight += weights[popped[-1]]
+        start = heap[0][0]
+        while heap and heap[0][0] == start:
+            _, number, at = heap[0]
+            weight += -weights[number] if at % 2 else weights[number]
+            if at + 1 < len(lists[number]):
+                heapq.heapreplace(heap, (lists[number][at + 1], number, at + 1))
+            else:
+                heapq.heappop(heap)
         if weight >= threshold:
-            yield value, weight
-            target = value + 1
-        elif heap:
-            target = heap[0][0]
-        else:
-            return
-        for number in popped:
-            values = lists[number]
-            if values[-1] >= target:
-                heapq.heappush(heap, (values[bisect_left(values, target)], number))
+            yield start, heap[0][0], weight
+        elif weight == 0:
+            _skip(heap, lists, weights, threshold)
 
 
 class InvertedIndex:
@@ -55,15 +71,26 @@ class InvertedIndex:
         contents = np.zeros(len(self._elements), np.uint64)
         np.add.at(contents, slots, mix(holders + 1))
         _, self._list_of = np.unique(contents, return_inverse=True)
-        # All lists lie in one ascending array: an entry is list * number of sets + set.
-        self._entries = sorted_distinct(self._list_of[slots] * self._sets + holders)
+        # All lists lie in one ascending array, with a gap after each so that no run spans two.
+        self._entries = sorted_distinct(self._list_of[slots] * (self._sets + 1) + holders)
+        runs = run_bounds(self._entries - np.arange(len(self._entries)))
+        firsts = self._entries[runs[:-1]]
+        self._edges = np.stack([firsts, firsts + np.diff(runs)], axis=1).ravel()
+
+    def _edges_below(self, bases: np.ndarray, below: int) -> list[list[int]]:
+        """The edges of some lists, with the runs cut off at a set."""
+        starts, ends = np.searchsorted(self._edges, [bases, bases + below])
+        return [
+            np.minimum(self._edges[start:end] - base, below).tolist()
+            for base, start, end in zip(bases, starts, ends + ends % 2)
+        ]
 
     def search(self, query: np.ndarray, threshold: int, below: int) -> tuple[np.ndarray, ...]:
         """The sets numbered under ``below`` that reach the threshold, and their exact overlaps."""
         slots, is_known = _find(self._elements, query)
         numbers, weights = np.unique(self._list_of[slots[is_known]], return_counts=True)
-        bases = numbers * self._sets
-        starts, ends = np.searchsorted(self._entries, [bases, bases + min(below, self._sets)])
+        bases, below = numbers * (self._sets + 1), min(below, self._sets)
+        starts, ends = np.searchsorted(self._entries, [bases, bases + below])
         if weights[ends > starts].sum() < threshold:
             return np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -73,13 +100,15 @@ class InvertedIndex:
         long, short = longest_first[is_long], longest_first[~is_long]
 
         merged = merge_skip(
-            [(self._entries[starts[at] : ends[at]] - bases[at]).tolist() for at in short],
+            self._edges_below(bases[short], below),
             weights[short].tolist(),
             threshold - int(weights[long].sum()),
         )
-        candidates, overlaps = np.array(list(merged), np.int64).reshape(-1, 2).T
-        _, is_held = _find(self._entries, bases[long, None] + candidates)
-        overlaps = overlaps + weights[long] @ is_held
+        firsts, stops, overlaps = np.array(list(merged), np.int64).reshape(-1, 3).T
+        lengths = stops - firsts
+        candidates = np.repeat(firsts, lengths) + positions(lengths)
+        is_held = np.searchsorted(self._edges, bases[long, None] + candidates, side="right") & 1
+        overlaps = np.repeat(overlaps, lengths) + weights[long] @ is_held
         return candidates[overlaps >= threshold], overlaps[overlaps >= threshold]
 
 
