@@ -136,10 +136,13 @@ def _visits(homes: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     )
 
 
-def _seats(visits: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
+def _seats(nodes: DataFrame, visits: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
     """Divide each shard's askers among tiles. Its residents are present in all of them."""
     askers = visits.filter("asks")
     crowds = scratch.write(askers.groupBy("shard").agg(_pieces(2 * capacity).alias("tiles")))
+    # Similar rows compress well, so by their bytes Spark would put many costly tiles in one task.
+    partitions = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(partitions, crowds.agg(F.sum("tiles")).first()[0] or 1)
     chosen = F.pmod(F.hash("node"), "tiles")
     attended = F.when(F.col("resident"), F.sequence(F.lit(0), F.col("tiles") - 1))
     return (
@@ -147,6 +150,8 @@ def _seats(visits: DataFrame, capacity: int, scratch: Scratch) -> DataFrame:
         .withColumn("tile", F.explode(attended.otherwise(F.array(chosen))))
         .withColumn("asks", F.col("asks") & (F.col("tile") == chosen))
         .select("node", "shard", "tile", "resident", "asks")
+        .join(nodes.drop("digest"), "node")
+        .repartition(tasks, "shard", "tile")
     )
 
 
@@ -200,8 +205,7 @@ def find_links(
     """
 
     def searched(visits: DataFrame) -> DataFrame:
-        seated = _seats(visits, capacity, scratch).join(nodes.drop("digest"), "node")
-        return scratch.write(_search_tiles(seated, search))
+        return scratch.write(_search_tiles(_seats(nodes, visits, capacity, scratch), search))
 
     with Scratch() as scratch:
         homes, findings = _homes(postings, scratch), []
