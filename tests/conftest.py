@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyward.operators import grouping
 from tallyward.operators.cleaning import clean_appointments
 from tallyward.queries import inputs
 from tallyward.sources.storage import materialize
@@ -60,6 +61,13 @@ def folder(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make aggregations divide a few thousand rows as they do many millions."""
+    monkeypatch.setattr(grouping, "GROUPS_PER_TASK", 500)
+    monkeypatch.setattr(grouping, "MAX_GROUPS_PER_TASK", 2000)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Make every join behave as it does when neither side is small."""

@@ -12,11 +12,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyward import schemas
 from tallyward.session import get_session
+from tallyward.sources.storage import materialize
 from tallyward.sources.tables import table_path
 
 _SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
@@ -80,6 +82,14 @@ def raw_frame(spark: SparkSession, *changes: Mapping) -> DataFrame:
     return frame(spark, schemas.CLINIC_RAW, [SOUND_ROW | change for change in changes])
 
 
+def numbered_raw_frame(spark: SparkSession, count: int, **changes: str) -> DataFrame:
+    """A stored raw table of ``count`` sound rows, with some fields given as SQL on ``id``."""
+    fields = {name: F.lit(value) for name, value in SOUND_ROW.items()}
+    fields |= {name: F.expr(sql) for name, sql in changes.items()}
+    typed = [fields[f.name].cast(f.dataType).alias(f.name) for f in schemas.CLINIC_RAW]
+    return materialize(spark.range(0, count, 1, 4).select(typed))
+
+
 def csv_line(**changes: str) -> str:
     """The sound row as an uploaded line, with some fields written differently."""
     return ",".join(map(str, (SOUND_ROW | changes).values()))
