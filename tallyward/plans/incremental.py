@@ -43,10 +43,24 @@ def _with_digest(rows: DataFrame) -> DataFrame:
     return rows.withColumn("digest", row_digest(schemas.DATED_APPOINTMENTS.names))
 
 
-def _not_among(rows: DataFrame, history: DataFrame) -> DataFrame:
-    """Only digests of the history are read, and they stay in place if the rows are few."""
-    repeats = history.select("digest").join(rows.select("digest"), "digest", "left_semi")
-    return rows.join(repeats, "digest", "left_anti").select(*schemas.CLINIC_DATA.names)
+def _digests(*tables: DataFrame) -> DataFrame:
+    # Spark sorts and joins two plain numbers much faster than a struct of them.
+    return union_all(table.select("digest.*") for table in tables)
+
+
+def _repeats(history: DataFrame, *tables: DataFrame) -> DataFrame:
+    """The history's digests that the tables have too. They stay in place if those are small."""
+    return _digests(history).join(_digests(*tables), DIGEST.names, "left_semi")
+
+
+def _not_among(rows: DataFrame, digests: DataFrame) -> DataFrame:
+    others = rows.select("*", "digest.*").join(digests, DIGEST.names, "left_anti")
+    return others.select(*schemas.CLINIC_DATA.names)
+
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Gather each month in few tasks, and so in few files. Spark splits a large one."""
+    return rows.hint("rebalance", "year", "month_num")
 
 
 class IncrementalCleaner:
@@ -118,8 +132,9 @@ class IncrementalCleaner:
         tests = cleaning.defect_tests()
         is_damaged = (tests["negative_fees"] | tests["missing_names"]).eqNullSafe(True)
         placed = {"is_sound": ~is_damaged, "period": dates.period("appointment_date")}
-        distinct = _with_digest(cleaning.screen(dated).distinct()).withColumns(placed)
-        rows = write_table(distinct, self._path("rows", name), list(placed))
+        screened, sample = cleaning.screen(dated).withColumns(placed), cleaning.screened_sample(raw)
+        distinct = cleaning.drop_exact_duplicates(screened, raw.count(), list(placed), sample)
+        rows = write_table(_with_digest(distinct), self._path("rows", name), list(placed))
         needs = rows.select(
             "period",
             F.when(tests["negative_fees"], F.col("appointment_type")).alias("appointment_type"),
@@ -166,13 +181,16 @@ class IncrementalCleaner:
                 return self._part("rows", names).filter(wanted)
 
             added = add_reporting_columns(rows([delivery], True))
-            if done:
-                added = _not_among(added, rows(done, True))
             mended = scratch.write(_with_digest(cleaning.repair(rows(deliveries, False), *lookups)))
-            repaired = scratch.write(_not_among(mended, rows(deliveries, True)))
+            taken = _repeats(added, mended)
+            if done:
+                stored = scratch.write(_repeats(rows(done, True), added, mended))
+                added, taken = _not_among(added, stored), taken.union(stored)
+            repaired = scratch.write(_by_month(_not_among(mended, scratch.write(taken))))
+            changed = {f"from-{delivery}": _by_month(added), _REPAIRED: repaired}
             parts = [
                 table.select(*schemas.CLINIC_DATA.names, F.lit(part).alias("part"))
-                for part, table in {f"from-{delivery}": added, _REPAIRED: repaired}.items()
+                for part, table in changed.items()
             ]
             write_table(union_all(parts), self._table, _LAYOUT, keep_other_partitions=bool(done))
             if done:

@@ -6,9 +6,10 @@ import pytest
 
 from tallyward.errors import StorageError
 from tallyward.operators.cleaning import clean_appointments
+from tallyward.operators.grouping import task_count
 from tallyward.plans.cleaning import CLEANED_TABLE, load_cleaned, run_cleaning
 from tallyward.plans.incremental import IncrementalCleaner
-from tests.support import assert_same_rows, raw_frame
+from tests.support import assert_same_rows, numbered_raw_frame, raw_frame, settings
 
 HISTORY = [
     {"appointment_date": "2023-01-05", "session_fee": -1},
@@ -70,6 +71,27 @@ def test_a_moved_median_leaves_the_files_of_sound_rows_alone(spark, folder):
         assert sound_files() and before in ({}, sound_files())
 
 
+def test_large_deliveries_are_merged_into_few_files_per_month(spark, folder, small_tasks):
+    def delivery(count):
+        return numbered_raw_frame(
+            spark,
+            count,
+            patient_id="id div 24",
+            appointment_date="concat('2023-', id % 12 + 1, '-05')",
+            session_fee="if(id % 7 = 0, -1, 500)",
+        )
+
+    cleaner = IncrementalCleaner(spark, folder)
+    history, overlapping = delivery(3000), delivery(4000)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cleaner.apply("history", history)
+    cleaner.apply("overlapping", overlapping)
+
+    files = list(Path(folder).glob("deliveries/rows/delivery=history/*/*/*.parquet"))
+    assert 2 * 12 <= len(files) <= 2 * 12 + task_count(spark, 3000)
+    assert_same_rows(cleaner.read(), clean_appointments(history.union(overlapping)))
+
+
 def test_a_full_clean_and_deliveries_never_destroy_each_other(spark, tmp_path):
     history, late = raw_frame(spark, *HISTORY), raw_frame(spark, {})
     cleaned, delivered = str(tmp_path / "cleaned"), str(tmp_path / "delivered")
