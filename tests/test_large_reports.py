@@ -11,6 +11,7 @@ ADDED_ROWS = 6000
 JOB_GROUP = "spark.jobGroup.id"
 REPORTS = [
     "age_mix_over_time",
+    "appointment_mix",
 ]
 
 
