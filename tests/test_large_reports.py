@@ -12,6 +12,7 @@ JOB_GROUP = "spark.jobGroup.id"
 REPORTS = [
     "age_mix_over_time",
     "appointment_mix",
+    "appointments_by_type",
 ]
 
 
