@@ -13,6 +13,7 @@ REPORTS = [
     "age_mix_over_time",
     "appointment_mix",
     "appointments_by_type",
+    "approx_fee_wait_percentiles",
 ]
 
 
