@@ -14,6 +14,7 @@ REPORTS = [
     "appointment_mix",
     "appointments_by_type",
     "approx_fee_wait_percentiles",
+    "attendance_breakdown",
 ]
 
 
