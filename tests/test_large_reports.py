@@ -15,6 +15,7 @@ REPORTS = [
     "appointments_by_type",
     "approx_fee_wait_percentiles",
     "attendance_breakdown",
+    "cleaning_audit",
 ]
 
 
