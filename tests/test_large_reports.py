@@ -16,6 +16,7 @@ REPORTS = [
     "approx_fee_wait_percentiles",
     "attendance_breakdown",
     "cleaning_audit",
+    "demographic_mix",
 ]
 
 
