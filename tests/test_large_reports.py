@@ -17,6 +17,7 @@ REPORTS = [
     "attendance_breakdown",
     "cleaning_audit",
     "demographic_mix",
+    "financial_kpis",
 ]
 
 
