@@ -18,6 +18,7 @@ REPORTS = [
     "cleaning_audit",
     "demographic_mix",
     "financial_kpis",
+    "insight_facts",
 ]
 
 
