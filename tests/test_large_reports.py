@@ -20,6 +20,7 @@ REPORTS = [
     "financial_kpis",
     "insight_facts",
     "monthly_appointments",
+    "monthly_trend_pivot",
 ]
 
 
