@@ -21,6 +21,7 @@ REPORTS = [
     "insight_facts",
     "monthly_appointments",
     "monthly_trend_pivot",
+    "revenue_leakage",
 ]
 
 
