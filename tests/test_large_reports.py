@@ -22,6 +22,7 @@ REPORTS = [
     "monthly_appointments",
     "monthly_trend_pivot",
     "revenue_leakage",
+    "revenue_waterfall",
 ]
 
 
