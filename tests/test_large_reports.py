@@ -23,6 +23,7 @@ REPORTS = [
     "monthly_trend_pivot",
     "revenue_leakage",
     "revenue_waterfall",
+    "weekly_revenue",
 ]
 
 
