@@ -24,6 +24,7 @@ REPORTS = [
     "revenue_leakage",
     "revenue_waterfall",
     "weekly_revenue",
+    "dashboard_band",
 ]
 
 
