@@ -25,6 +25,7 @@ REPORTS = [
     "revenue_waterfall",
     "weekly_revenue",
     "dashboard_band",
+    "executive_summary",
 ]
 
 
