@@ -26,6 +26,7 @@ REPORTS = [
     "weekly_revenue",
     "dashboard_band",
     "executive_summary",
+    "inject_defects",
 ]
 
 
